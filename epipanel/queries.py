@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import reports
+from epipanel.plans import audit, charts, rankings, reports, series, snapshots
 from epipanel.sources.extracts import export_csv
-from epipanel.sources.landing import landed_reports
+from epipanel.sources.landing import landed_reports, read_table
 
 
 def _report(spark: SparkSession, tables: str, name: str, out_dir: str | None, **params) -> DataFrame:
@@ -79,3 +79,177 @@ def global_top_cases(spark: SparkSession, tables: str, out_dir: str | None = Non
 def sampled_trend(spark: SparkSession, tables: str, out_dir: str | None = None, **params) -> DataFrame:
     """Report 11: one code's daily cases, vaccinated and deaths on sample days."""
     return _report(spark, tables, "sampled_trend", out_dir, **params)
+
+
+def _landed_analysis(fn, spark: SparkSession, tables: str, **params) -> DataFrame:
+    return fn(landed_reports(spark, tables), **params)
+
+
+# Chart datasets.
+
+
+def chart_cases_by_continent(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Pie data over the continent peak-cases report."""
+    return _landed_analysis(charts.chart_cases_by_continent, spark, tables, **params)
+
+
+def chart_deaths_by_continent(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Bar data over the continent peak-deaths report."""
+    return _landed_analysis(charts.chart_deaths_by_continent, spark, tables, **params)
+
+
+def chart_vaccinations_by_continent(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Bar data over the continent peak-vaccinations report."""
+    return _landed_analysis(charts.chart_vaccinations_by_continent, spark, tables, **params)
+
+
+def chart_monthly_deaths(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Area data over the sampled trend report."""
+    return _landed_analysis(charts.chart_monthly_deaths, spark, tables, **params)
+
+
+# Per-location series and rollups.
+
+
+def monthly_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Monthly sums of daily cases and deaths per location."""
+    return _landed_analysis(series.monthly_totals, spark, tables)
+
+
+def yearly_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Yearly sums of daily cases and deaths per continent."""
+    return _landed_analysis(series.yearly_totals, spark, tables)
+
+
+def seven_day_average(spark: SparkSession, tables: str) -> DataFrame:
+    """Trailing seven-day means of daily cases and deaths."""
+    return _landed_analysis(series.seven_day_average, spark, tables)
+
+
+def weekly_growth_ratio(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly cases per location and the ratio to the week before."""
+    return _landed_analysis(series.weekly_growth_ratio, spark, tables)
+
+
+def doubling_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Days taken for cumulative cases to double, per location-day."""
+    return _landed_analysis(series.doubling_days, spark, tables)
+
+
+def cumulative_breaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Downward revisions of cumulative measures."""
+    return _landed_analysis(series.cumulative_breaks, spark, tables)
+
+
+def missing_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Reporting span and missing days per location."""
+    return _landed_analysis(series.missing_days, spark, tables)
+
+
+def per_location_peak_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Peak daily cases, its first day and the cumulative peak per location."""
+    return _landed_analysis(series.per_location_peak_day, spark, tables)
+
+
+def continent_daily_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily continent sums over their locations."""
+    return _landed_analysis(series.continent_daily_totals, spark, tables)
+
+
+def world_vs_countries(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """The world aggregate against the sum over continents' locations, per day."""
+    return _landed_analysis(series.world_vs_countries, spark, tables, **params)
+
+
+def test_positivity_weekly(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly share of tests that found cases."""
+    return _landed_analysis(series.test_positivity_weekly, spark, tables)
+
+
+# Snapshots and latest values.
+
+
+def as_of_snapshot(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Latest cumulative cases on or before a day, per location."""
+    return _landed_analysis(snapshots.as_of_snapshot, spark, tables, **params)
+
+
+def cases_per_million_snapshot(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Locations with most cases per million on one day."""
+    return _landed_analysis(snapshots.cases_per_million_snapshot, spark, tables, **params)
+
+
+def vaccination_coverage_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest full-vaccination coverage per location."""
+    return _landed_analysis(snapshots.vaccination_coverage_latest, spark, tables)
+
+
+def case_fatality_latest(spark: SparkSession, tables: str) -> DataFrame:
+    """Latest deaths-to-cases ratio per location."""
+    return _landed_analysis(snapshots.case_fatality_latest, spark, tables)
+
+
+def continent_peaks_all_measures(spark: SparkSession, tables: str) -> DataFrame:
+    """Every cumulative measure's continent peak in one pass."""
+    return _landed_analysis(snapshots.continent_peaks_all_measures, spark, tables)
+
+
+# Reports for every group at once.
+
+
+def top_deaths_every_location(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Report 1 for every location."""
+    return _landed_analysis(rankings.top_deaths_every_location, spark, tables, **params)
+
+
+def sampled_trend_all_codes(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Report 11 for every location code."""
+    return _landed_analysis(rankings.sampled_trend_all_codes, spark, tables, **params)
+
+
+def daily_top_locations(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Report 7 for every day."""
+    return _landed_analysis(rankings.daily_top_locations, spark, tables, **params)
+
+
+def daily_bottom_locations(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Report 8 for every day."""
+    return _landed_analysis(rankings.daily_bottom_locations, spark, tables, **params)
+
+
+# Audits of the landing table.
+
+
+def revision_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Location-days published in several versions."""
+    return _landed_analysis(audit.revision_audit, spark, tables)
+
+
+def location_profile(spark: SparkSession, tables: str) -> DataFrame:
+    """A dimension of locations derived from the landed rows."""
+    return _landed_analysis(audit.location_profile, spark, tables)
+
+
+def arrival_lag_distribution(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed rows by days between report day and landing."""
+    return _landed_analysis(audit.arrival_lag_distribution, spark, tables)
+
+
+def preview_panel(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """Any n rows of continent, location and cumulative cases."""
+    return audit.preview_panel(read_table(spark, tables, "daily_reports"), n)
+
+
+def approx_distinct_locations_per_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimated distinct reporting locations per day."""
+    return _landed_analysis(audit.approx_distinct_locations_per_day, spark, tables)
+
+
+def approx_median_new_cases_by_continent(spark: SparkSession, tables: str) -> DataFrame:
+    """Approximate median and 90th percentile of daily cases per continent."""
+    return _landed_analysis(audit.approx_median_new_cases_by_continent, spark, tables)
+
+
+def approx_top_locations_by_rows(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Locations with the most landed rows."""
+    return _landed_analysis(audit.approx_top_locations_by_rows, spark, tables, **params)
