@@ -12,7 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epipanel.plans import audit, charts, rankings, reports, series, snapshots
+from pyspark.sql import functions as F
+
+from epipanel.plans import audit, charts, ingest, rankings, reports, series, snapshots
+from epipanel.session import new_run_folder
+from epipanel.sources import feed
 from epipanel.sources.extracts import export_csv
 from epipanel.sources.landing import landed_reports, read_table
 
@@ -253,3 +257,70 @@ def approx_median_new_cases_by_continent(spark: SparkSession, tables: str) -> Da
 def approx_top_locations_by_rows(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Locations with the most landed rows."""
     return _landed_analysis(audit.approx_top_locations_by_rows, spark, tables, **params)
+
+
+# Loading the panel from delivered files.
+
+
+def _feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
+    return read_table(spark, tables, name)
+
+
+def refresh_panel(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Full positional reload of the panel table from every delivered file."""
+    root = root or new_run_folder(spark, "panel")
+    return ingest.refresh_panel(_feed(spark, tables, "feed_lines"), root)
+
+
+def refresh_panel_by_name(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Full reload mapping fields to panel columns by header name."""
+    root = root or new_run_folder(spark, "panel")
+    return ingest.refresh_panel_by_name(_feed(spark, tables, "feed_lines"), root)
+
+
+def quarantine_bad_lines(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Load accepted lines and set rejected ones aside with a reason."""
+    root = root or new_run_folder(spark, "quarantine")
+    stored = ingest.load_with_quarantine(_feed(spark, tables, "feed_lines"), f"{root}/panel", f"{root}/rejected")
+    return stored.select("file_id", "line_no", "reason")
+
+
+def csv_scan_inferred(spark: SparkSession, tables: str) -> DataFrame:
+    """Per delivered file and header position, the type its values support."""
+    return feed.infer_column_types(_feed(spark, tables, "feed_lines"))
+
+
+def feed_file_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Per delivery: repeat flag, header width and data lines."""
+    return feed.feed_file_summary(_feed(spark, tables, "feed_files"), _feed(spark, tables, "feed_lines"))
+
+
+def redelivered_files(spark: SparkSession, tables: str) -> DataFrame:
+    """File names delivered more than once."""
+    return feed.redelivered_files(_feed(spark, tables, "feed_files"))
+
+
+def append_new_files(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Incremental load of newly delivered files into the stored panel."""
+    root = root or new_run_folder(spark, "appended-panel")
+    return ingest.append_new_files(_feed(spark, tables, "feed_files"), _feed(spark, tables, "feed_lines"), root)
+
+
+def curate_panel_upsert(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Upsert landed rows into the curated panel, one arrival year per run.
+
+    Each run merges the rows that landed in one calendar year, in arrival
+    order, into the stored curated table; the result equals curating all
+    rows at once.
+    """
+    root = root or new_run_folder(spark, "curated-panel")
+    landed = landed_reports(spark, tables)
+    arrival_year = F.year(audit.utc_date("received_at"))
+    years = sorted(r[0] for r in landed.select(arrival_year).distinct().collect())
+    curated = None
+    for year in years:
+        batch = landed.where(arrival_year == year)
+        curated = ingest.upsert_curated(batch, f"{root}/curated", f"{root}/quarantine", batch_name=f"year-{year}")
+    if curated is None:
+        return ingest.curate_panel(landed)
+    return curated
