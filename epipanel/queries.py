@@ -13,12 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from epipanel.plans import audit, charts, ingest, rankings, reports, series, snapshots
+from epipanel.plans import audit, batch, charts, ingest, rankings, reports, series, snapshots
 from epipanel.session import new_run_folder
 from epipanel.sources import feed
-from epipanel.sources.extracts import export_csv
-from epipanel.sources.landing import landed_reports, read_table
+from epipanel.sources.extracts import (
+    export_csv,
+    export_headerless,
+    headerless_schema,
+    read_export_lines,
+    read_extract,
+)
+from epipanel.sources.landing import as_landed, landed_reports, read_table
 
 
 def _report(spark: SparkSession, tables: str, name: str, out_dir: str | None, **params) -> DataFrame:
@@ -324,3 +331,43 @@ def curate_panel_upsert(spark: SparkSession, tables: str, root: str | None = Non
     if curated is None:
         return ingest.curate_panel(landed)
     return curated
+
+
+# Exports, the batch entry point and the end-to-end run.
+
+
+def run_reports(spark: SparkSession, tables: str, out_root: str | None = None, show: bool = True) -> DataFrame:
+    """Run queued report requests by number; export where a folder is named."""
+    out_root = out_root or new_run_folder(spark, "report-exports")
+    return batch.run_reports(
+        read_table(spark, tables, "report_requests"), landed_reports(spark, tables), out_root, show=show
+    )
+
+
+def export_report_csv(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Export report 1 as one headered CSV file and read its data lines back."""
+    out_dir = out_dir or new_run_folder(spark, "export-csv")
+    report = reports.location_top_deaths(landed_reports(spark, tables))
+    export_csv(report, out_dir)
+    return read_export_lines(spark, out_dir, report.schema, header=True)
+
+
+def export_report_headerless(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Export report 2 as headerless part files and read every line back."""
+    out_dir = out_dir or new_run_folder(spark, "export-headerless")
+    export_headerless(reports.location_top_cases(landed_reports(spark, tables)), out_dir)
+    return read_extract(spark, out_dir, headerless_schema([T.StringType(), T.DateType(), T.DoubleType()]))
+
+
+def read_report_extract(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Read back the headerless extract of report 6 as F1 string, F2 double."""
+    out_dir = out_dir or new_run_folder(spark, "extract")
+    export_headerless(reports.continent_peak_vaccinations(landed_reports(spark, tables)), out_dir)
+    return read_extract(spark, out_dir, headerless_schema([T.StringType(), T.DoubleType()]))
+
+
+def report_and_chart_run(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Delivered CSV to panel table, all reports exported and read back, then charts."""
+    root = root or new_run_folder(spark, "report-and-chart-run")
+    panel = ingest.refresh_panel(read_table(spark, tables, "feed_lines"), f"{root}/panel", show_preview=False)
+    return batch.report_and_chart_run(as_landed(panel), f"{root}/out")

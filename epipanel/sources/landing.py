@@ -9,6 +9,7 @@ A landing folder holds one Parquet dataset per table, named ``<table>.parquet``:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.functions.dates import parse_day
 
@@ -36,3 +37,12 @@ def landed_reports(spark: SparkSession, folder: str) -> DataFrame:
     the text and pushed into the scan.
     """
     return with_day(read_table(spark, folder, "daily_reports"))
+
+
+def as_landed(panel: DataFrame) -> DataFrame:
+    """A typed panel (``date`` as a date) in the shape the reports read.
+
+    The reports take landed rows: ``day`` as a date and ``date`` as
+    month/day/year text.  Filters on ``day`` still reach the panel's scan.
+    """
+    return panel.withColumn("day", F.col("date")).withColumn("date", F.date_format("date", "M/d/yyyy"))
