@@ -240,3 +240,9 @@ def redelivered_files(feed_files: DataFrame) -> DataFrame:
         F.max("delivered_at").alias("last_delivered_at"),
     )
     return g.where(F.col("deliveries") > 1)
+
+
+# DuckDB reference SQL for the manifest view.
+REDELIVERED_FILES_SQL = """SELECT file_name, count(*) AS deliveries, min(delivered_at) AS first_delivered_at,
+       max(delivered_at) AS last_delivered_at
+FROM feed_files GROUP BY file_name HAVING count(*) > 1"""
