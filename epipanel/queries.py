@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.plans import audit, batch, charts, ingest, rankings, reports, series, snapshots
+from epipanel.plans import audit, batch, charts, ingest, models, rankings, reports, series, snapshots
 from epipanel.session import new_run_folder
 from epipanel.sources import feed
 from epipanel.sources.extracts import (
@@ -371,3 +371,31 @@ def report_and_chart_run(spark: SparkSession, tables: str, root: str | None = No
     root = root or new_run_folder(spark, "report-and-chart-run")
     panel = ingest.refresh_panel(read_table(spark, tables, "feed_lines"), f"{root}/panel", show_preview=False)
     return batch.report_and_chart_run(as_landed(panel), f"{root}/out")
+
+
+# Epidemic models.
+
+
+def reproduction_number(spark: SparkSession, tables: str) -> DataFrame:
+    """Time-varying reproduction number per location."""
+    return _landed_analysis(models.reproduction_number, spark, tables)
+
+
+def anomaly_days(spark: SparkSession, tables: str) -> DataFrame:
+    """Location-days whose daily counts stand out from their recent pattern."""
+    return _landed_analysis(models.anomaly_days, spark, tables)
+
+
+def logistic_wave_fit(spark: SparkSession, tables: str) -> DataFrame:
+    """A logistic curve fitted to each location's cumulative cases."""
+    return _landed_analysis(models.logistic_wave_fit, spark, tables)
+
+
+def location_curve_clusters(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Clusters of locations with alike weekly case curves."""
+    return _landed_analysis(models.location_curve_clusters, spark, tables, **params)
+
+
+def forecast_new_cases(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Seven-day forecasts of daily new cases after a cut-off day."""
+    return _landed_analysis(models.forecast_new_cases, spark, tables, **params)
