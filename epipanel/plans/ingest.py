@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epipanel.plans.sql import LANDED_CTE
 from epipanel.schema import PANEL_COLUMNS, PANEL_SCHEMA
 from epipanel.sources import feed, store
 
@@ -128,3 +129,16 @@ def upsert_curated(
     merged = incoming if current is None else curate_panel(current.select(*CURATED_COLUMNS).unionByName(incoming))
     path = store.publish(merged, root)
     return spark.read.parquet(path)
+
+
+# DuckDB reference SQL: the latest arrival per location-day, ties resolved
+# column by column to the largest non-NULL value.
+CURATE_PANEL_SQL = f"""{LANDED_CTE},
+l AS (SELECT location, day, max(received_at) AS r FROM p
+      WHERE location IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2)
+SELECT {", ".join(
+    "p.location" if c == "location" else "p.day AS date" if c == "date" else f"max(p.{c}) AS {c}"
+    for c in PANEL_COLUMNS
+)}, l.r AS received_at
+FROM p JOIN l ON p.location = l.location AND p.day = l.day AND p.received_at = l.r
+GROUP BY p.location, p.day, l.r"""

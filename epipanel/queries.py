@@ -26,6 +26,8 @@ from epipanel.sources.extracts import (
     read_extract,
 )
 from epipanel.sources.landing import as_landed, landed_reports, read_table
+from epipanel.streaming import jobs
+from epipanel.streaming.common import stream_table
 
 
 def _report(spark: SparkSession, tables: str, name: str, out_dir: str | None, **params) -> DataFrame:
@@ -399,3 +401,50 @@ def location_curve_clusters(spark: SparkSession, tables: str, **params) -> DataF
 def forecast_new_cases(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Seven-day forecasts of daily new cases after a cut-off day."""
     return _landed_analysis(models.forecast_new_cases, spark, tables, **params)
+
+
+# Continuous jobs, run until they have caught up with the landed tables.
+
+
+def stream_feed_ingest(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Load deliveries as they stream in, each file name exactly once."""
+    root = root or new_run_folder(spark, "stream-feed-ingest")
+    deliveries = stream_table(spark, tables, "feed_files")
+    return jobs.feed_ingest(deliveries, read_table(spark, tables, "feed_lines"), root)
+
+
+def stream_panel_upsert(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Upsert streamed landed rows into the curated panel."""
+    root = root or new_run_folder(spark, "stream-panel-upsert")
+    return jobs.panel_upsert(stream_table(spark, tables, "daily_reports"), root)
+
+
+def stream_continent_peaks(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Running continent peaks of deaths, cases and doses."""
+    root = root or new_run_folder(spark, "stream-continent-peaks")
+    return jobs.continent_peaks(stream_table(spark, tables, "daily_reports"), root)
+
+
+def stream_daily_top_cases(
+    spark: SparkSession, tables: str, lateness_days: int = 7, root: str | None = None, **params
+) -> DataFrame:
+    """Per day, the top locations among rows landed within ``lateness_days``."""
+    root = root or new_run_folder(spark, "stream-daily-top-cases")
+    return jobs.daily_top_cases(stream_table(spark, tables, "daily_reports"), root, lateness_days, **params)
+
+
+def stream_hourly_arrivals(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Rows and distinct locations landing per hour."""
+    root = root or new_run_folder(spark, "stream-hourly-arrivals")
+    return jobs.hourly_arrivals(stream_table(spark, tables, "daily_reports"), root)
+
+
+def stream_report_requests(
+    spark: SparkSession, tables: str, root: str | None = None, out_root: str | None = None
+) -> DataFrame:
+    """Serve report requests as they are queued."""
+    root = root or new_run_folder(spark, "stream-report-requests")
+    out_root = out_root or f"{root}/exports"
+    return jobs.report_requests(
+        stream_table(spark, tables, "report_requests"), landed_reports(spark, tables), root, out_root
+    )

@@ -47,11 +47,9 @@ def spark(scratch):
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
+    # Tests run without a cluster setting, so the shared state folder is a scratch one.
+    builder = builder.config("spark.checkpoint.dir", str(scratch / "checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(scratch / "checkpoints")
-        session.conf.set("spark.checkpoint.dir", ckpt)
-        session.sparkContext.setCheckpointDir(ckpt)
     yield session
     session.stop()
