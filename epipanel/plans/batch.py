@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,15 +89,15 @@ def run_reports(
         work.setdefault(row["report"], set()).add(row["out_dir"])
     by_name = {name: fn for name, fn in REPORTS.values()}
     for name in sorted(work):
+        folders = sorted(d for d in work[name] if d is not None)
+        if folders and out_root is None:
+            raise ValueError("requests ask for exports; give out_root")
         result = by_name[name](landed).persist()
         try:
             if show:
                 log.info("report %s", name)
                 result.show(truncate=False)
-            for out_dir in sorted(d for d in work[name] if d is not None):
-                if out_root is None:
-                    raise ValueError("requests ask for exports; give out_root")
-                export_csv(result, _folder(out_root, out_dir))
+            export_to_folders(result, [_folder(out_root, d) for d in folders])
             if on_result is not None:
                 on_result(name, result)
         finally:
@@ -104,6 +105,21 @@ def run_reports(
     return statuses.select(*STATUS_COLUMNS)
 
 
+def export_to_folders(result: DataFrame, folders: list[str], parallel: int = 8) -> None:
+    """Export one (cached) report to several folders, as concurrent Spark jobs.
+
+    Each export is a small job; submitting them from a few threads lets the
+    scheduler run them side by side instead of one after another.
+    """
+    if len(folders) <= 1:
+        for folder in folders:
+            export_csv(result, folder)
+        return
+    with ThreadPoolExecutor(max_workers=min(parallel, len(folders))) as pool:
+        for future in [pool.submit(export_csv, result, folder) for folder in folders]:
+            future.result()
+
+
 # Report extracts that charting tools read headerless, with their column types.
 HEADERLESS_EXTRACTS = {
     "location_top_cases": ["string", "date", "double"],

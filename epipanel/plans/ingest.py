@@ -88,23 +88,25 @@ def curate_panel(rows: DataFrame) -> DataFrame:
     ``date`` is already a day).  Rows without location or day are left out.
     Among rows sharing the latest arrival, each column takes its largest
     non-NULL value.
+
+    Plan: the latest arrival per key is a hash aggregation (combined
+    map-side, so a key with many copies is reduced before the shuffle); the
+    rows are joined back to it on the key, and only rows of the latest
+    arrival go into the per-column maximum.  That last aggregation runs on
+    the join's key-clustered, key-sorted output without another shuffle, and
+    adaptive execution splits a key that holds a large share of the rows.
     """
     day = F.col("day") if "day" in rows.columns else F.col("date")
-    keyed = rows.where(F.col("location").isNotNull() & day.isNotNull()).withColumn("_day", day)
-    ts = F.col("received_at")
+    keyed = rows.where(F.col("location").isNotNull() & day.isNotNull()).select(
+        *[c for c in PANEL_COLUMNS if c != "date"], day.alias("_day"), "received_at"
+    )
+    latest = keyed.groupBy("location", "_day").agg(F.max("received_at").alias("_latest"))
+    newest = keyed.join(latest, ["location", "_day"]).where(F.col("received_at") == F.col("_latest"))
     values = [c for c in PANEL_COLUMNS if c not in ("location", "date")]
-    agg = keyed.groupBy("location", "_day").agg(
-        F.max(ts).alias("received_at"),
-        *[F.max(F.struct(ts.alias("t"), F.col(c).isNotNull().alias("n"), F.col(c).alias("v"))).alias(c) for c in values],
+    agg = newest.groupBy("location", "_day").agg(
+        *[F.max(c).alias(c) for c in values], F.max("received_at").alias("received_at")
     )
-    out = []
-    for c in PANEL_COLUMNS:
-        if c == "location":
-            out.append(F.col("location"))
-        elif c == "date":
-            out.append(F.col("_day").alias("date"))
-        else:
-            out.append(F.col(f"{c}.v").alias(c))
+    out = [F.col("_day").alias("date") if c == "date" else F.col(c) for c in PANEL_COLUMNS]
     return agg.select(*out, "received_at")
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import as_date, day_number, week_start
 from epipanel.operators.collapse import collapse_days
+from epipanel.session import ensure_workers_import_package
 
 # Serial interval of the infection model: gamma with mean 4.7 and standard
 # deviation 2.9 days (Nishiura, Linton and Akhmetzhanov, 2020), discretised
@@ -147,7 +148,8 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
     """Least-squares logistic curve K / (1 + exp(-r (t - t0))) for one location.
 
     For each (r, t0) on a grid the best K has a closed form; the grid point
-    with the smallest squared error is then refined on a finer local grid.
+    with the smallest squared error is then refined on finer local grids.
+    Values are scaled by their maximum so the search is the same at any size.
     """
     pdf = pdf.sort_values("_d")
     t = pdf["_d"].to_numpy(dtype=float)
@@ -155,27 +157,33 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
     location = pdf["location"].iloc[0]
     if len(t) < 5 or not np.isfinite(y).all() or y.max() <= 0:
         return pd.DataFrame({c: pd.Series([], dtype=object) for c in LOGISTIC_SCHEMA_COLUMNS})
+    scale = y.max()
+    ys = y / scale
     t_lo, t_hi = t.min(), t.max()
 
     def search(rates, mids):
-        g = 1.0 / (1.0 + np.exp(-np.clip(rates[:, None, None] * (t[None, None, :] - mids[None, :, None]), -60, 60)))
-        gg = (g * g).sum(axis=2)
-        gy = (g * y).sum(axis=2)
-        k = np.where(gg > 0, gy / np.where(gg > 0, gg, 1.0), 0.0)
-        sse = (y * y).sum() - 2 * k * gy + k * k * gg
-        i, j = np.unravel_index(np.argmin(sse), sse.shape)
-        return rates[i], mids[j], k[i, j], sse[i, j]
-
-    rates = np.geomspace(1e-3, 1.0, 40)
-    mids = np.arange(t_lo - 60, t_hi + 120, 4.0)
-    r, t0, _, _ = search(rates, mids)
-    r, t0, k, sse = search(np.geomspace(r / 1.25, r * 1.25, 21), np.arange(t0 - 4, t0 + 4.5, 0.5))
+        best = (np.inf, 0.0, 0.0, 0.0)
+        for r in rates:
+            g = 1.0 / (1.0 + np.exp(-np.clip(r * (t[None, :] - mids[:, None]), -60, 60)))
+            gg = (g * g).sum(axis=1)
+            gy = g @ ys
+            k = np.where(gg > 0, gy / np.where(gg > 0, gg, 1.0), 0.0)
+            sse = (ys * ys).sum() - 2 * k * gy + k * k * gg
+            j = int(np.argmin(sse))
+            if sse[j] < best[0]:
+                best = (float(sse[j]), float(r), float(mids[j]), float(k[j]))
+        return best
+
+    _, r, t0, _ = search(np.geomspace(2e-3, 0.5, 24), np.arange(t_lo - 60, t_hi + 120, 6.0))
+    _, r, t0, _ = search(np.geomspace(r / 1.3, r * 1.3, 13), np.arange(t0 - 6, t0 + 6.5, 1.0))
+    sse, r, t0, k = search(np.geomspace(r / 1.05, r * 1.05, 11), np.arange(t0 - 1, t0 + 1.05, 0.1))
+    sse *= scale * scale
     sst = ((y - y.mean()) ** 2).sum()
     return pd.DataFrame(
         {
             "location": [location],
             "points": [len(t)],
-            "final_size": [float(k)],
+            "final_size": [float(k * scale)],
             "growth_rate": [float(r)],
             "midpoint": [dt.date(1970, 1, 1) + dt.timedelta(days=int(round(t0)))],
             "rmse": [float(math.sqrt(max(sse, 0.0) / len(t)))],
@@ -189,6 +197,7 @@ LOGISTIC_SCHEMA_COLUMNS = [c.split()[0] for c in LOGISTIC_SCHEMA.split(", ")]
 
 def logistic_wave_fit(landed: DataFrame) -> DataFrame:
     """Per location, the logistic curve that best fits its cumulative cases."""
+    ensure_workers_import_package(landed.sparkSession)
     series = _daily_series(landed, ["total_cases"]).where(F.col("total_cases").isNotNull())
     return series.select("location", "_d", "total_cases").groupBy("location").applyInPandas(
         _fit_logistic, LOGISTIC_SCHEMA
@@ -231,7 +240,9 @@ def location_curve_clusters(landed: DataFrame, k: int = 4, seed: int = 42) -> Da
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
-    curves = weekly_curves(landed).withColumn("features", array_to_vector("curve"))
+    # The curves feed several passes (emptiness, k-means iterations, scoring):
+    # checkpoint them once to the shared folder instead of recomputing.
+    curves = weekly_curves(landed).withColumn("features", array_to_vector("curve")).checkpoint()
     if curves.isEmpty():
         return curves.sparkSession.createDataFrame(
             [], "location string, cluster int, peak_week int, peak_cases double, distance double"
@@ -327,6 +338,7 @@ def forecast_new_cases(landed: DataFrame, cutoff: dt.date | str = "2021-12-31",
     weekly backtests on the location's own history forecasts.  Locations
     without a value in the week ending at the cutoff get no forecast.
     """
+    ensure_workers_import_package(landed.sparkSession)
     c = as_date(cutoff)
     days = collapse_days(landed, ["new_cases"]).where(
         F.col("new_cases").isNotNull()

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from epipanel.functions.dates import day_number, month_start, week_start
 from epipanel.operators.collapse import collapse_days
 from epipanel.plans.sql import LANDED_CTE
+from epipanel.session import ensure_workers_import_package
 
 
 def monthly_totals(landed: DataFrame) -> DataFrame:
@@ -201,6 +202,7 @@ def doubling_days(landed: DataFrame) -> DataFrame:
     search over earlier days rather than a running comparison.  Each location's
     collapsed series (one row per calendar day) is handled in one pandas batch.
     """
+    ensure_workers_import_package(landed.sparkSession)
     days = collapse_days(landed, ["total_cases"]).where(F.col("total_cases").isNotNull())
     return days.groupBy("location").applyInPandas(_doubling_for_location, DOUBLING_SCHEMA)
 

@@ -1,9 +1,9 @@
 """Latest-value and single-day snapshots per location or continent.
 
-"Latest" picks use one aggregation of ``max(struct(day, value...))``: the
-struct orders by day first and then by value, so the latest day wins and,
-among rows of that day, the largest value.  That is a single shuffle with
-map-side combine, with no window or self-join.
+"Latest" picks first collapse each location-day (largest non-NULL value of
+each measure), so a location has one row per day; ``max_by(value, day)`` is
+then exact.  Both steps are hash aggregations with fixed-width buffers,
+combined map-side before their shuffles, with no window or self-join.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import as_date, day_filter
-from epipanel.operators.collapse import collapse_days, latest
+from epipanel.operators.collapse import collapse_days
 from epipanel.operators.ranking import top_k
 from epipanel.plans.reports import DEFAULT_DAY, DEFAULT_K
 from epipanel.plans.sql import LANDED_CTE
@@ -24,11 +24,12 @@ from epipanel.schema import CUMULATIVE_MEASURES
 def as_of_snapshot(landed: DataFrame, day: dt.date | str = DEFAULT_DAY) -> DataFrame:
     """Each location's latest known cumulative cases on or before ``day``."""
     d = as_date(day)
-    rows = landed.where(
-        F.col("location").isNotNull() & (F.col("day") <= F.lit(d)) & F.col("total_cases").isNotNull()
+    days = collapse_days(landed.where(F.col("day") <= F.lit(d)), ["total_cases"]).where(
+        F.col("total_cases").isNotNull()
+    )
+    return days.groupBy("location").agg(
+        F.max("day").alias("as_of_date"), F.max_by("total_cases", "day").alias("total_cases")
     )
-    pick = rows.groupBy("location").agg(latest(F.col("day"), F.col("total_cases").alias("v")).alias("_l"))
-    return pick.select("location", F.col("_l.key").alias("as_of_date"), F.col("_l.v").alias("total_cases"))
 
 
 def cases_per_million_snapshot(landed: DataFrame, day: dt.date | str = DEFAULT_DAY, k: int = DEFAULT_K) -> DataFrame:
@@ -53,20 +54,17 @@ def cases_per_million_snapshot(landed: DataFrame, day: dt.date | str = DEFAULT_D
 
 def vaccination_coverage_latest(landed: DataFrame) -> DataFrame:
     """Each location's latest people fully vaccinated relative to its population."""
-    rows = landed.where(F.col("location").isNotNull() & F.col("day").isNotNull())
+    days = collapse_days(landed, ["people_fully_vaccinated", "population"])
     pfv = F.col("people_fully_vaccinated")
-    agg = rows.groupBy("location").agg(
-        latest(F.col("day"), pfv.alias("v"), when=pfv.isNotNull()).alias("_l"),
+    dated = F.when(pfv.isNotNull(), F.col("day"))
+    agg = days.groupBy("location").agg(
+        F.max(dated).alias("date"),
+        F.max_by(pfv, dated).alias("people_fully_vaccinated"),
         F.max("population").alias("population"),
     )
-    found = agg.where(F.col("_l").isNotNull())
-    coverage = F.when(F.col("population") != 0, F.col("_l.v") / F.col("population"))
-    return found.select(
-        "location",
-        F.col("_l.key").alias("date"),
-        F.col("_l.v").alias("people_fully_vaccinated"),
-        "population",
-        coverage.alias("coverage"),
+    coverage = F.when(F.col("population") != 0, F.col("people_fully_vaccinated") / F.col("population"))
+    return agg.where(F.col("date").isNotNull()).select(
+        "location", "date", "people_fully_vaccinated", "population", coverage.alias("coverage")
     )
 
 
@@ -76,15 +74,11 @@ def case_fatality_latest(landed: DataFrame) -> DataFrame:
         F.col("total_cases").isNotNull() & F.col("total_deaths").isNotNull() & (F.col("total_cases") > 0)
     )
     pick = days.groupBy("location").agg(
-        latest(F.col("day"), F.col("total_cases").alias("c"), F.col("total_deaths").alias("d")).alias("_l")
-    )
-    return pick.select(
-        "location",
-        F.col("_l.key").alias("date"),
-        F.col("_l.c").alias("total_cases"),
-        F.col("_l.d").alias("total_deaths"),
-        (F.col("_l.d") / F.col("_l.c")).alias("fatality_ratio"),
+        F.max("day").alias("date"),
+        F.max_by("total_cases", "day").alias("total_cases"),
+        F.max_by("total_deaths", "day").alias("total_deaths"),
     )
+    return pick.withColumn("fatality_ratio", F.col("total_deaths") / F.col("total_cases"))
 
 
 def continent_peaks_all_measures(landed: DataFrame) -> DataFrame:

@@ -45,3 +45,22 @@ def state_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder for one run under the shared state root."""
     return f"{state_root(spark)}/{purpose}/run-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_workers_import_package(spark: SparkSession) -> None:
+    """Let Python workers import this package for pandas UDFs.
+
+    Adds the folder holding the package to the workers' ``PYTHONPATH`` in the
+    context's worker environment.  On a cluster, ship the package with
+    ``--py-files`` as usual; this covers sessions started from any folder on
+    one machine.
+    """
+    import os
+
+    import epipanel
+
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(epipanel.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join(paths + [parent])

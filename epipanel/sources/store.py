@@ -28,7 +28,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version string, path string, published_at timestamp, rows bigint"
+LOG_SCHEMA = "version string, path string, published_at timestamp"
 LEDGER_SCHEMA = "file_name string, load_id string, path string, loaded_at timestamp"
 
 
@@ -50,10 +50,7 @@ def publish(df: DataFrame, root: str) -> str:
     version = new_id()
     path = f"{root}/versions/{version}"
     df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    entry = spark.createDataFrame(
-        [(version, path, dt.datetime.now(dt.timezone.utc), rows)], LOG_SCHEMA
-    )
+    entry = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
     return path
 

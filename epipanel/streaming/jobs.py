@@ -34,7 +34,6 @@ from epipanel.plans.reports import DEFAULT_K, REPORTS, _sql_in
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.schema import DEFAULT_EXCLUDED_GROUPS, PANEL_SCHEMA
 from epipanel.sources import feed, store
-from epipanel.sources.extracts import export_csv
 from epipanel.sources.landing import with_day
 from epipanel.streaming.common import run_until_caught_up
 
@@ -258,8 +257,8 @@ def report_requests(requests: DataFrame, landed: DataFrame, root: str, out_root:
                 try:
                     if show:
                         result.show(truncate=False)
-                    for out_dir in sorted(d for d in work[name] if d is not None):
-                        export_csv(result, f"{out_root.rstrip('/')}/{out_dir.strip('/')}")
+                    folders = sorted(d for d in work[name] if d is not None)
+                    batch_plans.export_to_folders(result, [f"{out_root.rstrip('/')}/{d.strip('/')}" for d in folders])
                 finally:
                     result.unpersist()
             store.append_once(batch, seen_root, f"epoch-{epoch}")
