@@ -126,9 +126,13 @@ def upsert_curated(
     spark = rows.sparkSession
     if quarantine_root is not None:
         store.append_once(rows_without_key(rows).drop("day"), quarantine_root, batch_name or store.new_id())
-    incoming = curate_panel(rows)
+    # Landed rows in the curated shape, merged with the stored rows in one
+    # curation: the stored row of a key is just one more arrival of it.
+    incoming = rows.select(
+        *[F.col("day").alias("date") if c == "date" else F.col(c) for c in PANEL_COLUMNS], "received_at"
+    )
     current = store.read_published(spark, root)
-    merged = incoming if current is None else curate_panel(current.select(*CURATED_COLUMNS).unionByName(incoming))
+    merged = curate_panel(incoming if current is None else current.select(*CURATED_COLUMNS).unionByName(incoming))
     path = store.publish(merged, root)
     return spark.read.parquet(path)
 
