@@ -287,3 +287,59 @@ SELECT a.location, a.day AS date, a.v AS total_cases,
        (a.day - (SELECT max(b.day) FROM d b WHERE b.location = a.location AND b.day < a.day
                  AND b.v <= a.v / 2))::INTEGER AS doubling_days
 FROM d a WHERE a.v > 0"""
+
+
+def weekly_deaths_per_million(landed: DataFrame) -> DataFrame:
+    """Weekly new deaths per million inhabitants, per location.
+
+    Deaths are the collapsed daily values summed over the Monday-based week;
+    the population is the location's largest reported value that week.
+    """
+    days = collapse_days(landed, ["new_deaths", "population"]).repartition("location")
+    weeks = days.groupBy("location", week_start(F.col("day")).alias("week_start")).agg(
+        F.sum("new_deaths").alias("new_deaths"), F.max("population").alias("population")
+    )
+    per_million = F.when(F.col("population") > 0, F.col("new_deaths") * 1_000_000 / F.col("population"))
+    return weeks.withColumn("deaths_per_million", per_million)
+
+
+def continent_share_of_world(landed: DataFrame, world: str = "World") -> DataFrame:
+    """Per day, each continent aggregate's cumulative cases as a share of the world's.
+
+    Continent aggregates are the rows without a continent whose location is
+    the name of a continent used by other rows.  The continent names are a
+    handful of values, joined with a join that adaptive execution broadcasts
+    once their measured size is known.  Values are the largest non-NULL per
+    location-day; share is NULL without a positive world value.
+    """
+    names = landed.where(F.col("continent").isNotNull()).select(F.col("continent").alias("location")).distinct()
+    aggregates = landed.where(F.col("continent").isNull()).join(names, "location", "left_semi")
+    per_day = collapse_days(aggregates, ["total_cases"])
+    world_days = collapse_days(landed.where(F.col("location") == F.lit(world)), ["total_cases"]).select(
+        "day", F.col("total_cases").alias("world_total")
+    )
+    joined = per_day.join(world_days, "day", "left")
+    share = F.when(F.col("world_total") > 0, F.col("total_cases") / F.col("world_total"))
+    return joined.select(
+        F.col("day").alias("date"),
+        F.col("location").alias("continent"),
+        F.col("total_cases").alias("continent_total"),
+        "world_total",
+        share.alias("share"),
+    )
+
+
+WEEKLY_DEATHS_PER_MILLION_SQL = f"""{LANDED_CTE},
+d AS (SELECT location, day, max(new_deaths) nd, max(population) pop FROM p {_COLLAPSE})
+SELECT location, date_trunc('week', day)::DATE AS week_start, sum(nd) AS new_deaths, max(pop) AS population,
+       CASE WHEN max(pop) > 0 THEN sum(nd) * 1000000 / max(pop) END AS deaths_per_million
+FROM d GROUP BY 1, 2"""
+
+CONTINENT_SHARE_OF_WORLD_SQL = f"""{LANDED_CTE},
+n AS (SELECT DISTINCT continent AS location FROM p WHERE continent IS NOT NULL),
+a AS (SELECT location, day, max(total_cases) AS v FROM p
+      WHERE continent IS NULL AND location IN (SELECT location FROM n) AND day IS NOT NULL GROUP BY 1, 2),
+w AS (SELECT day, max(total_cases) AS v FROM p WHERE location = 'World' AND day IS NOT NULL GROUP BY 1)
+SELECT a.day AS date, a.location AS continent, a.v AS continent_total, w.v AS world_total,
+       CASE WHEN w.v > 0 THEN a.v / w.v END AS share
+FROM a LEFT JOIN w ON a.day = w.day"""

@@ -448,3 +448,13 @@ def stream_report_requests(
     return jobs.report_requests(
         stream_table(spark, tables, "report_requests"), landed_reports(spark, tables), root, out_root
     )
+
+
+def weekly_deaths_per_million(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly new deaths per million inhabitants per location."""
+    return _landed_analysis(series.weekly_deaths_per_million, spark, tables)
+
+
+def continent_share_of_world(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Each continent aggregate's cumulative cases as a share of the world's, per day."""
+    return _landed_analysis(series.continent_share_of_world, spark, tables, **params)

@@ -17,6 +17,8 @@ UNORDERED = [
     ("continent_daily_totals", series.CONTINENT_DAILY_TOTALS_SQL),
     ("world_vs_countries", series.WORLD_VS_COUNTRIES_SQL),
     ("doubling_days", series.DOUBLING_DAYS_SQL),
+    ("weekly_deaths_per_million", series.WEEKLY_DEATHS_PER_MILLION_SQL),
+    ("continent_share_of_world", series.CONTINENT_SHARE_OF_WORLD_SQL),
     ("as_of_snapshot", snapshots.AS_OF_SNAPSHOT_SQL),
     ("vaccination_coverage_latest", snapshots.VACCINATION_COVERAGE_LATEST_SQL),
     ("case_fatality_latest", snapshots.CASE_FATALITY_LATEST_SQL),
