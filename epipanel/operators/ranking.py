@@ -35,3 +35,37 @@ def top_k_per_group(
         raise ValueError("k must not be negative")
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
+
+
+def bound_for_top_groups(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    k: int,
+    descending: bool = True,
+    probe_rows: int | None = None,
+) -> Column | None:
+    """A filter that keeps every row that can matter for the top k groups.
+
+    The groups are ranked by the largest (or, with ``descending=False``, the
+    smallest) non-NULL ``value`` of their rows.  The best ``probe_rows`` rows
+    are read with a top-k scan (no shuffle; only those rows reach the
+    driver).  If they hold at least k distinct groups, the k-th of those
+    groups' values is a bound: the top k groups all reach it, so rows on the
+    wrong side of it cannot change the answer and are dropped before the
+    grouping shuffle.  Returns None when the probe cannot prove a bound (for
+    example when copies of a few groups fill it), and the caller keeps all
+    rows.
+    """
+    if k <= 0:
+        return None
+    probe = probe_rows or max(100, 50 * k)
+    order = F.desc(value) if descending else F.asc(value)
+    best = rows.where(F.col(value).isNotNull()).select(*keys, value).orderBy(order).limit(probe).collect()
+    first_seen: dict[tuple, float] = {}
+    for r in best:
+        first_seen.setdefault(tuple(r[c] for c in keys), r[value])
+    if len(first_seen) < k:
+        return None
+    bound = sorted(first_seen.values(), reverse=descending)[k - 1]
+    return F.col(value) >= F.lit(bound) if descending else F.col(value) <= F.lit(bound)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import as_date, day_filter, monthly_sample_days
-from epipanel.operators.ranking import top_k
+from epipanel.operators.ranking import bound_for_top_groups, top_k
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.schema import DEFAULT_EXCLUDED_GROUPS
 
@@ -115,21 +115,38 @@ def snapshot_bottom_cases(landed: DataFrame, day: dt.date | str = DEFAULT_DAY, k
     return top_k(shaped, [F.asc("Min_Total_Cases"), asc("location")], k)
 
 
-def global_bottom_cases(landed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The k smallest distinct non-negative (location, day, cumulative cases) triples."""
-    triples = (
-        landed.where(F.col("total_cases") >= 0)
-        .select("location", F.col("day").alias("date"), F.col("total_cases").alias("MinimumTotalCases"))
-        .distinct()
+def global_bottom_cases(landed: DataFrame, k: int = DEFAULT_K, bounded: bool = True) -> DataFrame:
+    """The k smallest distinct non-negative (location, day, cumulative cases) triples.
+
+    With ``bounded`` the rows are first cut to those at or below a value
+    proven to cover the k smallest triples (``bound_for_top_groups``), so
+    the distinct step shuffles only candidates.
+    """
+    rows = landed.where(F.col("total_cases") >= 0).select(
+        "location", F.col("day").alias("date"), F.col("total_cases").alias("MinimumTotalCases")
     )
-    return top_k(triples, [F.asc("MinimumTotalCases"), asc("location"), asc("date")], k)
+    if bounded:
+        keep = bound_for_top_groups(
+            rows, ["location", "date", "MinimumTotalCases"], "MinimumTotalCases", k, descending=False
+        )
+        if keep is not None:
+            rows = rows.where(keep)
+    return top_k(rows.distinct(), [F.asc("MinimumTotalCases"), asc("location"), asc("date")], k)
 
 
-def global_top_cases(landed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
-    """The k location-days with the most cumulative cases; a location may repeat."""
-    days = landed.groupBy("location", F.col("day").alias("date")).agg(
-        F.max("total_cases").alias("MaximumTotalCases")
-    )
+def global_top_cases(landed: DataFrame, k: int = DEFAULT_K, bounded: bool = True) -> DataFrame:
+    """The k location-days with the most cumulative cases; a location may repeat.
+
+    With ``bounded`` the rows are first cut to those at or above a value
+    proven to be reached by the top k location-days
+    (``bound_for_top_groups``), so the grouping shuffles only candidates.
+    """
+    rows = landed.select("location", F.col("day").alias("date"), "total_cases")
+    if bounded:
+        keep = bound_for_top_groups(rows, ["location", "date"], "total_cases", k, descending=True)
+        if keep is not None:
+            rows = rows.where(keep)
+    days = rows.groupBy("location", "date").agg(F.max("total_cases").alias("MaximumTotalCases"))
     return top_k(days, [desc("MaximumTotalCases"), asc("location"), asc("date")], k)
 
 
