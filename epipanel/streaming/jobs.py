@@ -104,15 +104,21 @@ def continent_peaks(landed_rows: DataFrame, root: str) -> DataFrame:
 HOURLY_SCHEMA = "hour_start timestamp, rows bigint, locations bigint"
 
 
-def hourly_arrivals(landed_rows: DataFrame, root: str) -> DataFrame:
+def hourly_arrivals(landed_rows: DataFrame, root: str, watermark_delay: str = "1 day") -> DataFrame:
     """Rows and distinct locations landing per UTC hour.
 
     The aggregation keeps a set of locations per hour in the state store
     (bounded by the locations reporting in one hour); each batch emits the
-    hours it changed, and those replace their earlier stored values.
+    hours it changed, and those replace their earlier stored values.  Rows
+    land in arrival order, so hours older than the watermark (the latest
+    landing time minus ``watermark_delay``) are final and leave the state.
     """
-    hourly = landed_rows.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("location")).cast("bigint").alias("locations")
+    hourly = (
+        landed_rows.withWatermark("received_at", watermark_delay)
+        .groupBy(F.window("received_at", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("location")).cast("bigint").alias("locations")
+        )
     )
     spark = landed_rows.sparkSession
 
@@ -207,13 +213,12 @@ def daily_top_cases(
                 clock = clock.unionByName(old).agg(F.max("t").alias("t"))
             store.publish(clock, clock_root)
             now = store.read_published(spark, clock_root).first()["t"]
-            closed = (
-                store.read_published(spark, state_root)
-                .select("date")
-                .distinct()
-                .where(window_end(F.col("date"), lateness_days) <= F.lit(now))
-            )
-            emit(closed)
+            is_closed = window_end(F.col("date"), lateness_days) <= F.lit(now)
+            current = store.read_published(spark, state_root)
+            emit(current.select("date").distinct().where(is_closed))
+            # Closed days are ranked and can take no more rows: keep only open days.
+            if not current.where(is_closed).isEmpty():
+                store.publish(current.where(~is_closed), state_root)
         finally:
             batch.unpersist()
 

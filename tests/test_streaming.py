@@ -100,3 +100,34 @@ def test_upsert_stream_resumes_and_ignores_batch_cuts(spark, scratch, odd, per_t
     assert got[("Bland", dt.date(2021, 5, 1))][0] == 4.0
     assert got[("Aland", dt.date(2021, 5, 2))][0] is None
     assert len(got) == 3
+
+
+def test_daily_top_stream_emits_closed_days_across_batches(spark, scratch, odd):
+    from pyspark.sql import functions as F
+
+    from epipanel.plans import rankings
+
+    schema = pq.read_schema(f"{odd}/daily_reports.parquet")
+    landing = scratch / "landing-top"
+    landing.mkdir()
+    # Made-up deliveries: each day's rows land that day or later; some too late for a 1-day window.
+    deliveries = []
+    for n in range(6):
+        day = dt.date(2021, 5, 1 + n)
+        rows = [(f"P{i}", f"{day.month}/{day.day}/{day.year}", float(100 * i + n), _ts(1 + n, 12)) for i in range(12)]
+        if n >= 2:
+            # One row for the day before (inside a 1-day window) and one for two days before (too late).
+            for back, name in ((1, "P98"), (2, "P99")):
+                late_day = day - dt.timedelta(days=back)
+                rows.append((name, f"{late_day.month}/{late_day.day}/{late_day.year}", 1e6, _ts(1 + n, 13)))
+        deliveries.append(rows)
+    for n, rows in enumerate(deliveries):
+        _write(landing, f"part-{n}.parquet", rows, schema)
+    root = str(scratch / "s-top-batches")
+    got = jobs.daily_top_cases(stream_table(spark, str(landing), max_files_per_trigger=1), root, lateness_days=1, k=5)
+    landed = with_day(spark.read.parquet(str(landing)))
+    counted = landed.where(F.col("received_at") < jobs.window_end(F.col("day"), 1))
+    want = rankings.daily_top_locations(counted, k=5)
+    _same(got, want)
+    assert got.where(F.col("location") == "P98").count() == 4
+    assert got.where(F.col("location") == "P99").count() == 0
