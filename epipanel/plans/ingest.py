@@ -16,7 +16,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epipanel.plans.sql import LANDED_CTE
@@ -89,25 +89,21 @@ def curate_panel(rows: DataFrame) -> DataFrame:
     Among rows sharing the latest arrival, each column takes its largest
     non-NULL value.
 
-    Plan: the latest arrival per key is a hash aggregation (combined
-    map-side, so a key with many copies is reduced before the shuffle); the
-    rows are joined back to it on the key, and only rows of the latest
-    arrival go into the per-column maximum.  That last aggregation runs on
-    the join's key-clustered, key-sorted output without another shuffle, and
-    adaptive execution splits a key that holds a large share of the rows.
+    Plan: rows are first reduced per (location, day, arrival time), each
+    column to its largest non-NULL value; this aggregation combines map-side,
+    so any number of copies of one row costs one row per task.  A window per
+    location-day then keeps the latest arrival; its groups hold one row per
+    distinct arrival of that day, bounded by the number of deliveries, not by
+    how many copies landed.
     """
     day = F.col("day") if "day" in rows.columns else F.col("date")
-    keyed = rows.where(F.col("location").isNotNull() & day.isNotNull()).select(
-        *[c for c in PANEL_COLUMNS if c != "date"], day.alias("_day"), "received_at"
-    )
-    latest = keyed.groupBy("location", "_day").agg(F.max("received_at").alias("_latest"))
-    newest = keyed.join(latest, ["location", "_day"]).where(F.col("received_at") == F.col("_latest"))
+    keyed = rows.where(F.col("location").isNotNull() & day.isNotNull()).withColumn("_day", day)
     values = [c for c in PANEL_COLUMNS if c not in ("location", "date")]
-    agg = newest.groupBy("location", "_day").agg(
-        *[F.max(c).alias(c) for c in values], F.max("received_at").alias("received_at")
-    )
+    arrivals = keyed.groupBy("location", "_day", "received_at").agg(*[F.max(c).alias(c) for c in values])
+    newest = F.max("received_at").over(Window.partitionBy("location", "_day"))
+    latest = arrivals.withColumn("_latest", newest).where(F.col("received_at") == F.col("_latest"))
     out = [F.col("_day").alias("date") if c == "date" else F.col(c) for c in PANEL_COLUMNS]
-    return agg.select(*out, "received_at")
+    return latest.select(*out, "received_at")
 
 
 def rows_without_key(rows: DataFrame) -> DataFrame:
