@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import as_date, day_number, week_start
 from epipanel.operators.collapse import collapse_days
-from epipanel.session import ensure_workers_import_package
+from epipanel.session import ensure_workers_import_package, new_run_folder
 
 # Serial interval of the infection model: gamma with mean 4.7 and standard
 # deviation 2.9 days (Nishiura, Linton and Akhmetzhanov, 2020), discretised
@@ -241,10 +241,13 @@ def location_curve_clusters(landed: DataFrame, k: int = 4, seed: int = 42) -> Da
     from pyspark.ml.functions import array_to_vector, vector_to_array
 
     # The curves feed several passes (emptiness, k-means iterations, scoring):
-    # checkpoint them once to the shared folder instead of recomputing.
-    curves = weekly_curves(landed).withColumn("features", array_to_vector("curve")).checkpoint()
+    # write them once to the shared state folder instead of recomputing them.
+    spark = landed.sparkSession
+    folder = new_run_folder(spark, "curves")
+    weekly_curves(landed).write.parquet(folder)
+    curves = spark.read.parquet(folder).withColumn("features", array_to_vector("curve"))
     if curves.isEmpty():
-        return curves.sparkSession.createDataFrame(
+        return spark.createDataFrame(
             [], "location string, cluster int, peak_week int, peak_cases double, distance double"
         )
     n = curves.count()

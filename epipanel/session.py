@@ -33,12 +33,18 @@ def build_session(app_name: str = "epipanel", master: str | None = None, **conf:
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; it must be set."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for stored state.
+
+    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
+    session names one; otherwise a folder under ``spark.sql.warehouse.dir``,
+    where Spark itself keeps managed tables.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = f"{warehouse.rstrip('/')}/epipanel-state"
     return root.rstrip("/")
 
 

@@ -47,8 +47,11 @@ def spark(scratch):
     )
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
-    # Tests run without a cluster setting, so the shared state folder is a scratch one.
-    builder = builder.config("spark.checkpoint.dir", str(scratch / "checkpoints"))
+    from pyspark import SparkConf
+
+    if not SparkConf().contains("spark.checkpoint.dir"):
+        # No shared folder is configured for this machine: use a scratch one.
+        builder = builder.config("spark.checkpoint.dir", str(scratch / "checkpoints"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
