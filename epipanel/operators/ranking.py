@@ -23,6 +23,11 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
+def bottom_k(df: DataFrame, measure: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
+    """The k rows with the smallest ``measure``, NULLs first, ties broken by ``ties``."""
+    return top_k(df, [F.asc_nulls_first(measure), *[F.asc_nulls_first(t) for t in ties]], k)
+
+
 def top_k_per_group(
     df: DataFrame,
     keys: Sequence[str],

@@ -154,11 +154,13 @@ def sampled_trend(
     landed: DataFrame,
     iso_code: str = DEFAULT_ISO_CODE,
     dates: Sequence[dt.date | str] = DEFAULT_TREND_DATES,
+    order: str = "time",
 ) -> DataFrame:
     """One code's daily cases, people vaccinated and daily deaths on sample days.
 
     Identical tuples appear once; a listed day without a row gives no row.
-    Rows come in time order.
+    Rows come in time order, or with ``order="text"`` in the text order of
+    the unpadded month/day/year day (October before February).
     """
     rows = landed.where((F.col("iso_code") == F.lit(iso_code)) & day_filter("date", F.col("day"), dates))
     tuples = rows.select(
@@ -168,7 +170,10 @@ def sampled_trend(
         F.col("people_vaccinated").alias("Vaccinated"),
         F.col("new_deaths").alias("Deaths"),
     ).distinct()
-    return tuples.orderBy(F.asc("date"), asc("NewCases"), asc("Vaccinated"), asc("Deaths"))
+    if order not in ("time", "text"):
+        raise ValueError("order is 'time' or 'text'")
+    first = F.asc("date") if order == "time" else F.date_format("date", "M/d/yyyy")
+    return tuples.orderBy(first, F.asc("date"), asc("NewCases"), asc("Vaccinated"), asc("Deaths"))
 
 
 # Report numbers as a user types them, with the report each one runs.

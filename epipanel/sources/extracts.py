@@ -88,3 +88,17 @@ def read_export_lines(spark: SparkSession, folder: str, schema: T.StructType | s
         "line_no", F.from_csv(F.col("value"), ddl, CSV_OPTIONS).alias("r")
     )
     return parsed.select("line_no", *[F.col("r")[f.name].alias(f.name) for f in st.fields])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None, header: bool = True) -> DataFrame:
+    """Read headered CSV files; without ``schema`` the column types are inferred.
+
+    Inference makes an extra pass over the data; production loads should
+    pass a schema (or parse lines with ``sources.feed``).
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("header", str(header).lower())
+    if schema is None:
+        reader = reader.option("inferSchema", "true")
+    else:
+        reader = reader.schema(_schema(schema))
+    return reader.csv(path)
