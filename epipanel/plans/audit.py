@@ -121,7 +121,7 @@ def approx_top_locations_by_rows(landed: DataFrame, k: int = DEFAULT_K) -> DataF
     return top_k(counts, [F.desc("rows_estimate"), F.asc("location")], k)
 
 
-# DuckDB reference SQL.
+# DuckDB SQL stating the result.
 REVISION_AUDIT_SQL = f"""{LANDED_CTE},
 g AS (SELECT location, day, count(DISTINCT ({", ".join(MEASURE_COLUMNS)})) AS versions, count(*) AS rows,
              min(received_at) AS first_received, max(received_at) AS last_received

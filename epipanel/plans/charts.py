@@ -100,7 +100,7 @@ def chart_monthly_deaths(
     return monthly.orderBy("iso_code", "month")
 
 
-# DuckDB reference SQL for the chart datasets at default parameters.
+# DuckDB SQL stating the result for the chart datasets at default parameters.
 CHART_CASES_BY_CONTINENT_SQL = f"""WITH r AS ({reports.CONTINENT_PEAK_CASES_SQL}),
 g AS (SELECT continent, sum(Max_cases) AS total, count(*) AS row_count FROM r GROUP BY continent)
 SELECT continent, total, row_count,

@@ -133,7 +133,7 @@ def upsert_curated(
     return spark.read.parquet(path)
 
 
-# DuckDB reference SQL: the latest arrival per location-day, ties resolved
+# DuckDB SQL stating the result: the latest arrival per location-day, ties resolved
 # column by column to the largest non-NULL value.
 CURATE_PANEL_SQL = f"""{LANDED_CTE},
 l AS (SELECT location, day, max(received_at) AS r FROM p

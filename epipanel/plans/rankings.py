@@ -69,7 +69,7 @@ def daily_bottom_locations(landed: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return ranked.select("date", "rank", "location", "Min_Total_Cases")
 
 
-# DuckDB reference SQL at default parameters.
+# DuckDB SQL stating the result at default parameters.
 TOP_DEATHS_EVERY_LOCATION_SQL = f"""{LANDED_CTE},
 r AS (SELECT location, row_number() OVER (PARTITION BY location
         ORDER BY total_deaths DESC NULLS LAST, day ASC NULLS FIRST)::INTEGER AS rank,

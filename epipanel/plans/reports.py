@@ -202,7 +202,7 @@ def _sql_dates(values: Sequence[dt.date]) -> str:
     return ", ".join(f"DATE '{d.isoformat()}'" for d in values)
 
 
-# DuckDB reference SQL for each report at its default parameters.
+# DuckDB SQL stating the result for each report at its default parameters.
 LOCATION_TOP_DEATHS_SQL = f"""{LANDED_CTE}
 SELECT location, day AS date, total_deaths AS Deaths FROM p
 WHERE location = '{DEFAULT_LOCATION}'

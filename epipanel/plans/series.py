@@ -207,7 +207,7 @@ def doubling_days(landed: DataFrame) -> DataFrame:
     return days.groupBy("location").applyInPandas(_doubling_for_location, DOUBLING_SCHEMA)
 
 
-# DuckDB reference SQL.
+# DuckDB SQL stating the result.
 _COLLAPSE = "WHERE location IS NOT NULL AND day IS NOT NULL GROUP BY location, day"
 
 MONTHLY_TOTALS_SQL = f"""{LANDED_CTE},

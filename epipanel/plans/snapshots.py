@@ -98,7 +98,7 @@ def continent_peaks_all_measures(landed: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB reference SQL at default parameters.
+# DuckDB SQL stating the result at default parameters.
 AS_OF_SNAPSHOT_SQL = f"""{LANDED_CTE}
 SELECT location, max(day) AS as_of_date, max_by(total_cases, (day, total_cases)) AS total_cases FROM p
 WHERE location IS NOT NULL AND day <= DATE '{DEFAULT_DAY.isoformat()}' AND total_cases IS NOT NULL

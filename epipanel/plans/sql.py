@@ -1,6 +1,6 @@
-"""Shared pieces of the DuckDB reference SQL that tests compare against.
+"""Shared pieces of the DuckDB SQL that states query results for the tests.
 
-Each analysis module keeps the reference SQL for its own queries next to the
+Each analysis module keeps the SQL for its own queries next to the
 code; these fragments read the report day the same way ``parse_day`` does.
 """
 

@@ -153,8 +153,8 @@ def bad_lines(feed_lines: DataFrame) -> DataFrame:
         .when(bad_date, F.lit("date"))
         .when(bad_number, F.lit("number"))
     )
-    judged = joined.select("file_id", F.col("line_no").cast("int").alias("line_no"), "text", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    checked = joined.select("file_id", F.col("line_no").cast("int").alias("line_no"), "text", reason.alias("reason"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def infer_column_types(feed_lines: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def redelivered_files(feed_files: DataFrame) -> DataFrame:
     return g.where(F.col("deliveries") > 1)
 
 
-# DuckDB reference SQL for the manifest view.
+# DuckDB SQL stating the result for the manifest view.
 REDELIVERED_FILES_SQL = """SELECT file_name, count(*) AS deliveries, min(delivered_at) AS first_delivered_at,
        max(delivered_at) AS last_delivered_at
 FROM feed_files GROUP BY file_name HAVING count(*) > 1"""

@@ -275,7 +275,7 @@ def report_requests(requests: DataFrame, landed: DataFrame, root: str, out_root:
     return batch_plans.request_status(everything)
 
 
-# DuckDB reference SQL for the streams whose final tables SQL can state.
+# DuckDB SQL stating the result for the streams whose final tables SQL can state.
 CONTINENT_PEAKS_SQL = """SELECT continent, max(total_deaths) AS peak_deaths, max(total_cases) AS peak_cases,
        max(total_vaccinations) AS peak_vaccinations
 FROM daily_reports WHERE continent IS NOT NULL GROUP BY continent"""

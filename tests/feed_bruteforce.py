@@ -1,4 +1,4 @@
-"""A plain-Python reading of delivered CSV lines, used as a brute-force reference."""
+"""A plain-Python reading of delivered CSV lines, the brute-force check of the parser."""
 
 from __future__ import annotations
 

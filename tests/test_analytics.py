@@ -47,10 +47,10 @@ def tables(request, data_root):
 
 
 @pytest.mark.parametrize("name,sql", UNORDERED)
-def test_matches_reference_sql(spark, tables, name, sql):
+def test_matches_duckdb_sql(spark, tables, name, sql):
     assert_matches(getattr(queries, name)(spark, tables), tables, sql, ordered=False)
 
 
 @pytest.mark.parametrize("name,sql", ORDERED)
-def test_matches_reference_sql_in_order(spark, tables, name, sql):
+def test_matches_duckdb_sql_in_order(spark, tables, name, sql):
     assert_matches(getattr(queries, name)(spark, tables), tables, sql, ordered=True)

@@ -5,7 +5,7 @@ import pytest
 
 from epipanel import queries
 from epipanel.sources import feed
-from tests import feed_reference as ref
+from tests import feed_bruteforce as ref
 from tests.oracle import duck
 
 

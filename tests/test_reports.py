@@ -20,7 +20,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES)
-def test_report_matches_reference_sql(spark, sf001, name, sql):
+def test_report_matches_duckdb_sql(spark, sf001, name, sql):
     df = getattr(queries, name)(spark, sf001)
     assert_matches(df, sf001, sql, ordered=True)
 
