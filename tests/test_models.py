@@ -116,3 +116,38 @@ def test_registered_model_queries_run(spark, sf0001):
     for name in ("reproduction_number", "anomaly_days", "logistic_wave_fit", "location_curve_clusters"):
         df = getattr(queries, name)(spark, sf0001)
         assert df.count() >= 0
+
+
+def test_anomaly_days_matches_brute_force(spark, sf001):
+    import statistics
+
+    from epipanel.operators.collapse import collapse_days
+
+    landed = landed_reports(spark, sf001)
+    got = {
+        (r["location"], r["date"], r["measure"]): (r["reason"], r["z_score"])
+        for r in models.anomaly_days(landed).collect()
+    }
+    days = collapse_days(landed, ["new_cases", "new_deaths"]).collect()
+    series = {}
+    for r in days:
+        for m in ("new_cases", "new_deaths"):
+            if r[m] is not None:
+                series.setdefault((r["location"], m), {})[r["day"]] = r[m]
+    want = {}
+    for (loc, m), s in series.items():
+        for day, v in s.items():
+            past = [x for d, x in s.items() if 1 <= (day - d).days <= 28]
+            z = None
+            if len(past) >= 7:
+                mean = sum(past) / len(past)
+                sd = statistics.stdev(past) if len(past) > 1 else 0.0
+                z = (v - mean) / max(sd, math.sqrt(max(mean, 0.0) + 1))
+            reason = "negative" if v < 0 else "spike" if z is not None and z >= 4 else "drop" if z is not None and z <= -4 else None
+            if reason:
+                want[(loc, day, m)] = (reason, z)
+    assert set(got) == set(want)
+    for key, (reason, z) in want.items():
+        assert got[key][0] == reason
+        if z is not None:
+            assert abs(got[key][1] - z) <= 1e-6 * max(1.0, abs(z))
