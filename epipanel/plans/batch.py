@@ -62,8 +62,10 @@ def request_status(requests: DataFrame) -> DataFrame:
     return out.select("request_id", "batch_id", "choice", report.alias("report"), "status")
 
 
-def _folder(out_root: str, out_dir: str) -> str:
-    return f"{out_root.rstrip('/')}/{out_dir.strip('/')}"
+def export_folder(out_root: str, out_dir: str, report: str) -> str:
+    """Where a request's report goes: a folder named after the report inside
+    the requested folder, so several reports of one batch keep their files."""
+    return f"{out_root.rstrip('/')}/{out_dir.strip('/')}/{report}"
 
 
 def run_reports(
@@ -76,7 +78,7 @@ def run_reports(
     """Run every accepted request over ``landed``; return the request statuses.
 
     Requests with an ``out_dir`` export their report as one headered CSV file
-    under ``out_root``.  Each distinct report is computed once and cached for
+    into ``out_root/out_dir/<report name>``.  Each distinct report is computed once and cached for
     all the requests that name it.  The work list (distinct report and folder
     pairs, at most eleven reports) is the only thing brought to the driver.
     """
@@ -88,16 +90,34 @@ def run_reports(
     for row in runs.select("report", "out_dir").distinct().collect():
         work.setdefault(row["report"], set()).add(row["out_dir"])
     by_name = {name: fn for name, fn in REPORTS.values()}
-    for name in sorted(work):
+    if out_root is None and any(d is not None for dirs in work.values() for d in dirs):
+        raise ValueError("requests ask for exports; give out_root")
+
+    def run_one(name: str) -> DataFrame:
         folders = sorted(d for d in work[name] if d is not None)
-        if folders and out_root is None:
-            raise ValueError("requests ask for exports; give out_root")
         result = by_name[name](landed).persist()
+        try:
+            export_to_folders(result, [export_folder(out_root, d, name) for d in folders])
+            if show or on_result is not None:
+                # Shown and handed over from the cache, in report order below.
+                return result
+        except BaseException:
+            result.unpersist()
+            raise
+        result.unpersist()
+        return None
+
+    # Reports are independent jobs; a few threads let Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        done = dict(zip(sorted(work), pool.map(run_one, sorted(work))))
+    for name in sorted(done):
+        result = done[name]
+        if result is None:
+            continue
         try:
             if show:
                 log.info("report %s", name)
                 result.show(truncate=False)
-            export_to_folders(result, [_folder(out_root, d) for d in folders])
             if on_result is not None:
                 on_result(name, result)
         finally:
@@ -136,8 +156,9 @@ def report_and_chart_run(panel_landed: DataFrame, out_root: str) -> DataFrame:
     for extracts whether reading back gave the report's rows.
     """
     spark = panel_landed.sparkSession
-    summary = []
-    for _, (name, fn) in sorted(REPORTS.items()):
+
+    def extract(name_fn):
+        name, fn = name_fn
         result = fn(panel_landed).persist()
         try:
             folder = f"{out_root}/extracts/{name}"
@@ -150,9 +171,13 @@ def report_and_chart_run(panel_landed: DataFrame, out_root: str) -> DataFrame:
                 export_csv(result, folder)
                 back = read_extract(spark, folder, result.schema, header=True)
             same = back.exceptAll(result).isEmpty() and result.exceptAll(back).isEmpty()
-            summary.append(("extract", name, folder, result.count(), same))
+            return ("extract", name, folder, result.count(), same)
         finally:
             result.unpersist()
+
+    # The eleven exports are independent jobs; run a few side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        summary = list(pool.map(extract, [REPORTS[n] for n in sorted(REPORTS)]))
     datasets = {
         "chart_cases_by_continent": charts.chart_cases_by_continent(panel_landed),
         "chart_deaths_by_continent": charts.chart_deaths_by_continent(panel_landed),

@@ -263,7 +263,9 @@ def report_requests(requests: DataFrame, landed: DataFrame, root: str, out_root:
                     if show:
                         result.show(truncate=False)
                     folders = sorted(d for d in work[name] if d is not None)
-                    batch_plans.export_to_folders(result, [f"{out_root.rstrip('/')}/{d.strip('/')}" for d in folders])
+                    batch_plans.export_to_folders(
+                        result, [batch_plans.export_folder(out_root, d, name) for d in folders]
+                    )
                 finally:
                     result.unpersist()
             store.append_once(batch, seen_root, f"epoch-{epoch}")

@@ -112,6 +112,8 @@ def _expected_status(rows):
 def test_run_reports_dispatch_and_exports(spark, data_root, scratch):
     tables = str(data_root / "odd")
     _, req = duck(tables, "SELECT request_id, batch_id, choice FROM report_requests")
+    _, dirs = duck(tables, "SELECT request_id, out_dir FROM report_requests")
+    out_dirs = dict(dirs)
     computed = []
     out_root = str(scratch / "runs")
     statuses = batch.run_reports(
@@ -125,10 +127,15 @@ def test_run_reports_dispatch_and_exports(spark, data_root, scratch):
     assert got == _expected_status(req)
     ran = {name for name, status in got.values() if status == "run"}
     assert sorted(computed) == sorted(ran)
-    _, dirs = duck(tables, "SELECT DISTINCT out_dir FROM report_requests WHERE out_dir IS NOT NULL")
-    assert dirs
-    for (d,) in dirs:
-        assert os.path.isdir(os.path.join(out_root, d))
+    wanted = {(report, out_dirs[rid]) for rid, (report, status) in got.items() if status == "run" and out_dirs[rid]}
+    assert wanted
+    for report, out in wanted:
+        folder = os.path.join(out_root, out, report)
+        files = _data_files(folder)
+        assert len(files) == 1
+        with open(os.path.join(folder, files[0]), encoding="utf-8") as fh:
+            header = fh.readline().strip()
+        assert header.split(",")[0] in ("location", "continent", "iso_code")
 
 
 def test_report_and_chart_run_reads_back_every_extract(spark, sf001, scratch):
