@@ -131,3 +131,27 @@ def test_daily_top_stream_emits_closed_days_across_batches(spark, scratch, odd):
     _same(got, want)
     assert got.where(F.col("location") == "P98").count() == 4
     assert got.where(F.col("location") == "P99").count() == 0
+
+
+def test_feed_ingest_stream_resumes_without_loss_or_duplicates(spark, data_root, scratch):
+    tables = str(data_root / "sf0.01")
+    manifest = pq.read_table(f"{tables}/feed_files.parquet").sort_by([("delivered_at", "ascending"), ("file_id", "ascending")])
+    landing = scratch / "landing-manifest"
+    landing.mkdir()
+    half = manifest.num_rows // 2
+    pq.write_table(manifest.slice(0, half), f"{landing}/part-0.parquet")
+    root = str(scratch / "s-feed-resume")
+    lines = read_table(spark, tables, "feed_lines")
+    jobs.feed_ingest(stream_table(spark, str(landing), max_files_per_trigger=1), lines, root)
+    pq.write_table(manifest.slice(half), f"{landing}/part-1.parquet")
+    resumed = jobs.feed_ingest(stream_table(spark, str(landing), max_files_per_trigger=1), lines, root)
+    loaded = queries.append_new_files(spark, tables, root=str(scratch / "s-feed-resume-batch"))
+    _same(resumed, loaded)
+
+
+def test_request_stream_rerun_changes_nothing(spark, odd, scratch):
+    root = str(scratch / "s-req-rerun")
+    first = queries.stream_report_requests(spark, odd, root=root)
+    again = queries.stream_report_requests(spark, odd, root=root)
+    _same(first, again)
+    _same(again, batch.request_status(read_table(spark, odd, "report_requests")))
