@@ -50,3 +50,17 @@ def earliest(order_key: Column, *values: Column, when: Column | None = None) ->
     """Aggregate: the struct of the smallest ``order_key`` with its values."""
     s = F.struct(order_key.alias("key"), *values)
     return F.min(F.when(when, s) if when is not None else s)
+
+
+def spread_by(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into a fixed number of partitions.
+
+    Used before per-key pandas steps: their cost is CPU per key, not bytes,
+    so partitions should match the cluster's task slots instead of being
+    coalesced by size.  The count is the larger of the default parallelism and
+    ``spark.sql.shuffle.partitions``; the grouped step that follows reuses
+    this partitioning without another shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, key)

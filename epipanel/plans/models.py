@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import as_date, day_number, week_start
-from epipanel.operators.collapse import collapse_days
+from epipanel.operators.collapse import collapse_days, spread_by
 from epipanel.session import ensure_workers_import_package, new_run_folder
 
 # Serial interval of the infection model: gamma with mean 4.7 and standard
@@ -174,8 +174,8 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
                 best = (float(sse[j]), float(r), float(mids[j]), float(k[j]))
         return best
 
-    _, r, t0, _ = search(np.geomspace(2e-3, 0.5, 24), np.arange(t_lo - 60, t_hi + 120, 6.0))
-    _, r, t0, _ = search(np.geomspace(r / 1.3, r * 1.3, 13), np.arange(t0 - 6, t0 + 6.5, 1.0))
+    _, r, t0, _ = search(np.geomspace(2e-3, 0.5, 16), np.arange(t_lo - 60, t_hi + 120, 10.0))
+    _, r, t0, _ = search(np.geomspace(r / 1.5, r * 1.5, 13), np.arange(t0 - 10, t0 + 10.5, 1.0))
     sse, r, t0, k = search(np.geomspace(r / 1.05, r * 1.05, 11), np.arange(t0 - 1, t0 + 1.05, 0.1))
     sse *= scale * scale
     sst = ((y - y.mean()) ** 2).sum()
@@ -199,7 +199,7 @@ def logistic_wave_fit(landed: DataFrame) -> DataFrame:
     """Per location, the logistic curve that best fits its cumulative cases."""
     ensure_workers_import_package(landed.sparkSession)
     series = _daily_series(landed, ["total_cases"]).where(F.col("total_cases").isNotNull())
-    return series.select("location", "_d", "total_cases").groupBy("location").applyInPandas(
+    return spread_by(series.select("location", "_d", "total_cases"), "location").groupBy("location").applyInPandas(
         _fit_logistic, LOGISTIC_SCHEMA
     )
 
@@ -348,6 +348,6 @@ def forecast_new_cases(landed: DataFrame, cutoff: dt.date | str = "2021-12-31",
         & (F.col("day") <= F.lit(c))
         & (F.col("day") > F.lit(c - dt.timedelta(days=FORECAST_HISTORY_DAYS)))
     )
-    return days.select("location", "day", "new_cases").groupBy("location").applyInPandas(
+    return spread_by(days.select("location", "day", "new_cases"), "location").groupBy("location").applyInPandas(
         _forecast_location(c, horizon), FORECAST_SCHEMA
     )

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import day_number, month_start, week_start
-from epipanel.operators.collapse import collapse_days
+from epipanel.operators.collapse import collapse_days, spread_by
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.session import ensure_workers_import_package
 
@@ -204,7 +204,7 @@ def doubling_days(landed: DataFrame) -> DataFrame:
     """
     ensure_workers_import_package(landed.sparkSession)
     days = collapse_days(landed, ["total_cases"]).where(F.col("total_cases").isNotNull())
-    return days.groupBy("location").applyInPandas(_doubling_for_location, DOUBLING_SCHEMA)
+    return spread_by(days, "location").groupBy("location").applyInPandas(_doubling_for_location, DOUBLING_SCHEMA)
 
 
 # DuckDB SQL stating the result.
