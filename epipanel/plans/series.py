@@ -329,6 +329,65 @@ def continent_share_of_world(landed: DataFrame, world: str = "World") -> DataFra
     )
 
 
+def vaccination_pace(landed: DataFrame) -> DataFrame:
+    """Weekly vaccination progress per location and the days left at that pace.
+
+    For each location and Monday-based week with a value: the latest
+    cumulative doses and people fully vaccinated in the week, the doses given
+    and people newly fully vaccinated since the location's previous week with
+    a value, its population, and the days until everyone is fully vaccinated
+    if the week's pace held (NULL without progress or once covered).
+    """
+    days = collapse_days(landed, ["total_vaccinations", "people_fully_vaccinated", "population"]).repartition(
+        "location"
+    )
+    tv, pfv = F.col("total_vaccinations"), F.col("people_fully_vaccinated")
+    weeks = days.groupBy("location", week_start(F.col("day")).alias("week_start")).agg(
+        F.max_by(tv, F.when(tv.isNotNull(), F.col("day"))).alias("total_vaccinations"),
+        F.max_by(pfv, F.when(pfv.isNotNull(), F.col("day"))).alias("people_fully_vaccinated"),
+        F.max("population").alias("population"),
+    )
+    weeks = weeks.where(tv.isNotNull() | pfv.isNotNull())
+    w = Window.partitionBy("location").orderBy("week_start")
+    prev_tv = F.last(tv, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    prev_pfv = F.last(pfv, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    out = weeks.select(
+        "location",
+        "week_start",
+        "total_vaccinations",
+        "people_fully_vaccinated",
+        "population",
+        (tv - prev_tv).alias("doses"),
+        (pfv - prev_pfv).alias("newly_fully_vaccinated"),
+    )
+    days_left = F.when(
+        (F.col("newly_fully_vaccinated") > 0) & (F.col("population") > pfv),
+        (F.col("population") - pfv) / (F.col("newly_fully_vaccinated") / 7.0),
+    )
+    return out.withColumn("days_to_full_coverage", days_left)
+
+
+VACCINATION_PACE_SQL = f"""{LANDED_CTE},
+d AS (SELECT location, day, max(total_vaccinations) tv, max(people_fully_vaccinated) pfv, max(population) pop
+      FROM p {_COLLAPSE}),
+w AS (SELECT location, date_trunc('week', day)::DATE AS week_start,
+             arg_max(tv, day) FILTER (WHERE tv IS NOT NULL) AS total_vaccinations,
+             arg_max(pfv, day) FILTER (WHERE pfv IS NOT NULL) AS people_fully_vaccinated,
+             max(pop) AS population
+      FROM d GROUP BY 1, 2),
+v AS (SELECT * FROM w WHERE total_vaccinations IS NOT NULL OR people_fully_vaccinated IS NOT NULL),
+l AS (SELECT *,
+        total_vaccinations - last(total_vaccinations IGNORE NULLS) OVER (PARTITION BY location ORDER BY week_start
+          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS doses,
+        people_fully_vaccinated - last(people_fully_vaccinated IGNORE NULLS) OVER (PARTITION BY location
+          ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newly_fully_vaccinated
+      FROM v)
+SELECT location, week_start, total_vaccinations, people_fully_vaccinated, population, doses, newly_fully_vaccinated,
+       CASE WHEN newly_fully_vaccinated > 0 AND population > people_fully_vaccinated
+            THEN (population - people_fully_vaccinated) / (newly_fully_vaccinated / 7.0) END AS days_to_full_coverage
+FROM l"""
+
+
 WEEKLY_DEATHS_PER_MILLION_SQL = f"""{LANDED_CTE},
 d AS (SELECT location, day, max(new_deaths) nd, max(population) pop FROM p {_COLLAPSE})
 SELECT location, date_trunc('week', day)::DATE AS week_start, sum(nd) AS new_deaths, max(pop) AS population,

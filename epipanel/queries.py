@@ -458,3 +458,8 @@ def weekly_deaths_per_million(spark: SparkSession, tables: str) -> DataFrame:
 def continent_share_of_world(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Each continent aggregate's cumulative cases as a share of the world's, per day."""
     return _landed_analysis(series.continent_share_of_world, spark, tables, **params)
+
+
+def vaccination_pace(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly vaccination progress and days left to full coverage per location."""
+    return _landed_analysis(series.vaccination_pace, spark, tables)

@@ -19,6 +19,7 @@ UNORDERED = [
     ("doubling_days", series.DOUBLING_DAYS_SQL),
     ("weekly_deaths_per_million", series.WEEKLY_DEATHS_PER_MILLION_SQL),
     ("continent_share_of_world", series.CONTINENT_SHARE_OF_WORLD_SQL),
+    ("vaccination_pace", series.VACCINATION_PACE_SQL),
     ("as_of_snapshot", snapshots.AS_OF_SNAPSHOT_SQL),
     ("vaccination_coverage_latest", snapshots.VACCINATION_COVERAGE_LATEST_SQL),
     ("case_fatality_latest", snapshots.CASE_FATALITY_LATEST_SQL),
