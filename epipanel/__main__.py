@@ -5,7 +5,8 @@
     python -m epipanel list
 
 ``query`` runs one function of ``epipanel.queries`` and writes its result as
-Parquet to ``--out`` (or shows 20 rows when no folder is given).  Stored
+Parquet to ``--out``, which must not exist yet (or shows 20 rows when no
+folder is given).  Stored
 tables, ledgers and stream progress go under ``spark.checkpoint.dir``, which
 must name a folder shared by the cluster.
 """
@@ -50,7 +51,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     result = getattr(queries, args.name)(spark, args.tables)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        # An existing folder is refused rather than replaced.
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(20, truncate=False)
     return 0

@@ -5,13 +5,13 @@ Every function reads the landed tables under ``tables`` (one
 DataFrame without collecting it.  Parameters default to the values the
 analyses were defined with.  Where an analysis also writes (exports, stored
 tables, streaming progress), the folder comes from an argument or, when none
-is given, from a fresh run folder under the session's ``spark.checkpoint.dir``.
+is given, from a fresh run folder under the session's shared state folder
+(``epipanel.session.state_root``).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 

@@ -1,9 +1,10 @@
 """CSV extracts of reports, and reading them back.
 
-Reports are small ordered results that charting tools read as CSV.  An
-export replaces its folder: ``export_csv`` writes one headered file in report
-order, ``export_headerless`` writes headerless part files in parallel for
-results of any size.  Dates are written month/day/year without padding, NULL
+Reports are small ordered results that charting tools read as CSV.
+``export_csv`` writes one headered file in report order, ``export_headerless``
+writes headerless part files in parallel for results of any size.  A folder
+is replaced only when this process wrote it before; an existing folder from
+elsewhere is refused rather than deleted.  Dates are written month/day/year without padding, NULL
 is an empty field, and text holding a comma or quote is quoted with doubled
 quotes inside.
 
@@ -14,6 +15,8 @@ headerless extracts, the report's names for headered ones) and
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,23 +30,44 @@ CSV_OPTIONS = {
 }
 
 
-def _writer(df: DataFrame, header: bool):
-    return df.write.mode("overwrite").options(**CSV_OPTIONS).option("header", str(header).lower())
+# Export folders this process has written; only these may be replaced.
+_WRITTEN_HERE: set[str] = set()
+_WRITTEN_LOCK = threading.Lock()
+
+
+def _write_csv(df: DataFrame, out_dir: str, header: bool) -> None:
+    """Write ``df`` as CSV into ``out_dir``.
+
+    A folder this process wrote before is replaced; any other existing
+    folder is refused (Spark raises that the path exists), so an export
+    never deletes data it did not make.
+    """
+    key = out_dir.rstrip("/")
+    with _WRITTEN_LOCK:
+        ours = key in _WRITTEN_HERE
+    writer = df.write.options(**CSV_OPTIONS).option("header", str(header).lower())
+    writer.mode("overwrite" if ours else "errorifexists").csv(out_dir)
+    with _WRITTEN_LOCK:
+        _WRITTEN_HERE.add(key)
 
 
 def export_csv(df: DataFrame, out_dir: str, header: bool = True) -> None:
-    """Replace ``out_dir`` with one CSV file holding ``df`` in its order.
+    """Write ``df`` to ``out_dir`` as one CSV file in its order.
 
     Meant for report-sized results: the rows pass through one task so the
     file keeps the report's order (a sorted DataFrame's partitions are read
-    back in order).
+    back in order).  Writing the same folder again in this process replaces
+    it; a folder written elsewhere is refused.
     """
-    _writer(df.coalesce(1), header).csv(out_dir)
+    _write_csv(df.coalesce(1), out_dir, header)
 
 
 def export_headerless(df: DataFrame, out_dir: str) -> None:
-    """Replace ``out_dir`` with headerless CSV part files, one per partition."""
-    _writer(df, False).csv(out_dir)
+    """Write ``df`` to ``out_dir`` as headerless CSV part files, one per partition.
+
+    Replacement follows ``export_csv``.
+    """
+    _write_csv(df, out_dir, False)
 
 
 def _schema(schema: T.StructType | str) -> T.StructType:

@@ -264,7 +264,7 @@ def report_requests(requests: DataFrame, landed: DataFrame, root: str, out_root:
                         result.show(truncate=False)
                     folders = sorted(d for d in work[name] if d is not None)
                     batch_plans.export_to_folders(
-                        result, [batch_plans.export_folder(out_root, d, name) for d in folders]
+                        result, [batch_plans.export_folder(out_root, d, name) for d in folders], keep_existing=True
                     )
                 finally:
                     result.unpersist()

@@ -1,6 +1,8 @@
 import datetime as dt
 import os
 
+import pytest
+
 from epipanel import queries
 from epipanel.plans import batch, ingest
 from epipanel.plans.reports import REPORTS
@@ -46,6 +48,15 @@ def test_export_csv_round_trip_in_order(spark, scratch):
         assert fh.read().splitlines() == text
 
 
+def test_export_refuses_a_folder_written_elsewhere(spark, scratch):
+    folder = scratch / "not-ours"
+    folder.mkdir()
+    (folder / "keep.txt").write_text("made by someone else", encoding="utf-8")
+    with pytest.raises(Exception):
+        export_csv(spark.createDataFrame(ROWS, SCHEMA), str(folder))
+    assert (folder / "keep.txt").read_text(encoding="utf-8") == "made by someone else"
+
+
 def test_export_empty_report_writes_header_only(spark, scratch):
     out = str(scratch / "export-empty")
     export_csv(spark.createDataFrame([], SCHEMA), out)
