@@ -26,10 +26,14 @@ def revision_audit(landed: DataFrame) -> DataFrame:
     the rows that landed earliest and latest.
     """
     rows = landed.where(F.col("location").isNotNull() & F.col("day").isNotNull())
+    # Copies of a row collapse here, map-side, into one row with a count.
+    distinct_rows = rows.groupBy("location", "day", "received_at", *MEASURE_COLUMNS).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
     tc = F.col("total_cases")
-    agg = rows.groupBy("location", "day").agg(
+    agg = distinct_rows.groupBy("location", "day").agg(
         F.count_distinct(F.struct(*MEASURE_COLUMNS)).alias("versions"),
-        F.count(F.lit(1)).alias("rows"),
+        F.sum("_n").alias("rows"),
         # Earliest arrival; among its rows non-NULL first, then the largest value.
         earliest(F.col("received_at"), tc.isNull().alias("n"), (-tc).alias("v")).alias("_first"),
         latest(F.col("received_at"), tc.isNotNull().alias("n"), tc.alias("v")).alias("_last"),
@@ -47,18 +51,30 @@ def revision_audit(landed: DataFrame) -> DataFrame:
 
 
 def location_profile(landed: DataFrame) -> DataFrame:
-    """A dimension of locations: code, continent, population, rows and span."""
+    """A dimension of locations: code, continent, population, rows and span.
+
+    The rows are first reduced per (location, code, continent) with a hash
+    aggregation combined map-side; the text minimums and the distinct code
+    count then run over a few rows per location.
+    """
     rows = landed.where(F.col("location").isNotNull())
-    return rows.groupBy("location").agg(
-        F.min("iso_code").alias("iso_code"),
-        F.min("continent").alias("continent"),
-        F.count_distinct("iso_code").alias("codes"),
+    per_code = rows.groupBy("location", "iso_code", "continent").agg(
         F.max("population").alias("population"),
         F.count(F.lit(1)).alias("rows"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
         F.max("received_at").alias("last_received"),
     )
+    return per_code.groupBy("location").agg(
+        F.min("iso_code").alias("iso_code"),
+        F.min("continent").alias("continent"),
+        F.count_distinct("iso_code").alias("codes"),
+        F.max("population").alias("population"),
+        F.sum("rows").alias("rows"),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.max("last_received").alias("last_received"),
+    )
 
 
 def utc_date(ts_col: str):

@@ -113,17 +113,24 @@ def missing_days(landed: DataFrame) -> DataFrame:
 
 
 def per_location_peak_day(landed: DataFrame) -> DataFrame:
-    """Each location's largest daily cases, the first day reaching it, and its cumulative peak."""
-    rows = landed.where(F.col("location").isNotNull())
-    dated = F.col("day").isNotNull() & F.col("new_cases").isNotNull()
-    # Largest value first, then the earliest day (negated day number).
-    peak = F.max(F.when(dated, F.struct(F.col("new_cases").alias("v"), (-day_number(F.col("day"))).alias("d"))))
-    agg = rows.groupBy("location").agg(peak.alias("_peak"), F.max("total_cases").alias("peak_total_cases"))
-    return agg.select(
-        "location",
-        F.col("_peak.v").alias("peak_new_cases"),
-        F.date_from_unix_date(-F.col("_peak.d")).alias("peak_day"),
-        "peak_total_cases",
+    """Each location's largest daily cases, the first day reaching it, and its cumulative peak.
+
+    Location-days are collapsed first (a missing day is one more group, kept
+    for the cumulative peak); a window per location, at most one row per
+    calendar day, finds the peak; the final aggregation reuses the window's
+    partitioning.  All aggregations are hash aggregations.
+    """
+    days = landed.where(F.col("location").isNotNull()).groupBy("location", "day").agg(
+        F.max("new_cases").alias("new_cases"), F.max("total_cases").alias("total_cases")
+    )
+    dated = F.when(F.col("day").isNotNull(), F.col("new_cases"))
+    peak = F.max(dated).over(Window.partitionBy("location"))
+    marked = days.withColumn("_peak", peak)
+    reached = F.when(F.col("day").isNotNull() & (F.col("new_cases") == F.col("_peak")), F.col("day"))
+    return marked.groupBy("location").agg(
+        F.max("_peak").alias("peak_new_cases"),
+        F.min(reached).alias("peak_day"),
+        F.max("total_cases").alias("peak_total_cases"),
     )
 
 
