@@ -75,3 +75,12 @@ def day_number(day: Column) -> Column:
 def monthly_sample_days(first: dt.date | str, year: int, day_of_month: int = 15) -> list[dt.date]:
     """A start day followed by one day in each month of ``year``."""
     return [as_date(first)] + [dt.date(year, m, day_of_month) for m in range(1, 13)]
+
+
+def lateness_deadline(day: Column, lateness_days: int) -> Column:
+    """Midnight UTC at the start of day + lateness + 1: the first instant too late.
+
+    Independent of the session time zone.
+    """
+    end_day = F.date_add(day, lateness_days + 1)
+    return F.timestamp_seconds(F.unix_date(end_day).cast("bigint") * 86400)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import lateness_deadline
 from epipanel.operators.collapse import collapse_days, earliest, latest
 from epipanel.operators.ranking import top_k
 from epipanel.plans.reports import DEFAULT_K
@@ -137,6 +138,24 @@ def approx_top_locations_by_rows(landed: DataFrame, k: int = DEFAULT_K) -> DataF
     return top_k(counts, [F.desc("rows_estimate"), F.asc("location")], k)
 
 
+def late_revision_impact(landed: DataFrame, lateness_days: int = 7) -> DataFrame:
+    """How much rows landing late change each continent's daily cumulative-cases peak.
+
+    Per continent and report day: the largest cumulative cases among rows
+    that landed before midnight UTC at the start of day + lateness + 1, the
+    largest among all rows, and the change the late rows make (NULL when
+    either side has no value).  One aggregation with map-side combine.
+    """
+    rows = landed.where(F.col("continent").isNotNull() & F.col("day").isNotNull())
+    on_time = F.col("received_at") < lateness_deadline(F.col("day"), lateness_days)
+    agg = rows.groupBy("continent", F.col("day").alias("date")).agg(
+        F.max(F.when(on_time, F.col("total_cases"))).alias("on_time_peak"),
+        F.max("total_cases").alias("final_peak"),
+        F.sum(F.when(~on_time, 1).otherwise(0)).alias("late_rows"),
+    )
+    return agg.withColumn("change", F.col("final_peak") - F.col("on_time_peak"))
+
+
 # DuckDB SQL stating the result.
 REVISION_AUDIT_SQL = f"""{LANDED_CTE},
 g AS (SELECT location, day, count(DISTINCT ({", ".join(MEASURE_COLUMNS)})) AS versions, count(*) AS rows,
@@ -161,3 +180,11 @@ FROM p WHERE day IS NOT NULL GROUP BY 1"""
 
 APPROX_TOP_LOCATIONS_BY_ROWS_SQL = f"""SELECT location, count(*) AS rows_estimate FROM daily_reports
 WHERE location IS NOT NULL GROUP BY location ORDER BY rows_estimate DESC, location ASC LIMIT {DEFAULT_K}"""
+
+LATE_REVISION_IMPACT_SQL = f"""{LANDED_CTE},
+c AS (SELECT *, received_at < timezone('UTC', (day + INTERVAL 8 DAY)::TIMESTAMP) AS on_time FROM p
+      WHERE continent IS NOT NULL AND day IS NOT NULL)
+SELECT continent, day AS date, max(total_cases) FILTER (WHERE on_time) AS on_time_peak,
+       max(total_cases) AS final_peak, count(*) FILTER (WHERE NOT on_time) AS late_rows,
+       max(total_cases) - max(total_cases) FILTER (WHERE on_time) AS change
+FROM c GROUP BY 1, 2"""

@@ -463,3 +463,8 @@ def continent_share_of_world(spark: SparkSession, tables: str, **params) -> Data
 def vaccination_pace(spark: SparkSession, tables: str) -> DataFrame:
     """Weekly vaccination progress and days left to full coverage per location."""
     return _landed_analysis(series.vaccination_pace, spark, tables)
+
+
+def late_revision_impact(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Change that late-landing rows make to each continent's daily peak."""
+    return _landed_analysis(audit.late_revision_impact, spark, tables, **params)

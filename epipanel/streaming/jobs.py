@@ -27,6 +27,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.functions.dates import lateness_deadline
 from epipanel.operators.ranking import top_k_per_group
 from epipanel.plans import batch as batch_plans
 from epipanel.plans import ingest
@@ -137,9 +138,8 @@ RANKING_SCHEMA = "date date, rank int, location string, Max_Total_Cases double"
 
 
 def window_end(day_col, lateness_days: int):
-    """Midnight UTC at the start of day + lateness + 1: the first instant too late."""
-    end_day = F.date_add(day_col, lateness_days + 1)
-    return F.timestamp_seconds(F.unix_date(end_day).cast("bigint") * 86400)
+    """The first instant at which a row of ``day_col`` lands too late."""
+    return lateness_deadline(day_col, lateness_days)
 
 
 def daily_top_cases(

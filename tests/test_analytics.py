@@ -30,6 +30,7 @@ UNORDERED = [
     ("revision_audit", audit.REVISION_AUDIT_SQL),
     ("location_profile", audit.LOCATION_PROFILE_SQL),
     ("arrival_lag_distribution", audit.ARRIVAL_LAG_DISTRIBUTION_SQL),
+    ("late_revision_impact", audit.LATE_REVISION_IMPACT_SQL),
 ]
 
 ORDERED = [
