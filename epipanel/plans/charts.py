@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import month_start
@@ -27,11 +27,12 @@ def summarize(df: DataFrame, dims: Sequence[str], measure: str) -> DataFrame:
 def share_of_total(df: DataFrame, basis: str, alias: str = "share") -> DataFrame:
     """Add each row's ``basis`` divided by the sum of ``basis`` over all rows.
 
-    NULL where the row's value is NULL or the total is 0 or NULL.  The total is
-    a window over the whole input, meant for chart-sized inputs.
+    NULL where the row's value is NULL or the total is 0 or NULL.  The total
+    is one aggregation (partial sums per task, one number to the driver), so
+    the division runs in every task whatever the input's size.
     """
-    total = F.sum(basis).over(Window.partitionBy())
-    return df.withColumn(alias, F.try_divide(F.col(basis).cast("double"), total.cast("double")))
+    total = df.agg(F.sum(F.col(basis).cast("double")).alias("t")).first()["t"]
+    return df.withColumn(alias, F.try_divide(F.col(basis).cast("double"), F.lit(total).cast("double")))
 
 
 def measures_long(
