@@ -395,6 +395,82 @@ SELECT location, week_start, total_vaccinations, people_fully_vaccinated, popula
 FROM l"""
 
 
+def tests_per_thousand_weekly(landed: DataFrame) -> DataFrame:
+    """Weekly tests per thousand inhabitants, per location.
+
+    Tests are the collapsed daily values summed over the Monday-based week;
+    the population is the location's largest reported value that week.
+    """
+    days = collapse_days(landed, ["new_tests", "population"])
+    weeks = days.groupBy("location", week_start(F.col("day")).alias("week_start")).agg(
+        F.sum("new_tests").alias("new_tests"), F.max("population").alias("population")
+    )
+    per_thousand = F.when(F.col("population") > 0, F.col("new_tests") * 1000 / F.col("population"))
+    return weeks.withColumn("tests_per_thousand", per_thousand)
+
+
+def wave_periods(landed: DataFrame, share_of_peak: float = 0.25) -> DataFrame:
+    """Per location, the waves: runs of reported days with a high seven-day average.
+
+    The seven-day average of daily cases is computed per location-day (as in
+    ``seven_day_average``); a day is "in a wave" when its average is at least
+    ``share_of_peak`` of the location's highest average and above 0.  A wave
+    is a run of consecutive reported days in a wave (gaps-and-islands with
+    two windows over the location's days, at most one row per calendar day).
+    Output per wave: its number, first and last day, reported days, and its
+    highest average with the first day reaching it.
+    """
+    avg = seven_day_average(landed).repartition("location")
+    by_day = Window.partitionBy("location").orderBy("date")
+    peak = F.max("new_cases_7d").over(Window.partitionBy("location"))
+    flagged = avg.withColumn(
+        "_in", F.coalesce((F.col("new_cases_7d") >= peak * share_of_peak) & (F.col("new_cases_7d") > 0), F.lit(False))
+    )
+    starts = flagged.withColumn(
+        "_start", F.col("_in") & ~F.coalesce(F.lag("_in").over(by_day), F.lit(False))
+    ).withColumn("wave", F.sum(F.col("_start").cast("int")).over(by_day.rowsBetween(Window.unboundedPreceding, 0)))
+    in_wave = starts.where(F.col("_in"))
+    top = F.max(F.struct(F.col("new_cases_7d"), (-day_number(F.col("date"))).alias("d")))
+    waves = in_wave.groupBy("location", "wave").agg(
+        F.min("date").alias("start_day"),
+        F.max("date").alias("end_day"),
+        F.count(F.lit(1)).alias("days"),
+        top.alias("_top"),
+    )
+    return waves.select(
+        "location",
+        F.col("wave").cast("int").alias("wave"),
+        "start_day",
+        "end_day",
+        "days",
+        F.col("_top.new_cases_7d").alias("peak_average"),
+        F.date_from_unix_date(-F.col("_top.d")).alias("peak_day"),
+    )
+
+
+TESTS_PER_THOUSAND_WEEKLY_SQL = f"""{LANDED_CTE},
+d AS (SELECT location, day, max(new_tests) nt, max(population) pop FROM p {_COLLAPSE})
+SELECT location, date_trunc('week', day)::DATE AS week_start, sum(nt) AS new_tests, max(pop) AS population,
+       CASE WHEN max(pop) > 0 THEN sum(nt) * 1000 / max(pop) END AS tests_per_thousand
+FROM d GROUP BY 1, 2"""
+
+WAVE_PERIODS_SQL = f"""{LANDED_CTE},
+d AS (SELECT location, day, max(new_cases) nc FROM p {_COLLAPSE}),
+a AS (SELECT location, day,
+        avg(nc) OVER (PARTITION BY location ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+          AS v FROM d),
+f AS (SELECT *, coalesce(v >= 0.25 * max(v) OVER (PARTITION BY location) AND v > 0, false) AS w FROM a),
+s AS (SELECT *, w AND NOT coalesce(lag(w) OVER (PARTITION BY location ORDER BY day), false) AS st FROM f),
+n AS (SELECT *, sum(st::INTEGER) OVER (PARTITION BY location ORDER BY day
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wave FROM s),
+g AS (SELECT location, wave, min(day) AS start_day, max(day) AS end_day, count(*) AS days, max(v) AS peak_average
+      FROM n WHERE w GROUP BY 1, 2)
+SELECT g.location, g.wave::INTEGER AS wave, start_day, end_day, days, peak_average,
+       (SELECT min(n.day) FROM n WHERE n.location = g.location AND n.wave = g.wave AND n.w
+          AND n.v = g.peak_average) AS peak_day
+FROM g"""
+
+
 WEEKLY_DEATHS_PER_MILLION_SQL = f"""{LANDED_CTE},
 d AS (SELECT location, day, max(new_deaths) nd, max(population) pop FROM p {_COLLAPSE})
 SELECT location, date_trunc('week', day)::DATE AS week_start, sum(nd) AS new_deaths, max(pop) AS population,

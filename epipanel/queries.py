@@ -468,3 +468,13 @@ def vaccination_pace(spark: SparkSession, tables: str) -> DataFrame:
 def late_revision_impact(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Change that late-landing rows make to each continent's daily peak."""
     return _landed_analysis(audit.late_revision_impact, spark, tables, **params)
+
+
+def tests_per_thousand_weekly(spark: SparkSession, tables: str) -> DataFrame:
+    """Weekly tests per thousand inhabitants per location."""
+    return _landed_analysis(series.tests_per_thousand_weekly, spark, tables)
+
+
+def wave_periods(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Per location, the waves of high seven-day average cases."""
+    return _landed_analysis(series.wave_periods, spark, tables, **params)

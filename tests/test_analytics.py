@@ -20,6 +20,8 @@ UNORDERED = [
     ("weekly_deaths_per_million", series.WEEKLY_DEATHS_PER_MILLION_SQL),
     ("continent_share_of_world", series.CONTINENT_SHARE_OF_WORLD_SQL),
     ("vaccination_pace", series.VACCINATION_PACE_SQL),
+    ("tests_per_thousand_weekly", series.TESTS_PER_THOUSAND_WEEKLY_SQL),
+    ("wave_periods", series.WAVE_PERIODS_SQL),
     ("as_of_snapshot", snapshots.AS_OF_SNAPSHOT_SQL),
     ("vaccination_coverage_latest", snapshots.VACCINATION_COVERAGE_LATEST_SQL),
     ("case_fatality_latest", snapshots.CASE_FATALITY_LATEST_SQL),
