@@ -420,7 +420,7 @@ def wave_periods(landed: DataFrame, share_of_peak: float = 0.25) -> DataFrame:
     Output per wave: its number, first and last day, reported days, and its
     highest average with the first day reaching it.
     """
-    avg = seven_day_average(landed).repartition("location")
+    avg = seven_day_average(landed)
     by_day = Window.partitionBy("location").orderBy("date")
     peak = F.max("new_cases_7d").over(Window.partitionBy("location"))
     flagged = avg.withColumn(
