@@ -94,7 +94,7 @@ def chart_monthly_deaths(
     Only the sampled days count, as in the chart; ``monthly_totals`` gives
     true monthly sums over the whole panel.
     """
-    trend = reports.sampled_trend(landed, iso_code=iso_code, dates=dates)
+    trend = reports.sampled_trend_rows(landed, iso_code=iso_code, dates=dates)
     monthly = trend.groupBy("iso_code", month_start(F.col("date")).alias("month")).agg(
         F.sum("Deaths").alias("Deaths")
     )

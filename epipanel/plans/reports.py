@@ -150,6 +150,22 @@ def global_top_cases(landed: DataFrame, k: int = DEFAULT_K, bounded: bool = True
     return top_k(days, [desc("MaximumTotalCases"), asc("location"), asc("date")], k)
 
 
+def sampled_trend_rows(
+    landed: DataFrame,
+    iso_code: str = DEFAULT_ISO_CODE,
+    dates: Sequence[dt.date | str] = DEFAULT_TREND_DATES,
+) -> DataFrame:
+    """The distinct trend tuples of ``sampled_trend``, in no particular order."""
+    rows = landed.where((F.col("iso_code") == F.lit(iso_code)) & day_filter("date", F.col("day"), dates))
+    return rows.select(
+        "iso_code",
+        F.col("day").alias("date"),
+        F.col("new_cases").alias("NewCases"),
+        F.col("people_vaccinated").alias("Vaccinated"),
+        F.col("new_deaths").alias("Deaths"),
+    ).distinct()
+
+
 def sampled_trend(
     landed: DataFrame,
     iso_code: str = DEFAULT_ISO_CODE,
@@ -162,14 +178,7 @@ def sampled_trend(
     Rows come in time order, or with ``order="text"`` in the text order of
     the unpadded month/day/year day (October before February).
     """
-    rows = landed.where((F.col("iso_code") == F.lit(iso_code)) & day_filter("date", F.col("day"), dates))
-    tuples = rows.select(
-        "iso_code",
-        F.col("day").alias("date"),
-        F.col("new_cases").alias("NewCases"),
-        F.col("people_vaccinated").alias("Vaccinated"),
-        F.col("new_deaths").alias("Deaths"),
-    ).distinct()
+    tuples = sampled_trend_rows(landed, iso_code, dates)
     if order not in ("time", "text"):
         raise ValueError("order is 'time' or 'text'")
     first = F.asc("date") if order == "time" else F.date_format("date", "M/d/yyyy")
