@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from epipanel.operators.joins import join_small
 from epipanel.plans import charts
 from epipanel.plans.reports import REPORTS
 from epipanel.sources.extracts import (
@@ -51,7 +52,7 @@ def request_status(requests: DataFrame) -> DataFrame:
         .agg(F.min("request_id").alias("_exit_id"))
     )
     names = F.create_map(*[x for n, (name, _) in REPORTS.items() for x in (F.lit(str(n)), F.lit(name))])
-    joined = requests.join(exits, "batch_id", "left")
+    joined = join_small(requests, exits, "batch_id", "left", max_rows=1_000_000)
     status = (
         F.when(F.col("request_id") > F.col("_exit_id"), "skipped")
         .when(choice == "0", "exit")

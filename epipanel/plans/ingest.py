@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import join_small
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.schema import PANEL_COLUMNS, PANEL_SCHEMA
 from epipanel.sources import feed, store
@@ -52,8 +53,9 @@ def load_with_quarantine(feed_lines: DataFrame, panel_root: str, quarantine_root
 
 def pending_names(spark: SparkSession, feed_files: DataFrame, feed_lines: DataFrame, root: str) -> DataFrame:
     """Delivered file names not yet in the ledger that have lines to load."""
-    with_lines = feed_files.join(
-        feed_lines.where(F.col("line_no") == 1).select("file_id"), "file_id", "left_semi"
+    with_lines = join_small(
+        feed_files, feed_lines.where(F.col("line_no") == 1).select("file_id"), "file_id", "left_semi",
+        max_rows=2_000_000,
     )
     names = with_lines.select("file_name").distinct()
     ledger = store.loaded_names(spark, root)
@@ -75,8 +77,8 @@ def append_new_files(feed_files: DataFrame, feed_lines: DataFrame, root: str) ->
     pending_names(spark, feed_files, feed_lines, root).write.parquet(staged)
     names = spark.read.parquet(staged)
     if not names.isEmpty():
-        ids = feed_files.join(names, "file_name", "left_semi").select("file_id")
-        rows = feed.panel_rows_by_position(feed_lines.join(ids, "file_id", "left_semi"))
+        ids = join_small(feed_files, names, "file_name", "left_semi", max_rows=500_000).select("file_id")
+        rows = feed.panel_rows_by_position(join_small(feed_lines, ids, "file_id", "left_semi", max_rows=2_000_000))
         store.append_load(rows, names, root)
     return store.read_appended(spark, root, PANEL_SCHEMA)
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from epipanel.functions.dates import day_number, month_start, week_start
 from epipanel.operators.collapse import collapse_days, spread_by
+from epipanel.operators.joins import join_small
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.session import ensure_workers_import_package
 
@@ -314,18 +315,18 @@ def continent_share_of_world(landed: DataFrame, world: str = "World") -> DataFra
     """Per day, each continent aggregate's cumulative cases as a share of the world's.
 
     Continent aggregates are the rows without a continent whose location is
-    the name of a continent used by other rows.  The continent names are a
-    handful of values, joined with a join that adaptive execution broadcasts
-    once their measured size is known.  Values are the largest non-NULL per
+    the name of a continent used by other rows.  The continent names (a
+    handful of values) and the world's days are broadcast after their row
+    counts are checked.  Values are the largest non-NULL per
     location-day; share is NULL without a positive world value.
     """
     names = landed.where(F.col("continent").isNotNull()).select(F.col("continent").alias("location")).distinct()
-    aggregates = landed.where(F.col("continent").isNull()).join(names, "location", "left_semi")
+    aggregates = join_small(landed.where(F.col("continent").isNull()), names, "location", "left_semi", max_rows=10_000)
     per_day = collapse_days(aggregates, ["total_cases"])
     world_days = collapse_days(landed.where(F.col("location") == F.lit(world)), ["total_cases"]).select(
         "day", F.col("total_cases").alias("world_total")
     )
-    joined = per_day.join(world_days, "day", "left")
+    joined = join_small(per_day, world_days, "day", "left", max_rows=100_000)
     share = F.when(F.col("world_total") > 0, F.col("total_cases") / F.col("world_total"))
     return joined.select(
         F.col("day").alias("date"),

@@ -36,10 +36,15 @@ from epipanel.functions.csvtext import (
     whole_number,
 )
 from epipanel.functions.dates import parse_day
+from epipanel.operators.joins import join_small
 from epipanel.schema import PANEL_COLUMNS, PANEL_FIELDS
 
 PANEL_WIDTH = len(PANEL_COLUMNS)
 
+# Per-file rows (a file id and a width or a few indexes) broadcast up to this
+# many files; beyond it the per-file side is shuffle-joined.
+FILE_ROWS_BROADCAST = 2_000_000
+
 
 def split_lines(feed_lines: DataFrame) -> DataFrame:
     """Cleaned lines with their fields: file_id, line_no, text, fields, width, blank."""
@@ -95,7 +100,7 @@ def panel_rows_by_position(feed_lines: DataFrame) -> DataFrame:
     """
     lines = split_lines(feed_lines)
     accepted = file_headers(lines).where(F.col("header_width") == PANEL_WIDTH).select("file_id")
-    rows = data_lines(lines).join(accepted, "file_id", "left_semi")
+    rows = join_small(data_lines(lines), accepted, "file_id", "left_semi", max_rows=FILE_ROWS_BROADCAST)
     return rows.select(*_panel_columns(lambda i, _: F.try_element_at("fields", F.lit(i + 1))))
 
 
@@ -119,7 +124,7 @@ def panel_rows_by_name(feed_lines: DataFrame) -> DataFrame:
     index = headers.where(has_all).select(
         "file_id", *[F.array_position("names", name).cast("int").alias(f"_i_{name}") for name in PANEL_COLUMNS]
     )
-    rows = data_lines(lines).join(index, "file_id")
+    rows = join_small(data_lines(lines), index, "file_id", max_rows=FILE_ROWS_BROADCAST // 10)
     return rows.select(*_panel_columns(lambda _, name: F.try_element_at("fields", F.col(f"_i_{name}"))))
 
 
@@ -134,7 +139,7 @@ def bad_lines(feed_lines: DataFrame) -> DataFrame:
     """
     lines = split_lines(feed_lines).where(~F.col("blank"))
     widths = file_headers(lines).select("file_id", "header_width")
-    joined = lines.join(widths, "file_id", "left")
+    joined = join_small(lines, widths, "file_id", "left", max_rows=FILE_ROWS_BROADCAST)
 
     def field(i: int) -> Column:
         return F.try_element_at("fields", F.lit(i))
@@ -169,8 +174,7 @@ def infer_column_types(feed_lines: DataFrame) -> DataFrame:
     lines = split_lines(feed_lines)
     headers = file_headers(lines)
     values = (
-        data_lines(lines)
-        .join(headers.select("file_id", "header_width"), "file_id")
+        join_small(data_lines(lines), headers.select("file_id", "header_width"), "file_id", max_rows=FILE_ROWS_BROADCAST)
         .select("file_id", "header_width", F.posexplode("fields").alias("pos0", "value"))
         .where((F.col("pos0") < F.col("header_width")) & (F.col("value") != ""))
     )

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.functions.dates import lateness_deadline
+from epipanel.operators.joins import join_small
 from epipanel.operators.ranking import top_k_per_group
 from epipanel.plans import batch as batch_plans
 from epipanel.plans import ingest
@@ -47,7 +48,7 @@ def feed_ingest(deliveries: DataFrame, feed_lines: DataFrame, root: str) -> Data
         try:
             if batch.isEmpty():
                 return
-            lines = feed_lines.join(batch.select("file_id"), "file_id", "left_semi")
+            lines = join_small(feed_lines, batch.select("file_id"), "file_id", "left_semi", max_rows=2_000_000)
             wide = feed.bad_lines(lines).where(F.col("reason") == "header")
             store.append_once(wide, f"{root}/quarantine", f"epoch-{epoch}")
             ingest.append_new_files(batch, feed_lines, f"{root}/panel")
