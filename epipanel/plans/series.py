@@ -449,6 +449,45 @@ def wave_periods(landed: DataFrame, share_of_peak: float = 0.25) -> DataFrame:
     )
 
 
+def growth_streak_alerts(landed: DataFrame, alert_days: int = 7) -> DataFrame:
+    """Per location-day, how long the seven-day average has been rising, and an alert.
+
+    ``streak_days`` counts the consecutive reported days, ending on this one,
+    on which the seven-day average of daily cases was above the previous
+    reported day's; ``alert`` is true from ``alert_days`` such days on.  The
+    windows reuse the seven-day average's location partitioning.
+    """
+    avg = seven_day_average(landed)
+    by_day = Window.partitionBy("location").orderBy("date")
+    grew = F.coalesce(F.col("new_cases_7d") > F.lag("new_cases_7d").over(by_day), F.lit(False))
+    marked = avg.withColumn("_grew", grew).withColumn(
+        "_run", F.sum(F.when(F.col("_grew"), 0).otherwise(1)).over(by_day.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    streak = F.row_number().over(Window.partitionBy("location", "_run").orderBy("date")) - 1
+    out = marked.withColumn("streak_days", streak.cast("int"))
+    return out.select(
+        "location",
+        "date",
+        "new_cases_7d",
+        "streak_days",
+        (F.col("streak_days") >= alert_days).alias("alert"),
+    )
+
+
+GROWTH_STREAK_ALERTS_SQL = f"""{LANDED_CTE},
+d AS (SELECT location, day, max(new_cases) nc FROM p {_COLLAPSE}),
+a AS (SELECT location, day,
+        avg(nc) OVER (PARTITION BY location ORDER BY day RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW)
+          AS v FROM d),
+g AS (SELECT *, coalesce(v > lag(v) OVER (PARTITION BY location ORDER BY day), false) AS grew FROM a),
+r AS (SELECT *, sum(CASE WHEN grew THEN 0 ELSE 1 END) OVER (PARTITION BY location ORDER BY day
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM g)
+SELECT location, day AS date, v AS new_cases_7d,
+       (row_number() OVER (PARTITION BY location, run ORDER BY day) - 1)::INTEGER AS streak_days,
+       (row_number() OVER (PARTITION BY location, run ORDER BY day) - 1) >= 7 AS alert
+FROM r"""
+
+
 TESTS_PER_THOUSAND_WEEKLY_SQL = f"""{LANDED_CTE},
 d AS (SELECT location, day, max(new_tests) nt, max(population) pop FROM p {_COLLAPSE})
 SELECT location, date_trunc('week', day)::DATE AS week_start, sum(nt) AS new_tests, max(pop) AS population,

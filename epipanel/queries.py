@@ -478,3 +478,8 @@ def tests_per_thousand_weekly(spark: SparkSession, tables: str) -> DataFrame:
 def wave_periods(spark: SparkSession, tables: str, **params) -> DataFrame:
     """Per location, the waves of high seven-day average cases."""
     return _landed_analysis(series.wave_periods, spark, tables, **params)
+
+
+def growth_streak_alerts(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Per location-day, the run of days with a rising seven-day average, and an alert."""
+    return _landed_analysis(series.growth_streak_alerts, spark, tables, **params)

@@ -22,6 +22,7 @@ UNORDERED = [
     ("vaccination_pace", series.VACCINATION_PACE_SQL),
     ("tests_per_thousand_weekly", series.TESTS_PER_THOUSAND_WEEKLY_SQL),
     ("wave_periods", series.WAVE_PERIODS_SQL),
+    ("growth_streak_alerts", series.GROWTH_STREAK_ALERTS_SQL),
     ("as_of_snapshot", snapshots.AS_OF_SNAPSHOT_SQL),
     ("vaccination_coverage_latest", snapshots.VACCINATION_COVERAGE_LATEST_SQL),
     ("case_fatality_latest", snapshots.CASE_FATALITY_LATEST_SQL),
