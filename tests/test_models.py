@@ -151,3 +151,22 @@ def test_anomaly_days_matches_brute_force(spark, sf001):
         assert got[key][0] == reason
         if z is not None:
             assert abs(got[key][1] - z) <= 1e-6 * max(1.0, abs(z))
+
+
+def test_waves_and_growth_streaks_on_a_known_series(spark):
+    from epipanel.plans import series
+
+    # Made-up daily cases: quiet, a wave rising for 10 days, quiet, a smaller wave.
+    values = [1.0] * 10 + [10.0 * (i + 1) for i in range(10)] + [1.0] * 20 + [30.0] * 5 + [1.0] * 15
+    rows = [("Waveland", _text(START + dt.timedelta(days=i)), v, 0.0, None) for i, v in enumerate(values)]
+    landed = _landed(spark, rows)
+    waves = series.wave_periods(landed).orderBy("wave").collect()
+    assert [w["wave"] for w in waves] == [1, 2]
+    first, second = waves
+    assert first["start_day"] < first["peak_day"] <= first["end_day"] < second["start_day"]
+    assert first["peak_average"] > second["peak_average"] > 0
+    streaks = {r["date"]: r for r in series.growth_streak_alerts(landed).collect()}
+    # The seven-day average rises every day of the first wave's ramp.
+    ramp_end = START + dt.timedelta(days=19)
+    assert streaks[ramp_end]["streak_days"] == 10 and streaks[ramp_end]["alert"]
+    assert streaks[START]["streak_days"] == 0 and not streaks[START]["alert"]
