@@ -8,13 +8,15 @@ sketch of the union estimates their similarity, and the full sets decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import join_small
+
 from . import bytetext as bt
 from .components import connected_components
 
@@ -24,6 +26,7 @@ SKETCH = 32
 # Of a sketch of 32 values, two sets with a similarity of 0.8 or more share under 14
 # with a probability below one in a million.
 LEAST_SHARED = 14
+PARITY_WORDS = 8
 
 _WORD = np.ones(256, bool)
 _WORD[9:14] = _WORD[32] = False
@@ -59,8 +62,15 @@ def _set_ids(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(bt.as_signed(bt.mix(bt.mix(sums[:, 0]) + sums[:, 1])))
 
 
+def _parities(sets: list[np.ndarray]) -> pa.Array:
+    """Bits that tell whether an odd number of a set's hashes falls on each; two sets differ in at least as many hashes as bits."""
+    bits = 64 * PARITY_WORDS
+    odd = np.array([np.bincount(s & (bits - 1), minlength=bits) & 1 for s in sets], np.uint8).reshape(-1, bits)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * PARITY_WORDS), pa.array(np.packbits(odd, axis=1).view(np.int64).ravel()))
+
+
 def sketches(docs: DataFrame, *, words: int = WORDS, size: int = SKETCH) -> DataFrame:
-    """Per document ``n_shingles``, a hash ``set_id`` of its whole set and its ``sketch``."""
+    """Per document ``n_shingles``, a hash ``set_id`` of its whole set, its ``sketch`` and its ``parity`` bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, data, offsets in bt.slices(batches, "text"):
@@ -70,22 +80,24 @@ def sketches(docs: DataFrame, *, words: int = WORDS, size: int = SKETCH) -> Data
                 pa.array([len(s) for s in sets], pa.int64()),
                 _set_ids(sets),
                 _lists([s[:size] for s in sets]),
+                _parities(sets),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch", "parity"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, sketch array<long>")
+    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, sketch array<long>, parity array<long>")
 
 
 def full_sets(docs: DataFrame, *, words: int = WORDS) -> DataFrame:
-    """The whole ``shingles`` of each document's set, with the set's name as ``id``."""
+    """The whole ``shingles`` of each document whose set has the name ``id``; other documents are left out."""
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, data, offsets in bt.slices(batches, "text"):
             sets = _shingle_sets(data, offsets, words)
-            yield pa.RecordBatch.from_arrays([_set_ids(sets), _lists(sets)], ["id", "shingles"])
+            found = pa.RecordBatch.from_arrays([run.column("id"), _lists(sets)], ["id", "shingles"])
+            yield found.filter(pa.compute.equal(run.column("id"), _set_ids(sets)))
 
-    return docs.select("text").mapInArrow(sets_of, "id long, shingles array<long>")
+    return docs.select("id", "text").mapInArrow(sets_of, "id long, shingles array<long>")
 
 
 def inverted_lists(classes: DataFrame, *, size: int = SKETCH, least_shared: int = LEAST_SHARED, percent: int = PERCENT) -> DataFrame:
@@ -94,6 +106,7 @@ def inverted_lists(classes: DataFrame, *, size: int = SKETCH, least_shared: int
     Two linked sketches share at least ``m`` of their values, so they share one of
     the rarest ``length - m + 1`` values of each.  A set that fits its sketch is
     known in full and has the exact ``m``.  Values of one class alone are left out.
+    ``weight`` is how widely a class's values are shared.
     """
     values = classes.select("id", "n_shingles", F.size("sketch").alias("length"), F.explode("sketch").alias("value"))
     frequent = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
@@ -102,23 +115,31 @@ def inverted_lists(classes: DataFrame, *, size: int = SKETCH, least_shared: int
         values.join(frequent, "value")
         .groupBy("id")
         .agg(F.first("length").alias("length"), F.first("n_shingles").alias("n_shingles"), F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("common"))
+        .withColumn("weight", F.aggregate("common.classes", F.lit(0).cast("long"), lambda total, n: total + n) / F.col("length"))
         .withColumn("room", F.col("length") - shared + 1 - (F.col("length") - F.size("common")))
         .where("room > 0")
-        .select("id", "n_shingles", F.slice("common.value", F.lit(1), F.col("room").cast("int")).alias("keys"))
+        .select("id", "n_shingles", "weight", F.slice("common.value", F.lit(1), F.col("room").cast("int")).alias("keys"))
     )
-    return found.join(classes.select("id", "sketch"), "id")
+    return found.join(classes.select("id", "sketch", "parity"), "id")
 
 
 def _pivots(postings: DataFrame) -> DataFrame:
-    """Pairs of every class with a few fixed members of each of its lists, as many as there are postings at most, times four."""
+    """Pairs of every class with up to four members of each of its lists.
+
+    The members with the most widely shared values stand in the middle of a
+    group of near copies, so most of the group links to them directly.
+    """
+    central = F.struct("weight", "id")
+    half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
     chosen = postings.groupBy("value").agg(
-        F.min("id").alias("p0"),
-        F.max("id").alias("p1"),
-        F.min_by("id", F.xxhash64("id")).alias("p2"),
-        F.max_by("id", F.xxhash64("id")).alias("p3"),
+        F.min("id").alias("first"),
+        F.max("id").alias("last"),
+        F.max(central).alias("p0"),
+        F.max(F.when(half, central)).alias("p1"),
+        F.max(F.when(~half, central)).alias("p2"),
     )
-    members = chosen.where("p0 < p1").select("value", F.array_distinct(F.array("p0", "p1", "p2", "p3")).alias("pivots"))
-    pairs = postings.join(members, "value").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("pivots"))).alias("pivots"))
+    members = chosen.where("first < last").select("value", F.array_distinct(F.array_compact(F.array("first", "p0.id", "p1.id", "p2.id"))).alias("pivots"))
+    pairs = postings.join(members, "value").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("pivots"))
     return _ordered(pairs.select(F.col("id").alias("x"), F.explode("pivots").alias("y")))
 
 
@@ -130,11 +151,30 @@ def _enough(common: Column, size_a: Column, size_b: Column, percent: int) -> Col
     return 100 * common >= percent * (size_a + size_b - common)
 
 
+def _may_link(x: str, y: str, size: int, least_shared: int, percent: int) -> Column:
+    """Whether two sets can be linked by their parity bits and the sketch of their union."""
+    differing = sum(F.bit_count(F.get(f"parity_{x}", F.lit(i)).bitwiseXOR(F.get(f"parity_{y}", F.lit(i)))) for i in range(PARITY_WORDS))
+    close = (100 + percent) * differing <= (100 - percent) * (F.col(f"n_shingles_{x}") + F.col(f"n_shingles_{y}"))
+    small, large = F.least(f"n_shingles_{x}", f"n_shingles_{y}"), F.greatest(f"n_shingles_{x}", f"n_shingles_{y}")
+    last = F.get(F.sort_array(F.array_union(f"sketch_{x}", f"sketch_{y}")), F.lit(size - 1))
+    shared = F.size(F.filter(F.array_intersect(f"sketch_{x}", f"sketch_{y}"), lambda v: last.isNull() | (v <= last)))
+    needed = F.when(large <= size, F.ceil(large * percent / 100)).otherwise(F.least(F.lit(least_shared), small))
+    return (100 * small >= percent * large) & close & (shared >= needed)
+
+
+def _side(table: DataFrame, side: str) -> DataFrame:
+    return table.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in table.columns))
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    sides = [sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ab"]
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.join(sides[0], "a").join(sides[1], "b").where(_enough(common, F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+    pairs = pairs.checkpoint()
+    # Few classes are in a pair that is still open; only their sets are moved.
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = join_small(sets, ids, "id", "left_semi")
+    common = F.size(F.array_intersect("shingles_a", "shingles_b"))
+    joined = pairs.join(_side(wanted, "a"), "a").join(_side(wanted, "b"), "b")
+    return joined.where(_enough(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b").distinct()
 
 
 def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_shared: int, percent: int) -> DataFrame:
@@ -144,29 +184,21 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
     which covers each pair of different components.  A pair comes out once, for
     the smallest key it shares, and only if the sketch of the union allows a link.
     """
-    placed = lists.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    postings = placed.withColumn("value", F.explode("keys"))
-    counts = postings.groupBy("value", "component").agg(F.count("*").alias("n"))
+    placed = lists.select("id", F.explode("keys").alias("value")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
-    open_lists = postings.join(largest, "value")
-    sides = [open_lists.select("value", *(F.col(c).alias(f"{c}_{side}") for c in ("id", "component", "n_shingles", "keys", "sketch", "largest"))) for side in "xy"]
-    small, large = F.least("n_shingles_x", "n_shingles_y"), F.greatest("n_shingles_x", "n_shingles_y")
-    both = F.array_intersect("sketch_x", "sketch_y")
-    last = F.get(F.sort_array(F.array_union("sketch_x", "sketch_y")), F.lit(size - 1))
-    shared = F.size(F.filter(both, lambda v: last.isNull() | (v <= last)))
-    needed = F.when(large <= size, F.ceil(large * percent / 100)).otherwise(F.least(F.lit(least_shared), small))
+    open_lists = placed.join(largest.select("value", "largest"), "value").withColumn("outside", F.col("component") != F.col("largest"))
+    described = open_lists.select("id", "value", "component", "outside").join(lists.select("id", "n_shingles", "keys", "sketch", "parity"), "id")
+    x, y = _side(described, "x"), _side(described, "y")
     meets = (
-        (F.col("component_x") != F.col("largest_x"))
+        (F.col("value_x") == F.col("value_y"))
         & (F.col("component_x") != F.col("component_y"))
         # Of two outside the largest component, one order is enough.
-        & ((F.col("component_y") == F.col("largest_y")) | (F.col("id_x") < F.col("id_y")))
-        & (100 * small >= percent * large)
-        & (F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("value"))
-        & (shared >= needed)
+        & (~F.col("outside_y") | (F.col("x") < F.col("y")))
+        & _may_link("x", "y", size, least_shared, percent)
+        & (F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("value_x"))
     )
-    left = sides[0].where("component_x <> largest_x").withColumnRenamed("value", "value_x")
-    pairs = left.join(sides[1], (F.col("value_x") == F.col("value")) & meets)
-    return _ordered(pairs.select(F.col("id_x").alias("x"), F.col("id_y").alias("y")))
+    return _ordered(x.where("outside_x").join(y, meets).select("x", "y"))
 
 
 def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT, size: int = SKETCH, least_shared: int = LEAST_SHARED) -> DataFrame:
@@ -176,8 +208,8 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
     their union in common; a group is what links connect, named by its smallest
     ``doc_id``, which is the one kept.  ``docs`` needs ``doc_id`` and ``text``; other
     columns are ignored.  Texts without words are groups of their own.  Rows that
-    repeat an id and text get the same result; a row with a null id joins its
-    group but is kept only if the whole group has no id.
+    repeat an id and text get the same result.  A row with a null id joins the group
+    of documents with the same set and is kept only if none of them has an id.
 
     Documents with equal sets form one class, of which only one member is
     compared.  Large groups of similar classes are joined through a few members
@@ -188,23 +220,23 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
     classes = (
         found.where("n_shingles > 0")
         .groupBy(F.col("set_id").alias("id"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
         .checkpoint()
     )
     lists = inverted_lists(classes, size=size, least_shared=least_shared, percent=percent).checkpoint()
 
     # Whole sets are made again from the text, for one document of each class that has candidates.
-    wanted = lists.select("id")
-    examples = classes.join(wanted, "id", "left_semi").select("doc_id").distinct()
-    sets = full_sets(docs.select("doc_id", "text").join(examples, "doc_id", "left_semi"), words=words)
-    sets = sets.join(wanted, "id", "left_semi").dropDuplicates(["id"]).checkpoint()
+    examples = classes.select("id", "doc_id").join(lists.select("id"), "id", "left_semi")
+    sets = full_sets(docs.select("doc_id", "text").join(examples, "doc_id"), words=words).checkpoint()
 
-    postings = lists.select("id", F.explode("keys").alias("value"))
-    links = _linked(_pivots(postings), sets, percent).checkpoint()
+    pairs = _pivots(lists.select("id", "weight", F.explode("keys").alias("value")))
+    known = lists.select("id", "n_shingles", "sketch", "parity")
+    hopeful = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_may_link("a", "b", size, least_shared, percent)).select("a", "b")
+    links = _linked(hopeful, sets, percent).checkpoint()
     labels = connected_components(links)
     rest = _linked(_between_components(lists, labels, size, least_shared, percent), sets, percent).checkpoint()
     if not rest.isEmpty():
-        labels = connected_components(reduce(DataFrame.union, [labels.select(F.col("id").alias("a"), F.col("component").alias("b")), rest]))
+        labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
 
     placed = classes.select("id", "doc_id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
