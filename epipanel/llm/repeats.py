@@ -73,20 +73,35 @@ def _anchored(docs: DataFrame) -> DataFrame:
     return docs.where(F.octet_length("text") >= LENGTH).select("key", "text").mapInArrow(cut, "key long, begin int, starts int, gram long, content long")
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``key`` and the compressed ``text`` of documents, for the way through a shuffle."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        packer = zstandard.ZstdCompressor(level=1)
+        for run, data, offsets in bt.slices(batches, "text"):
+            raw = data.tobytes()
+            texts = [packer.compress(raw[a:b]) for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([run.column("key"), pa.array(texts, pa.binary())], ["key", "text"])
+
+    return docs.where(F.octet_length("text") >= LENGTH).select("key", "text").mapInArrow(pack, "key long, text binary")
+
+
 def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
     """The bytes of each distinct candidate segment by gram; a task sends a text once, and a bare row if it meets it again."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import zstandard
+
+        unpacker = zstandard.ZstdDecompressor()
         seen: dict[int, bool] = {}
         for batch in batches:
-            for run, data, offsets in bt.slices(iter([batch]), "text"):
-                found = run.column("found")
-                parts = found.flatten()
-                begin, starts, grams, content = (parts.field(i).to_numpy() for i in range(4))
-                base = np.repeat(offsets[:-1], found.value_lengths().to_numpy())
+            for row in range(batch.num_rows):
+                raw = unpacker.decompress(batch.column("text")[row].as_py())
+                begin, starts, grams, content = (part.to_pylist() for part in batch.column("found")[row].values.flatten())
                 rows: list[tuple[int, int, bytes | None]] = []
-                raw = data.tobytes()
-                for a, n, gram, name in zip((begin + base).tolist(), starts.tolist(), grams.tolist(), content.tolist(), strict=True):
+                for a, n, gram, name in zip(begin, starts, grams, content, strict=True):
                     again = seen.get(name)
                     if again:
                         continue
@@ -98,7 +113,7 @@ def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["gram", "content", "text"])
 
     by_text = candidates.groupBy("key").agg(F.collect_list(F.struct("begin", "starts", "gram", "content")).alias("found"))
-    return docs.select("key", "text").join(by_text, "key").select("text", "found").mapInArrow(extract, "gram long, content long, text binary")
+    return _packed(docs).join(by_text, "key").select("text", "found").mapInArrow(extract, "gram long, content long, text binary")
 
 
 def equal_strings(text: np.ndarray, positions: np.ndarray, groups: np.ndarray, length: int = LENGTH) -> np.ndarray:
