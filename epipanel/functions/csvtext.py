@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # One field: a quoted run (doubled quotes allowed inside) or any text without
 # a comma.  A field starts at the start of the line or right after a comma;
 # the lookbehind leaves that comma unconsumed so empty fields are kept.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*"|[^,]*)'
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"|[^,]*)'
 
 # Plain decimal numbers: optional sign, digits with an optional fraction.
 PLAIN_DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"

@@ -24,6 +24,6 @@ def join_small(
     max_rows: int = 1_000_000,
 ) -> DataFrame:
     """``big.join(small, on, how)``, broadcasting ``small`` when it has at most ``max_rows`` rows."""
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

@@ -147,12 +147,13 @@ def continent_daily_totals(landed: DataFrame) -> DataFrame:
 
 def world_vs_countries(landed: DataFrame, world: str = "World") -> DataFrame:
     """Per day, the world aggregate's cumulative cases against the sum over continents' locations."""
+    # Rows without a continent still count towards a location that has one that day.
+    collapsed = landed.where(F.col("day").isNotNull()).groupBy("day", "location").agg(
+        F.max("total_cases").alias("total"), F.max(F.col("continent").isNotNull()).alias("placed")
+    )
     is_world = F.col("location") == F.lit(world)
-    has_continent = F.col("continent").isNotNull()
-    rows = landed.where(F.col("day").isNotNull() & (is_world | has_continent))
-    per_location = rows.groupBy("day", "location").agg(
-        F.max(F.when(is_world, F.col("total_cases"))).alias("w"),
-        F.max(F.when(has_continent, F.col("total_cases"))).alias("c"),
+    per_location = collapsed.where(is_world | F.col("placed")).select(
+        "day", F.when(is_world, F.col("total")).alias("w"), F.when(F.col("placed"), F.col("total")).alias("c")
     )
     per_day = per_location.groupBy("day").agg(
         F.max("w").alias("world_total"), F.sum("c").alias("countries_total")
@@ -283,9 +284,10 @@ SELECT continent, day AS date, sum(nc) AS new_cases, sum(nd) AS new_deaths, coun
 FROM d GROUP BY 1, 2"""
 
 WORLD_VS_COUNTRIES_SQL = f"""{LANDED_CTE},
-d AS (SELECT day, location, max(CASE WHEN location = 'World' THEN total_cases END) AS w,
-             max(CASE WHEN continent IS NOT NULL THEN total_cases END) AS c
-      FROM p WHERE day IS NOT NULL AND (location = 'World' OR continent IS NOT NULL) GROUP BY 1, 2)
+d AS (SELECT day, CASE WHEN location = 'World' THEN max(total_cases) END AS w,
+             CASE WHEN bool_or(continent IS NOT NULL) THEN max(total_cases) END AS c
+      FROM p WHERE day IS NOT NULL GROUP BY day, location
+      HAVING location = 'World' OR bool_or(continent IS NOT NULL))
 SELECT day AS date, max(w) AS world_total, sum(c) AS countries_total, max(w) - sum(c) AS difference
 FROM d GROUP BY day"""
 

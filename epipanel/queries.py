@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from epipanel.plans import audit, batch, charts, ingest, models, rankings, reports, series, snapshots
 from epipanel.session import new_run_folder
-from epipanel.sources import feed
+from epipanel.sources import feed, store
 from epipanel.sources.extracts import (
     export_csv,
     export_headerless,
@@ -325,11 +325,12 @@ def curate_panel_upsert(spark: SparkSession, tables: str, root: str | None = Non
     root = root or new_run_folder(spark, "curated-panel")
     landed = landed_reports(spark, tables)
     arrival_year = F.year(audit.utc_date("received_at"))
+    run = store.new_id()
     years = sorted(r[0] for r in landed.select(arrival_year).distinct().collect())
     curated = None
     for year in years:
         batch = landed.where(arrival_year == year)
-        curated = ingest.upsert_curated(batch, f"{root}/curated", f"{root}/quarantine", batch_name=f"year-{year}")
+        curated = ingest.upsert_curated(batch, f"{root}/curated", f"{root}/quarantine", batch_name=f"{run}-year-{year}")
     if curated is None:
         return ingest.curate_panel(landed)
     return curated

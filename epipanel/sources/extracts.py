@@ -27,6 +27,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
     "nullValue": "",
     "emptyValue": "",
+    # Names keep their outer spaces in both directions.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

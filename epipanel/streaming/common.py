@@ -24,11 +24,10 @@ def stream_table(
     sample = table_path(folder, name) if name else folder
     schema = spark.read.parquet(sample).schema
     reader = spark.readStream.schema(schema)
-    if name:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # A glob, not a plain path: the table may be one file or a folder of part files.
+    return reader.parquet(f"{folder}/{name}.parque[t]" if name else folder)
 
 
 def run_until_caught_up(
