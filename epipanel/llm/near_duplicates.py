@@ -120,7 +120,9 @@ def inverted_lists(classes: DataFrame, *, size: int = SKETCH, least_shared: int
         .where("room > 0")
         .select("id", "n_shingles", "weight", F.slice("common.value", F.lit(1), F.col("room").cast("int")).alias("keys"))
     )
-    return found.join(classes.select("id", "sketch", "parity"), "id")
+    # For comparing, the upper halves of the hashes are enough: they keep the order and take half the room.
+    halves = F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int"))
+    return found.join(classes.select("id", halves.alias("sketch"), "parity"), "id")
 
 
 def _pivots(postings: DataFrame) -> DataFrame:
@@ -166,14 +168,18 @@ def _side(table: DataFrame, side: str) -> DataFrame:
     return table.select(*(F.col(c).alias(side if c == "id" else f"{c}_{side}") for c in table.columns))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough.
+
+    Few classes are in a pair that is still open.  Only their sets are made, again
+    from the text, of one document each.
+    """
     pairs = pairs.checkpoint()
-    # Few classes are in a pair that is still open; only their sets are moved.
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    wanted = join_small(sets, ids, "id", "left_semi")
+    examples = classes.select("id", "doc_id").join(ids, "id", "left_semi").checkpoint()
+    sets = full_sets(join_small(docs.select("doc_id", "text"), examples, "doc_id"), words=words).checkpoint()
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    joined = pairs.join(_side(wanted, "a"), "a").join(_side(wanted, "b"), "b")
+    joined = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
     return joined.where(_enough(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b").distinct()
 
 
@@ -181,14 +187,14 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
     """Candidate pairs of classes that share a list but are not connected yet.
 
     In every list the members outside its largest component meet all the others,
-    which covers each pair of different components.  A pair comes out once, for
-    the smallest key it shares, and only if the sketch of the union allows a link.
+    which covers each pair of different components.  A pair comes out only if the
+    sketch of the union allows a link.
     """
     placed = lists.select("id", F.explode("keys").alias("value")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
     open_lists = placed.join(largest.select("value", "largest"), "value").withColumn("outside", F.col("component") != F.col("largest"))
-    described = open_lists.select("id", "value", "component", "outside").join(lists.select("id", "n_shingles", "keys", "sketch", "parity"), "id")
+    described = open_lists.select("id", "value", "component", "outside").join(lists.select("id", "n_shingles", "sketch", "parity"), "id")
     x, y = _side(described, "x"), _side(described, "y")
     meets = (
         (F.col("value_x") == F.col("value_y"))
@@ -196,7 +202,6 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
         # Of two outside the largest component, one order is enough.
         & (~F.col("outside_y") | (F.col("x") < F.col("y")))
         & _may_link("x", "y", size, least_shared, percent)
-        & (F.array_min(F.array_intersect("keys_x", "keys_y")) == F.col("value_x"))
     )
     return _ordered(x.where("outside_x").join(y, meets).select("x", "y"))
 
@@ -225,16 +230,12 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
     )
     lists = inverted_lists(classes, size=size, least_shared=least_shared, percent=percent).checkpoint()
 
-    # Whole sets are made again from the text, for one document of each class that has candidates.
-    examples = classes.select("id", "doc_id").join(lists.select("id"), "id", "left_semi")
-    sets = full_sets(docs.select("doc_id", "text").join(examples, "doc_id"), words=words).checkpoint()
-
     pairs = _pivots(lists.select("id", "weight", F.explode("keys").alias("value")))
     known = lists.select("id", "n_shingles", "sketch", "parity")
     hopeful = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_may_link("a", "b", size, least_shared, percent)).select("a", "b")
-    links = _linked(hopeful, sets, percent).checkpoint()
+    links = _linked(hopeful, docs, classes, words, percent).checkpoint()
     labels = connected_components(links)
-    rest = _linked(_between_components(lists, labels, size, least_shared, percent), sets, percent).checkpoint()
+    rest = _linked(_between_components(lists, labels, size, least_shared, percent), docs, classes, words, percent).checkpoint()
     if not rest.isEmpty():
         labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
 
