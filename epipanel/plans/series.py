@@ -346,7 +346,9 @@ def vaccination_pace(landed: DataFrame) -> DataFrame:
     cumulative doses and people fully vaccinated in the week, the doses given
     and people newly fully vaccinated since the location's previous week with
     a value, its population, and the days until everyone is fully vaccinated
-    if the week's pace held (NULL without progress or once covered).
+    if the pace held (NULL without progress or once covered).  The pace is the
+    newly fully vaccinated over the days between the two values, so weeks
+    without reports do not raise it.
     """
     days = collapse_days(landed, ["total_vaccinations", "people_fully_vaccinated", "population"]).repartition(
         "location"
@@ -356,11 +358,13 @@ def vaccination_pace(landed: DataFrame) -> DataFrame:
         F.max_by(tv, F.when(tv.isNotNull(), F.col("day"))).alias("total_vaccinations"),
         F.max_by(pfv, F.when(pfv.isNotNull(), F.col("day"))).alias("people_fully_vaccinated"),
         F.max("population").alias("population"),
+        F.max(F.when(pfv.isNotNull(), F.col("day"))).alias("pfv_day"),
     )
     weeks = weeks.where(tv.isNotNull() | pfv.isNotNull())
     w = Window.partitionBy("location").orderBy("week_start")
     prev_tv = F.last(tv, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     prev_pfv = F.last(pfv, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    prev_day = F.last("pfv_day", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
     out = weeks.select(
         "location",
         "week_start",
@@ -369,12 +373,13 @@ def vaccination_pace(landed: DataFrame) -> DataFrame:
         "population",
         (tv - prev_tv).alias("doses"),
         (pfv - prev_pfv).alias("newly_fully_vaccinated"),
+        F.date_diff("pfv_day", prev_day).alias("days_between"),
     )
     days_left = F.when(
         (F.col("newly_fully_vaccinated") > 0) & (F.col("population") > pfv),
-        (F.col("population") - pfv) / (F.col("newly_fully_vaccinated") / 7.0),
+        (F.col("population") - pfv) / (F.col("newly_fully_vaccinated") / F.col("days_between")),
     )
-    return out.withColumn("days_to_full_coverage", days_left)
+    return out.withColumn("days_to_full_coverage", days_left).drop("days_between")
 
 
 VACCINATION_PACE_SQL = f"""{LANDED_CTE},
@@ -383,18 +388,20 @@ d AS (SELECT location, day, max(total_vaccinations) tv, max(people_fully_vaccina
 w AS (SELECT location, date_trunc('week', day)::DATE AS week_start,
              arg_max(tv, day) FILTER (WHERE tv IS NOT NULL) AS total_vaccinations,
              arg_max(pfv, day) FILTER (WHERE pfv IS NOT NULL) AS people_fully_vaccinated,
-             max(pop) AS population
+             max(pop) AS population, max(day) FILTER (WHERE pfv IS NOT NULL) AS pfv_day
       FROM d GROUP BY 1, 2),
 v AS (SELECT * FROM w WHERE total_vaccinations IS NOT NULL OR people_fully_vaccinated IS NOT NULL),
 l AS (SELECT *,
         total_vaccinations - last(total_vaccinations IGNORE NULLS) OVER (PARTITION BY location ORDER BY week_start
           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS doses,
         people_fully_vaccinated - last(people_fully_vaccinated IGNORE NULLS) OVER (PARTITION BY location
-          ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newly_fully_vaccinated
+          ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newly_fully_vaccinated,
+        pfv_day - last(pfv_day IGNORE NULLS) OVER (PARTITION BY location
+          ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS days_between
       FROM v)
 SELECT location, week_start, total_vaccinations, people_fully_vaccinated, population, doses, newly_fully_vaccinated,
        CASE WHEN newly_fully_vaccinated > 0 AND population > people_fully_vaccinated
-            THEN (population - people_fully_vaccinated) / (newly_fully_vaccinated / 7.0) END AS days_to_full_coverage
+            THEN (population - people_fully_vaccinated) / (newly_fully_vaccinated / days_between) END AS days_to_full_coverage
 FROM l"""
 
 

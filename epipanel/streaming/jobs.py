@@ -9,9 +9,8 @@
 * ``continent_peaks``: a streaming aggregation keeps each continent's
   running peaks in Spark's state store; each batch publishes the complete
   (one row per continent) result.
-* ``hourly_arrivals``: rows and distinct locations per arrival hour, as a
-  streaming aggregation that emits changed hours; the stored table keeps
-  the newest value of each hour.
+* ``hourly_arrivals``: rows and distinct locations per arrival hour; each
+  batch appends its counts per hour and location, which are added up on read.
 * ``daily_top_cases``: rows count when they land within the allowed
   lateness after their day; per-(day, location) maxima are merged into a
   stored state table, and a day's ranking is emitted once the arrival clock
@@ -103,36 +102,28 @@ def continent_peaks(landed_rows: DataFrame, root: str) -> DataFrame:
     return current
 
 
-HOURLY_SCHEMA = "hour_start timestamp, rows bigint, locations bigint"
+HOURLY_COUNTS_SCHEMA = "hour_start timestamp, location string, rows bigint"
 
 
-def hourly_arrivals(landed_rows: DataFrame, root: str, watermark_delay: str = "1 day") -> DataFrame:
+def hourly_arrivals(landed_rows: DataFrame, root: str) -> DataFrame:
     """Rows and distinct locations landing per UTC hour.
 
-    The aggregation keeps a set of locations per hour in the state store
-    (bounded by the locations reporting in one hour); each batch emits the
-    hours it changed, and those replace their earlier stored values.  Rows
-    land in arrival order, so hours older than the watermark (the latest
-    landing time minus ``watermark_delay``) are final and leave the state.
+    Each batch appends its row counts per hour and location once, and reading
+    adds them up.  Rows count however late the stream picks them up.
     """
-    hourly = (
-        landed_rows.withWatermark("received_at", watermark_delay)
-        .groupBy(F.window("received_at", "1 hour").alias("w"))
-        .agg(
-            F.count(F.lit(1)).alias("rows"), F.size(F.collect_set("location")).cast("bigint").alias("locations")
-        )
-    )
-    spark = landed_rows.sparkSession
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        changed = batch.select(F.col("w.start").alias("hour_start"), "rows", "locations")
-        current = store.read_published(spark, f"{root}/hourly", HOURLY_SCHEMA)
-        merged = changed if current is None else current.join(changed, "hour_start", "left_anti").unionByName(changed)
-        store.publish(merged, f"{root}/hourly")
-
-    run_until_caught_up(hourly, handle, f"{root}/_checkpoint", output_mode="update")
-    current = store.read_published(spark, f"{root}/hourly", HOURLY_SCHEMA)
-    return current if current is not None else spark.createDataFrame([], HOURLY_SCHEMA)
+        hour = F.window("received_at", "1 hour")
+        counts = batch.groupBy(hour.alias("w"), "location").agg(F.count(F.lit(1)).alias("rows"))
+        store.append_once(
+            counts.select(F.col("w.start").alias("hour_start"), "location", "rows"), f"{root}/hourly", f"epoch-{epoch}"
+        )
+
+    run_until_caught_up(landed_rows, handle, f"{root}/_checkpoint")
+    counts = store.read_appended(landed_rows.sparkSession, f"{root}/hourly", HOURLY_COUNTS_SCHEMA)
+    return counts.groupBy("hour_start").agg(
+        F.sum("rows").alias("rows"), F.count_distinct("location").alias("locations")
+    )
 
 
 RANKING_SCHEMA = "date date, rank int, location string, Max_Total_Cases double"

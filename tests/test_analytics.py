@@ -2,6 +2,7 @@ import pytest
 
 from epipanel import queries
 from epipanel.plans import audit, charts, rankings, series, snapshots
+from epipanel.sources.landing import with_day
 from tests.oracle import assert_matches
 
 UNORDERED = [
@@ -59,3 +60,11 @@ def test_matches_duckdb_sql(spark, tables, name, sql):
 @pytest.mark.parametrize("name,sql", ORDERED)
 def test_matches_duckdb_sql_in_order(spark, tables, name, sql):
     assert_matches(getattr(queries, name)(spark, tables), tables, sql, ordered=True)
+
+
+def test_vaccination_pace_counts_the_days_of_a_gap(spark):
+    # Made-up rows: 100 people in the 28 days between the two reports, 800 left.
+    rows = [("A", "5/3/2021", None, 100.0, 1000.0), ("A", "5/31/2021", None, 200.0, 1000.0)]
+    columns = "location string, date string, total_vaccinations double, people_fully_vaccinated double, population double"
+    found = series.vaccination_pace(with_day(spark.createDataFrame(rows, columns))).orderBy("week_start").collect()
+    assert [r["days_to_full_coverage"] for r in found] == [None, pytest.approx(800 / (100 / 28))]

@@ -32,6 +32,19 @@ def test_stream_hourly_arrivals_matches_sql(spark, odd, scratch):
     assert_matches(df, odd, jobs.HOURLY_ARRIVALS_SQL)
 
 
+def test_hourly_arrivals_count_rows_found_after_a_restart(spark, odd, scratch):
+    schema = pq.read_schema(f"{odd}/daily_reports.parquet")
+    landing = scratch / "landing-hourly"
+    landing.mkdir()
+    # Made-up rows: the second file holds rows of days long before the first one's.
+    _write(landing, "part-0.parquet", [("A", "5/9/2021", 1.0, _ts(9, 12)), ("B", "5/9/2021", 1.0, _ts(9, 12))], schema)
+    root = str(scratch / "s-hourly-resume")
+    jobs.hourly_arrivals(stream_table(spark, str(landing)), root)
+    _write(landing, "part-1.parquet", [("A", "5/1/2021", 1.0, _ts(1, 12)), ("A", "5/9/2021", 2.0, _ts(9, 12))], schema)
+    got = jobs.hourly_arrivals(stream_table(spark, str(landing)), root)
+    assert sorted((r["rows"], r["locations"]) for r in got.collect()) == [(1, 1), (3, 2)]
+
+
 def test_stream_panel_upsert_matches_batch_and_sql(spark, odd, scratch):
     df = queries.stream_panel_upsert(spark, odd, root=str(scratch / "s-upsert"))
     _same(df, ingest.curate_panel(landed_reports(spark, odd)))
