@@ -1,12 +1,13 @@
 """Groups of near-duplicate documents by bottom-k sketches.
 
 A document is its set of word shingles; the ``k`` smallest hashes of the set are its
-sketch.  Inverted lists of sketch values bring similar documents together, the
+sketch.  Inverted lists of neighbouring sketch values bring similar documents together, the
 sketch of the union estimates their similarity, and the full sets decide.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -100,49 +101,41 @@ def full_sets(docs: DataFrame, *, words: int = WORDS) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sets_of, "id long, shingles array<long>")
 
 
-def inverted_lists(classes: DataFrame, *, size: int = SKETCH, least_shared: int = LEAST_SHARED, percent: int = PERCENT) -> DataFrame:
-    """``value``, ``id`` and what the comparisons need, for the values that can bring a link about.
+def inverted_lists(classes: DataFrame) -> DataFrame:
+    """``id``, its ``keys`` that other classes have too, its ``weight`` and what the comparisons need.
 
-    Two linked sketches share at least ``m`` of their values, so they share one of
-    the rarest ``length - m + 1`` values of each.  A set that fits its sketch is
-    known in full and has the exact ``m``.  Values of one class alone are left out.
-    ``weight`` is how widely a class's values are shared.
+    A key stands for two neighbouring values of a sketch.  Unlike documents often
+    share a frequent shingle but seldom two in a row, so the lists of keys stay short
+    however large the corpus is.  Two sets with a similarity of 0.8 or more share
+    each value of the sketch of their union with a probability of 0.8; that no two
+    in a row are shared has a probability below one in a hundred million at 32
+    values.  If the sketch holds the whole union, it can't happen.  ``weight`` is how
+    widely a class's keys are shared.
     """
-    values = classes.select("id", "n_shingles", F.size("sketch").alias("length"), F.explode("sketch").alias("value"))
-    frequent = values.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
-    shared = F.when(F.col("n_shingles") <= size, F.ceil(F.col("n_shingles") * percent / 100)).otherwise(least_shared)
-    found = (
-        values.join(frequent, "value")
-        .groupBy("id")
-        .agg(F.first("length").alias("length"), F.first("n_shingles").alias("n_shingles"), F.sort_array(F.collect_list(F.struct("classes", "value"))).alias("common"))
-        .withColumn("weight", F.aggregate("common.classes", F.lit(0).cast("long"), lambda total, n: total + n) / F.col("length"))
-        .withColumn("room", F.col("length") - shared + 1 - (F.col("length") - F.size("common")))
-        .where("room > 0")
-        .select("id", "n_shingles", "weight", F.slice("common.value", F.lit(1), F.col("room").cast("int")).alias("keys"))
-    )
+    neighbours = F.transform(F.slice("sketch", F.lit(1), F.size("sketch") - 1), lambda v, i: F.xxhash64(v, F.get("sketch", i + 1)))
+    keys = classes.where(F.size("sketch") > 1).select("id", F.explode(neighbours).alias("value"))
+    frequent = keys.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
+    found = keys.join(frequent, "value").groupBy("id").agg(F.collect_list("value").alias("keys"), F.sum("classes").alias("weight"))
     # For comparing, the upper halves of the hashes are enough: they keep the order and take half the room.
     halves = F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int"))
-    return found.join(classes.select("id", halves.alias("sketch"), "parity"), "id")
+    return found.join(classes.select("id", "n_shingles", halves.alias("sketch"), "parity"), "id")
 
 
-def _pivots(postings: DataFrame) -> DataFrame:
-    """Pairs of every class with up to four members of each of its lists.
+def _central_pairs(lists: DataFrame, size: int, least_shared: int, percent: int) -> DataFrame:
+    """Pairs of every class with up to two more central classes that it shares a list with.
 
-    The members with the most widely shared values stand in the middle of a
-    group of near copies, so most of the group links to them directly.
+    The members with the most widely shared keys stand in the middle of a group of
+    near copies, so most of the group links to them directly.  Few pairs a class
+    are enough here, as full sets are moved for each.
     """
+    postings = lists.select("id", "weight", F.explode("keys").alias("value"))
     central = F.struct("weight", "id")
     half = F.pmod(F.xxhash64("id"), F.lit(2)) == 0
-    chosen = postings.groupBy("value").agg(
-        F.min("id").alias("first"),
-        F.max("id").alias("last"),
-        F.max(central).alias("p0"),
-        F.max(F.when(half, central)).alias("p1"),
-        F.max(F.when(~half, central)).alias("p2"),
-    )
-    members = chosen.where("first < last").select("value", F.array_distinct(F.array_compact(F.array("first", "p0.id", "p1.id", "p2.id"))).alias("pivots"))
-    pairs = postings.join(members, "value").groupBy("id").agg(F.array_distinct(F.flatten(F.collect_set("pivots"))).alias("pivots"))
-    return _ordered(pairs.select(F.col("id").alias("x"), F.explode("pivots").alias("y")))
+    chosen = postings.groupBy("value").agg(F.max(F.when(half, central)).alias("p"), F.max(F.when(~half, central)).alias("q"))
+    above = postings.join(chosen, "value").select("id", F.explode(F.filter(F.array("p", "q"), lambda pivot: pivot > central)).alias("pivot")).distinct()
+    pairs = above.select(F.col("id").alias("x"), F.col("pivot.id").alias("y"), "pivot")
+    best = _hopeful(pairs, lists, size, least_shared, percent).groupBy("x").agg(F.slice(F.sort_array(F.collect_list("pivot"), asc=False), 1, 2).alias("best"))
+    return _ordered(best.select("x", F.explode("best.id").alias("y")))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -153,15 +146,22 @@ def _enough(common: Column, size_a: Column, size_b: Column, percent: int) -> Col
     return 100 * common >= percent * (size_a + size_b - common)
 
 
-def _may_link(x: str, y: str, size: int, least_shared: int, percent: int) -> Column:
-    """Whether two sets can be linked by their parity bits and the sketch of their union."""
+def _sizes_allow(x: str, y: str, percent: int) -> Column:
+    """Whether two sets can be linked by their sizes and parity bits."""
     differing = sum(F.bit_count(F.get(f"parity_{x}", F.lit(i)).bitwiseXOR(F.get(f"parity_{y}", F.lit(i)))) for i in range(PARITY_WORDS))
-    close = (100 + percent) * differing <= (100 - percent) * (F.col(f"n_shingles_{x}") + F.col(f"n_shingles_{y}"))
     small, large = F.least(f"n_shingles_{x}", f"n_shingles_{y}"), F.greatest(f"n_shingles_{x}", f"n_shingles_{y}")
-    last = F.get(F.sort_array(F.array_union(f"sketch_{x}", f"sketch_{y}")), F.lit(size - 1))
-    shared = F.size(F.filter(F.array_intersect(f"sketch_{x}", f"sketch_{y}"), lambda v: last.isNull() | (v <= last)))
+    return (100 * small >= percent * large) & ((100 + percent) * differing <= (100 - percent) * (small + large))
+
+
+def _hopeful(pairs: DataFrame, lists: DataFrame, size: int, least_shared: int, percent: int) -> DataFrame:
+    """The ``pairs`` (``x``, ``y``) that can be linked by what is known of the two sets and the sketch of their union."""
+    known = lists.select("id", "n_shingles", "sketch", "parity")
+    small, large = F.least("n_shingles_x", "n_shingles_y"), F.greatest("n_shingles_x", "n_shingles_y")
+    last = F.get(F.sort_array(F.array_union("sketch_x", "sketch_y")), F.lit(size - 1))
+    shared = F.size(F.filter(F.array_intersect("sketch_x", "sketch_y"), lambda v: last.isNull() | (v <= last)))
     needed = F.when(large <= size, F.ceil(large * percent / 100)).otherwise(F.least(F.lit(least_shared), small))
-    return (100 * small >= percent * large) & close & (shared >= needed)
+    joined = pairs.join(_side(known, "x"), "x").join(_side(known, "y"), "y")
+    return joined.where(_sizes_allow("x", "y", percent) & (shared >= needed)).select(*pairs.columns)
 
 
 def _side(table: DataFrame, side: str) -> DataFrame:
@@ -187,23 +187,29 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
     """Candidate pairs of classes that share a list but are not connected yet.
 
     In every list the members outside its largest component meet all the others,
-    which covers each pair of different components.  A pair comes out only if the
+    which covers each pair of different components.  Only classes of about the
+    same size meet, which also splits the long lists.  A pair comes out only if the
     sketch of the union allows a link.
     """
     placed = lists.select("id", F.explode("keys").alias("value")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
     largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
     open_lists = placed.join(largest.select("value", "largest"), "value").withColumn("outside", F.col("component") != F.col("largest"))
-    described = open_lists.select("id", "value", "component", "outside").join(lists.select("id", "n_shingles", "sketch", "parity"), "id")
-    x, y = _side(described, "x"), _side(described, "y")
+    # Linked sets are in the same or in neighbouring steps of size; steps are a little wider than needed, for rounding.
+    step = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
+    described = open_lists.select("id", "value", "component", "outside").join(lists.select("id", "n_shingles", "parity", step.alias("step")), "id")
+    x = _side(described.where("outside").withColumn("step", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1))), "x")
+    y = _side(described, "y")
     meets = (
         (F.col("value_x") == F.col("value_y"))
+        & (F.col("step_x") == F.col("step_y"))
         & (F.col("component_x") != F.col("component_y"))
         # Of two outside the largest component, one order is enough.
         & (~F.col("outside_y") | (F.col("x") < F.col("y")))
-        & _may_link("x", "y", size, least_shared, percent)
+        & _sizes_allow("x", "y", percent)
     )
-    return _ordered(x.where("outside_x").join(y, meets).select("x", "y"))
+    pairs = x.join(y, meets).select("x", "y").distinct()
+    return _ordered(_hopeful(pairs, lists, size, least_shared, percent))
 
 
 def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT, size: int = SKETCH, least_shared: int = LEAST_SHARED) -> DataFrame:
@@ -219,8 +225,11 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
     Documents with equal sets form one class, of which only one member is
     compared.  Large groups of similar classes are joined through a few members
     of each list before the rest is compared, so pairs inside a group are not
-    listed.
+    listed.  The lists are sure to bring linked documents together from 70 per cent
+    up; a lower ``percent`` is refused.
     """
+    if not 70 <= percent < 100:
+        raise ValueError("percent must be from 70 to 99")
     found = sketches(docs, words=words, size=size).checkpoint()
     classes = (
         found.where("n_shingles > 0")
@@ -228,12 +237,9 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
         .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
         .checkpoint()
     )
-    lists = inverted_lists(classes, size=size, least_shared=least_shared, percent=percent).checkpoint()
+    lists = inverted_lists(classes).checkpoint()
 
-    pairs = _pivots(lists.select("id", "weight", F.explode("keys").alias("value")))
-    known = lists.select("id", "n_shingles", "sketch", "parity")
-    hopeful = pairs.join(_side(known, "a"), "a").join(_side(known, "b"), "b").where(_may_link("a", "b", size, least_shared, percent)).select("a", "b")
-    links = _linked(hopeful, docs, classes, words, percent).checkpoint()
+    links = _linked(_central_pairs(lists, size, least_shared, percent), docs, classes, words, percent).checkpoint()
     labels = connected_components(links)
     rest = _linked(_between_components(lists, labels, size, least_shared, percent), docs, classes, words, percent).checkpoint()
     if not rest.isEmpty():
