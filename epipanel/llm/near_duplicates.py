@@ -183,6 +183,27 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, p
     return joined.where(_enough(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b").distinct()
 
 
+def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
+    """Members of the lists with several components: ``id``, ``value``, ``component`` and whether it is ``outside`` the list's largest."""
+    placed = lists.select("id", F.explode("keys").alias("value")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
+    return placed.join(largest.select("value", "largest"), "value").select("id", "value", "component", (F.col("component") != F.col("largest")).alias("outside"))
+
+
+def _toward_largest(lists: DataFrame, labels: DataFrame, size: int, least_shared: int, percent: int) -> DataFrame:
+    """Pairs of every class outside a list's largest component with two members of it, other ones in each list.
+
+    A class at the edge of a group is often unlike its centre but like some other
+    members.  One link is enough to join it, so few are left to meet all.
+    """
+    open_lists = _open_lists(lists, labels)
+    drawn = F.struct(F.xxhash64("id", "value").alias("draw"), "id")
+    members = open_lists.where("not outside").groupBy("value").agg(F.min(drawn).alias("p"), F.max(drawn).alias("q"))
+    pairs = open_lists.where("outside").join(members, "value").select(F.col("id").alias("x"), F.explode(F.array("p.id", "q.id")).alias("y")).distinct()
+    return _ordered(_hopeful(pairs, lists, size, least_shared, percent))
+
+
 def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_shared: int, percent: int) -> DataFrame:
     """Candidate pairs of classes that share a list but are not connected yet.
 
@@ -191,13 +212,9 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
     same size meet, which also splits the long lists.  A pair comes out only if the
     sketch of the union allows a link.
     """
-    placed = lists.select("id", F.explode("keys").alias("value")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
-    open_lists = placed.join(largest.select("value", "largest"), "value").withColumn("outside", F.col("component") != F.col("largest"))
     # Linked sets are in the same or in neighbouring steps of size; steps are a little wider than needed, for rounding.
     step = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
-    described = open_lists.select("id", "value", "component", "outside").join(lists.select("id", "n_shingles", "parity", step.alias("step")), "id")
+    described = _open_lists(lists, labels).join(lists.select("id", "n_shingles", "parity", step.alias("step")), "id")
     x = _side(described.where("outside").withColumn("step", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1))), "x")
     y = _side(described, "y")
     meets = (
@@ -241,9 +258,10 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
 
     links = _linked(_central_pairs(lists, size, least_shared, percent), docs, classes, words, percent).checkpoint()
     labels = connected_components(links)
-    rest = _linked(_between_components(lists, labels, size, least_shared, percent), docs, classes, words, percent).checkpoint()
-    if not rest.isEmpty():
-        labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(rest))
+    for candidates in (_toward_largest, _between_components):
+        more = _linked(candidates(lists, labels, size, least_shared, percent), docs, classes, words, percent).checkpoint()
+        if not more.isEmpty():
+            labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     placed = classes.select("id", "doc_id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
