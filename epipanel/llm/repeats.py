@@ -6,7 +6,8 @@ the suffixes are first dealt out by an anchor: the least hash of a short gram
 inside the string, which equal strings share.  Only anchors that occur more than
 once go on with their text, and their suffixes are sorted in two stages: shallow, by
 splitting on one eight-byte word after the other, and deep, by tries that look at
-branching words only.
+branching words only.  An anchor that too many different passages share, such as a
+footer's, is not sorted in one place: its strings are dealt out by their own digests.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epipanel.operators.joins import join_small
+
 from . import bytetext as bt
 
 LENGTH = 200
@@ -26,6 +29,9 @@ GRAM = 80
 SHALLOW_WORDS = 3
 SORT_SUFFIXES = 1 << 20
 REMEMBERED = 1 << 20
+# A gram is crowded if it has more segments than CROWD, and more than VARIANTS different ones.
+CROWD = 1 << 14
+VARIANTS = 1 << 10
 
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -232,16 +238,47 @@ def _sort_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from solve(pa.Table.from_batches(held))
 
 
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every string start of the segments, with a 128-bit digest of the string."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            texts = part.column("text").to_pylist()
+            counts = np.array([len(text) - LENGTH + 1 for text in texts])
+            names = b"".join(hashlib.blake2b(text[i : i + LENGTH], digest_size=16).digest() for text, n in zip(texts, counts.tolist(), strict=True) for i in range(n))
+            halves = np.frombuffer(names, "<i8").reshape(-1, 2)
+            inner = np.arange(len(halves)) - np.repeat(np.cumsum(counts) - counts, counts)
+            columns = [np.repeat(part.column(name).to_numpy(), counts) for name in ("gram", "content", "copies")]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(inner, pa.int32()), pa.array(halves[:, 0]), pa.array(halves[:, 1])], ["gram", "content", "copies", "at", "high", "low"])
+
+
+def _crowded_spans(texts: DataFrame) -> DataFrame:
+    """What ``_sort_groups`` gives, for grams with any number of different segments."""
+    segments = texts.groupBy("gram", "content").agg(F.max("text").alias("text"), F.count("*").alias("copies")).checkpoint()
+    starts = segments.mapInArrow(_digests, "gram long, content long, copies long, at int, high long, low long")
+    again = starts.groupBy("high", "low").agg(F.sum("copies").alias("n")).where("n > 1").select("high", "low")
+    found = starts.join(again, ["high", "low"], "left_semi").groupBy("gram", "content").agg(F.sort_array(F.collect_list("at")).alias("at"))
+    opens = F.filter("at", lambda a: ~F.array_contains("at", a - 1))
+    closes = F.filter("at", lambda a: ~F.array_contains("at", a + 1))
+    return found.select("gram", "content", F.zip_with(opens, closes, lambda a, b: F.struct(a.alias("start"), (b + LENGTH).alias("end"))).alias("spans"))
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``key`` (see ``row_key``) and the byte ``spans`` of repeated strings, for documents that have any.
 
     ``docs`` holds ``key`` and ``text``.  Spans of one document may overlap.
     """
     anchored = _anchored(docs)
-    again = anchored.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    again = anchored.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram", (F.col("n") > CROWD).alias("crowded"))
     candidates = anchored.join(again, "gram").checkpoint()
+    variants = candidates.where("crowded").select("gram", "content").distinct().groupBy("gram").agg(F.count("*").alias("n"))
+    crowded = variants.where(F.col("n") > VARIANTS).select("gram").checkpoint()
     texts = _texts_of(candidates, docs)
-    repeated = texts.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_groups, "gram long, content long, spans array<struct<start: int, end: int>>")
+    any_crowded = not crowded.isEmpty()
+    sorted_here = join_small(texts, crowded, "gram", "left_anti") if any_crowded else texts
+    repeated = sorted_here.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_groups, "gram long, content long, spans array<struct<start: int, end: int>>")
+    if any_crowded:
+        repeated = repeated.union(_crowded_spans(join_small(texts, crowded, "gram", "left_semi")))
     shifted = F.transform("spans", lambda s: F.struct((s["start"] + F.col("begin")).alias("start"), (s["end"] + F.col("begin")).alias("end")))
     placed = candidates.select("key", "begin", "gram", "content").join(repeated, ["gram", "content"]).select("key", shifted.alias("spans"))
     return placed.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))

@@ -40,7 +40,10 @@ def by_id(rows):
     return sorted(rows, key=lambda row: (row[0] is None, tuple(map(str, row))))
 
 
-def test_repeated_strings_match_brute_force(docs, texts):
+@pytest.mark.parametrize("crowd", [repeats.CROWD, 0])
+def test_repeated_strings_match_brute_force(docs, texts, crowd, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    monkeypatch.setattr(repeats, "VARIANTS", min(crowd, repeats.VARIANTS))
     raw = [(i, (text or "").encode()) for i, text, _ in texts]
     seen = {}
     for _, data in raw:
@@ -56,6 +59,32 @@ def test_repeated_strings_match_brute_force(docs, texts):
     assert sum(row[2] for row in expected) > 1000
 
 
+def test_a_line_in_many_contexts_is_not_sorted_in_one_place(spark, monkeypatch):
+    ensure_workers_import_package(spark)
+    draw = random.Random(7)
+    letters = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, longer = letters(150), letters(230)
+    texts = [letters(200) + (longer if i % 10 == 0 else line) + letters(200) for i in range(300)]
+    sort_groups = repeats._sort_groups
+
+    def sort_small_groups(batches):
+        held = list(batches)
+        grams = [gram for batch in held for gram in batch.column("gram").to_pylist()]
+        assert max(map(grams.count, set(grams)), default=0) < 100
+        yield from sort_groups(iter(held))
+
+    monkeypatch.setattr(repeats, "_sort_groups", sort_small_groups)
+    monkeypatch.setattr(repeats, "CROWD", 20, raising=False)
+    monkeypatch.setattr(repeats, "VARIANTS", 10, raising=False)
+    found = repeats.describe_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == 300
+    for row in found:
+        # Next to the line, two texts can agree by chance for a few letters more.
+        spans = [(span.start, span.end) for span in row.removed]
+        assert len(spans) == (row.doc_id % 10 == 0)
+        assert all(190 < start <= 200 and 430 <= end < 440 for start, end in spans)
+
+
 def test_near_duplicates_match_all_pairs(docs, texts):
     sets = {}
     for i, text, _ in texts:
