@@ -118,7 +118,8 @@ def _texts_of(candidates: DataFrame, docs: DataFrame) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary()), strict=True)], ["gram", "content", "text"])
 
-    by_text = candidates.groupBy("key").agg(F.collect_list(F.struct("begin", "starts", "gram", "content")).alias("found"))
+    # Sets, because rows that repeat id and text share a key and would each add all their segments.
+    by_text = candidates.groupBy("key").agg(F.collect_set(F.struct("begin", "starts", "gram", "content")).alias("found"))
     return _packed(docs).join(by_text, "key").select("text", "found").mapInArrow(extract, "gram long, content long, text binary")
 
 
@@ -281,7 +282,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         repeated = repeated.union(_crowded_spans(join_small(texts, crowded, "gram", "left_semi")))
     shifted = F.transform("spans", lambda s: F.struct((s["start"] + F.col("begin")).alias("start"), (s["end"] + F.col("begin")).alias("end")))
     placed = candidates.select("key", "begin", "gram", "content").join(repeated, ["gram", "content"]).select("key", shifted.alias("spans"))
-    return placed.groupBy("key").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    return placed.groupBy("key").agg(F.flatten(F.collect_set("spans")).alias("spans"))
 
 
 def merge_spans(spans: list[dict] | None) -> list[tuple[int, int]]:

@@ -59,6 +59,18 @@ def test_repeated_strings_match_brute_force(docs, texts, crowd, monkeypatch):
     assert sum(row[2] for row in expected) > 1000
 
 
+def test_spans_do_not_grow_with_repeated_rows(spark):
+    ensure_workers_import_package(spark)
+    text = "".join(random.Random(3).choices("abcdefgh ", k=900))
+    sizes = []
+    for copies in (2, 40):
+        rows = spark.createDataFrame([(1, text)] * copies, "key long, text string")
+        (found,) = repeats.repeated_spans(rows).collect()
+        assert repeats.merge_spans(found.spans) == [(0, 900)]
+        sizes.append(len(found.spans))
+    assert sizes[0] == sizes[1]
+
+
 def test_a_line_in_many_contexts_is_not_sorted_in_one_place(spark, monkeypatch):
     ensure_workers_import_package(spark)
     draw = random.Random(7)
