@@ -157,9 +157,12 @@ def _hopeful(pairs: DataFrame, lists: DataFrame, size: int, least_shared: int, p
     """The ``pairs`` (``x``, ``y``) that can be linked by what is known of the two sets and the sketch of their union."""
     known = lists.select("id", "n_shingles", "sketch", "parity")
     small, large = F.least("n_shingles_x", "n_shingles_y"), F.greatest("n_shingles_x", "n_shingles_y")
-    last = F.get(F.sort_array(F.array_union("sketch_x", "sketch_y")), F.lit(size - 1))
+    union = F.array_union("sketch_x", "sketch_y")
+    last = F.get(F.sort_array(union), F.lit(size - 1))
     shared = F.size(F.filter(F.array_intersect("sketch_x", "sketch_y"), lambda v: last.isNull() | (v <= last)))
-    needed = F.when(large <= size, F.ceil(large * percent / 100)).otherwise(F.least(F.lit(least_shared), small))
+    # All common values are counted only if the sketch holds the whole union, not just both sets.
+    whole = (large <= size) & (F.size(union) <= size)
+    needed = F.when(whole, F.ceil(large * percent / 100)).otherwise(F.least(F.lit(least_shared), small))
     joined = pairs.join(_side(known, "x"), "x").join(_side(known, "y"), "y")
     return joined.where(_sizes_allow("x", "y", percent) & (shared >= needed)).select(*pairs.columns)
 

@@ -114,6 +114,17 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert len(set(group.values())) < len(group)
 
 
+def test_small_sets_with_a_larger_union_are_linked(spark):
+    ensure_workers_import_package(spark)
+    rows = []
+    for n in range(12):
+        # 32 and 31 words with 28 in common: exactly 80 per cent of 35.
+        words = [f"w{n}x{i}" for i in range(35)]
+        rows += [(2 * n, " ".join(words[:32])), (2 * n + 1, " ".join(words[:28] + words[32:]))]
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), words=1).collect()
+    assert {row.doc_id: row.component_id for row in found} == {i: i - i % 2 for i in range(24)}
+
+
 def test_benchmark_windows_and_blocks_agree(spark, docs, texts):
     passage = " ".join(next(text for i, text, _ in texts if i == 100).split()[5:30])
     shouted = "".join(c.upper() if c.isascii() else c for c in passage)
