@@ -72,16 +72,19 @@ LABELLED_BLOCKS = [
 ]
 
 # Elements whose content is never text of the page.
-_UNSEEN = "script|style|noscript|template|head|svg|iframe|object|textarea|select|button"
-_SKIP = re.compile(rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
+_UNSEEN = "script|style|noscript|template|title|svg|iframe|object|textarea|select|button"
+# A head may lack its end tag; then only the elements above are taken out of it.
+_HEAD = r"<head(?=[\s>])(?:[^<]|<(?!body\b|/head\b))*+</head\s*>"
+_SKIP = re.compile(rf"<!--.*?(?:-->|\Z)|{_HEAD}|<({_UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>", re.I | re.S)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("nav header footer aside form menu dialog".split())
 _MAIN = frozenset("article main".split())
 _HINT = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# "has-sidebar" or "layout-with-sidebar" tells what else is on the page, not what the element is.
 _NAMED_FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?<!\bhas[_-])(?<!with[_-])(?<!\bno[_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|consent|cookies?|disqus|footer|header|masthead|menu|modal|nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I,
 )
 
@@ -89,19 +92,17 @@ _NAMED_FURNITURE = re.compile(
 def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
     """Blocks of a page in order: text, words, link density and what surrounds it (see ``LABELLED_BLOCKS``)."""
     page = _SKIP.sub(" ", page)
-    blocks: list[tuple[str, int, float, int]] = []
+    found: list[tuple[str, int, float, list[_Element]]] = []
     parts: list[str] = []
     linked, link_depth = 0, 0
-    opened: list[tuple[str, int]] = []
+    opened: list[_Element] = []
+    main_began = False
 
     def close_block() -> None:
         nonlocal linked
         words = html.unescape("".join(parts)).split()
         if words:
-            # Furniture inside an article is furniture; an article's own header is not.
-            kinds = [kind for _, kind in opened if kind]
-            around = -1 if -1 in kinds else 1 if kinds else 0
-            blocks.append((" ".join(words), len(words), min(1.0, linked / len(words)), around))
+            found.append((" ".join(words), len(words), min(1.0, linked / len(words)), opened.copy()))
         parts.clear()
         linked = 0
 
@@ -129,26 +130,45 @@ def text_blocks(page: str) -> list[tuple[str, int, float, int]]:
             link_depth = 0
         if closing:
             for depth in range(len(opened) - 1, -1, -1):
-                if opened[depth][0] == name:
+                if opened[depth].name == name:
                     del opened[depth:]
                     break
         elif name not in _VOID and name not in _INLINE and not attributes.endswith("/"):
-            in_main = any(kind == 1 for _, kind in opened)
-            opened.append((name, _kind(name, attributes, in_main)))
+            if name in _MAIN:
+                # What holds the main element or the page's first article is a wrapper, whatever its
+                # name.  Later articles can be comments or teasers, so there the name counts.
+                if name == "main" or not main_began:
+                    for element in opened:
+                        if element.only_named:
+                            element.kind = 0
+                main_began |= all(element.kind != -1 for element in opened)
+            in_main = any(element.kind == 1 for element in opened)
+            opened.append(_Element(name, attributes, in_main))
     if at < len(page):
         add(page[at:].partition("<")[0] if re.match(r"[^<]*<[a-zA-Z/!][^>]*\Z", page[at:]) else page[at:])
     close_block()
-    return blocks
+    return [(*block, _around(elements)) for *block, elements in found]
 
 
-def _kind(name: str, attributes: str, in_main: bool) -> int:
-    if name in ("html", "body"):
-        return 0
-    if name in _FURNITURE and not (name == "header" and in_main):
-        return -1
-    if attributes and any(_NAMED_FURNITURE.search("".join(filter(None, hint))) for hint in _HINT.findall(attributes)) and not (name == "header" and in_main) and name not in _MAIN:
-        return -1
-    return 1 if name in _MAIN else 0
+class _Element:
+    """An open element: ``kind`` is -1 for page furniture, 1 for an article or main element, else 0."""
+
+    __slots__ = ("kind", "name", "only_named")
+
+    def __init__(self, name: str, attributes: str, in_main: bool):
+        self.name, self.kind, self.only_named = name, int(name in _MAIN), False
+        if name in ("html", "head", "body") or name in _MAIN or (name == "header" and in_main):
+            return
+        if name in _FURNITURE:
+            self.kind = -1
+        elif attributes and any(_NAMED_FURNITURE.search("".join(filter(None, hint))) for hint in _HINT.findall(attributes)):
+            self.kind, self.only_named = -1, True
+
+
+def _around(elements: list[_Element]) -> int:
+    """Furniture inside an article is furniture; an article's own header is not."""
+    kinds = {element.kind for element in elements}
+    return -1 if -1 in kinds else int(1 in kinds)
 
 
 def neighbour_features(blocks: list[tuple[str, int, float, int]]) -> np.ndarray:

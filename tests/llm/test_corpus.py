@@ -181,6 +181,18 @@ def test_page_text_leaves_furniture_out():
     assert webtext.main_text(None, webtext.train_block_tree()) == ""
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "layout-with-sidebar", "sidebar-left"])
+def test_a_wrapper_named_for_its_sidebar_keeps_the_article(name):
+    page = f"<body><div class='{name}'><div class=sidebar><p>Links</div><article><h1>Tea</h1><p>A short line.</article><div class=comments><article><p>I disagree.</article></div></div>"
+    assert webtext.main_text(page, webtext.train_block_tree()) == "Tea\n\nA short line."
+
+
+@pytest.mark.parametrize("end", ["</head><body>", "<body>", ""])
+def test_a_head_without_end_tag_does_not_take_the_page(end):
+    page = f"<html><head id=header><meta charset=utf-8><title>Tea | Site</title><style>p {{}}</style>{end}<article><h1>Tea</h1><p>A short line.</article>"
+    assert webtext.main_text(page, webtext.train_block_tree()) == "Tea\n\nA short line."
+
+
 def test_top_k_matches_full_scan(spark):
     draw = random.Random(3)
     rows = [(i, [draw.uniform(-1, 1) for _ in range(6)]) for i in range(60)] + [(60, None), (61, [float("nan")] * 6), (62, [0.5] * 6), (63, [0.5] * 6)]
