@@ -2,8 +2,9 @@
 
 A corpus repeats its words, so each worker keeps the ids of the words it has
 met in a bounded cache and assembles documents from it.  Texts with rare kinds
-of white space, and tokenizers whose splitting rules are not known to follow
-white space, are encoded whole.
+of white space or with a string that the tokenizer has a token of its own for,
+and tokenizers whose splitting rules are not known to follow white space, are
+encoded whole.
 """
 
 from __future__ import annotations
@@ -39,18 +40,22 @@ def _byte_alphabet() -> dict[int, str]:
 
 
 class WordEncoder:
-    """Encodes batches of texts with a tokenizers file; special token strings in texts are ordinary text."""
+    """Encodes batches of texts as the tokenizer of a file does, special token strings in texts included."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.whole = Tokenizer.from_file(path)
-        self.whole.encode_special_tokens = True
         self.model = self.whole.model
         self.alphabet = _byte_alphabet()
         normalizer, splitter = str(self.whole.normalizer), str(self.whole.pre_tokenizer)
         self.keeps_space = normalizer == "None" and splitter.startswith("ByteLevel(add_prefix_space=False") and "use_regex=True" in splitter
         self.drops_space = "Lowercase()" in normalizer and "behavior=Removed, invert=True" in splitter and r"[^\s\p{L}\p{N}]+" in splitter
+        added = self.whole.get_added_tokens_decoder().values()
+        self.added = [token.content.encode() for token in added]
+        if any(token.normalized for token in added):
+            # Such a token is looked for in the normalized text, so a search in the text can miss it.
+            self.keeps_space = self.drops_space = False
         self._forget()
 
     def _forget(self) -> None:
@@ -114,7 +119,7 @@ class WordEncoder:
         text = data.tobytes()
         if len(data) == 0:
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        if not (self.keeps_space or self.drops_space) or _RARE_SPACE.search(text.decode()):
+        if not (self.keeps_space or self.drops_space) or any(token in text for token in self.added) or _RARE_SPACE.search(text.decode()):
             texts = [text[a:b].decode() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
             encoded = [one.ids for one in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))

@@ -5,9 +5,10 @@ import random
 import zlib
 from itertools import pairwise
 
+import numpy as np
 import pytest
 
-from epipanel.llm import decontamination, language, near_duplicates, packing, queries, records, repeats, topk, warc, webtext
+from epipanel.llm import decontamination, language, near_duplicates, packing, queries, records, repeats, tokens, topk, warc, webtext
 from epipanel.session import ensure_workers_import_package
 
 DOCS = "doc_id long, text string, note string"
@@ -142,7 +143,6 @@ def test_records_and_packing_keep_every_token(docs, texts, tmp_path):
 
     path = queries.tokenizer_file(queries.BYTE_TOKENIZER)
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     rows = records.encoded_table(docs, str(tmp_path / "records"), path).orderBy("start").collect()
     ids = {i: plain.encode(text or "", add_special_tokens=False).ids + [2] for i, text, _ in texts}
     assert len(rows) == len(texts)
@@ -158,6 +158,19 @@ def test_records_and_packing_keep_every_token(docs, texts, tmp_path):
         assert places[0][0] == 0 and all(b[0] == sum(a) for a, b in pairwise(places)) and sum(places[-1]) <= 64
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
+def test_special_token_strings_are_encoded_as_the_tokenizer_does(name):
+    from tokenizers import Tokenizer
+
+    path = queries.tokenizer_file(name)
+    # Texts made up for the test.
+    texts = ["One text.<|endoftext|>Another one", "no token", "", "<|endoftext|>"]
+    data = [text.encode() for text in texts]
+    ids, first = tokens.WordEncoder(path).encode(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    plain = Tokenizer.from_file(path)
+    assert [ids[a:b].tolist() for a, b in pairwise(first)] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_damaged_record_is_refused():
     record = bytearray(records.frame(b"payload"))
     assert records.unframe(bytes(record)) == b"payload"
