@@ -33,6 +33,11 @@ _WORD = np.ones(256, bool)
 _WORD[9:14] = _WORD[32] = False
 
 
+def _row_name() -> Column:
+    """A 64-bit name for a row's id and text, as ids can be missing or repeated."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
+
+
 def _shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> list[np.ndarray]:
     """The distinct shingle hashes of each document, ascending; one for all words if there are fewer."""
     lowered = bt.lower_ascii(data)
@@ -71,22 +76,23 @@ def _parities(sets: list[np.ndarray]) -> pa.Array:
 
 
 def sketches(docs: DataFrame, *, words: int = WORDS, size: int = SKETCH) -> DataFrame:
-    """Per document ``n_shingles``, a hash ``set_id`` of its whole set, its ``sketch`` and its ``parity`` bits."""
+    """Per document its ``row``, ``n_shingles``, a hash ``set_id`` of its whole set, its ``sketch`` and its ``parity`` bits."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run, data, offsets in bt.slices(batches, "text"):
             sets = _shingle_sets(data, offsets, words)
             columns = [
                 run.column("doc_id"),
+                run.column("row"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 _set_ids(sets),
                 _lists([s[:size] for s in sets]),
                 _parities(sets),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "sketch", "parity"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "set_id", "sketch", "parity"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_id long, sketch array<long>, parity array<long>")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), _row_name().alias("row"), "text")
+    return rows.mapInArrow(sketch, "doc_id long, row long, n_shingles long, set_id long, sketch array<long>, parity array<long>")
 
 
 def full_sets(docs: DataFrame, *, words: int = WORDS) -> DataFrame:
@@ -179,8 +185,8 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, p
     """
     pairs = pairs.checkpoint()
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    examples = classes.select("id", "doc_id").join(ids, "id", "left_semi").checkpoint()
-    sets = full_sets(join_small(docs.select("doc_id", "text"), examples, "doc_id"), words=words).checkpoint()
+    examples = classes.select("id", "first.row").join(ids, "id", "left_semi").checkpoint()
+    sets = full_sets(join_small(docs.select(_row_name().alias("row"), "text"), examples, "row"), words=words).checkpoint()
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     joined = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
     return joined.where(_enough(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b").distinct()
@@ -239,8 +245,9 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
     their union in common; a group is what links connect, named by its smallest
     ``doc_id``, which is the one kept.  ``docs`` needs ``doc_id`` and ``text``; other
     columns are ignored.  Texts without words are groups of their own.  Rows that
-    repeat an id and text get the same result.  A row with a null id joins the group
-    of documents with the same set and is kept only if none of them has an id.
+    repeat an id and text get the same result.  Rows with a null id are compared like
+    others and kept only if no row of their group has an id; of different texts with
+    the same id in one group, one is kept.
 
     Documents with equal sets form one class, of which only one member is
     compared.  Large groups of similar classes are joined through a few members
@@ -248,13 +255,18 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
     listed.  The lists are sure to bring linked documents together from 70 per cent
     up; a lower ``percent`` is refused.
     """
+    return _grouped_rows(docs, words, percent, size, least_shared).drop("row")
+
+
+def _grouped_rows(docs: DataFrame, words: int, percent: int, size: int = SKETCH, least_shared: int = LEAST_SHARED) -> DataFrame:
+    """The result of ``near_duplicate_groups`` with the ``row`` that each line is about."""
     if not 70 <= percent < 100:
         raise ValueError("percent must be from 70 to 99")
     found = sketches(docs, words=words, size=size).checkpoint()
     classes = (
         found.where("n_shingles > 0")
         .groupBy(F.col("set_id").alias("id"))
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
+        .agg(F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row")).alias("first"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"))
         .checkpoint()
     )
     lists = inverted_lists(classes).checkpoint()
@@ -266,22 +278,21 @@ def near_duplicate_groups(docs: DataFrame, *, words: int = WORDS, percent: int =
         if not more.isEmpty():
             labels = connected_components(labels.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
-    placed = classes.select("id", "doc_id").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    names = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = placed.join(names, "component").select(F.col("id").alias("set_id"), "component_id")
-    component = F.coalesce("component_id", "doc_id")
-    results = found.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
-    return results.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+    placed = classes.select("id", "first").join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    names = placed.groupBy("component").agg(F.min("first").alias("kept"))
+    named = placed.join(names, "component").select(F.col("id").alias("set_id"), F.col("kept.doc_id").alias("component_id"), F.col("kept.row").alias("kept_row"))
+    results = found.select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("set_id")).alias("set_id")).join(named, "set_id", "left")
+    return results.select("doc_id", "row", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce(F.col("row") == F.col("kept_row"), F.lit(True)).alias("kept"))
 
 
 def keep_one_of_each_group(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of every near-duplicate group; the columns stay as they are."""
-    groups = near_duplicate_groups(docs, words=words, percent=percent).select(F.col("doc_id").alias("_id"), "kept").checkpoint()
-    dropped = groups.where("not kept and _id is not null").select("_id").distinct()
-    rest = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
-    repeated = groups.where("kept").groupBy("_id").count().where("count > 1").select("_id").checkpoint()
+    groups = _grouped_rows(docs, words, percent).select(F.col("row").alias("_row"), "kept").checkpoint()
+    dropped = groups.where("not kept").select("_row").distinct()
+    rest = docs.withColumn("_row", _row_name()).join(dropped, "_row", "left_anti")
+    repeated = groups.where("kept").groupBy("_row").count().where("count > 1").select("_row").checkpoint()
     if repeated.isEmpty():
-        return rest
-    # Rows that repeat a kept id are copies of it; only they are gathered.
-    twice = docs["doc_id"].eqNullSafe(repeated["_id"])
-    return rest.join(repeated, twice, "left_anti").union(rest.join(repeated, twice, "left_semi").dropDuplicates(["doc_id", "text"]))
+        return rest.select(docs.columns)
+    # Of rows that repeat a kept id and text one is enough; only they are gathered.
+    once = rest.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return rest.join(repeated, "_row", "left_anti").union(once).select(docs.columns)

@@ -126,6 +126,15 @@ def test_small_sets_with_a_larger_union_are_linked(spark):
     assert {row.doc_id: row.component_id for row in found} == {i: i - i % 2 for i in range(24)}
 
 
+def test_one_row_of_a_group_is_kept_whatever_the_ids(spark):
+    ensure_workers_import_package(spark)
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    # Copies without an id, near copies that all lack one, and an id on two unlike texts of which one is a copy.
+    rows = [(1, a), (None, a), (None, f"{a} more"), (None, b), (None, f"{b} more"), (2, c), (3, f"{c} more"), (3, d), (3, d)]
+    kept = near_duplicates.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert by_id((row.doc_id, row.text.split()[0]) for row in kept) == [(1, "a0"), (2, "c0"), (3, "d0"), (None, "b0")]
+
+
 def test_benchmark_windows_and_blocks_agree(spark, docs, texts):
     passage = " ".join(next(text for i, text, _ in texts if i == 100).split()[5:30])
     shouted = "".join(c.upper() if c.isascii() else c for c in passage)
