@@ -9,14 +9,22 @@ stored as Parquet.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epipanel.llm import decontamination, language, near_duplicates, packing, queries, repeats
 from epipanel.session import new_run_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    found = language.classify_language(docs, language.language_samples(docs))
+    """Drop documents whose language can't be told.
+
+    Languages are learned from the labels in ``lang``.  If no document has one, all
+    documents with a letter are kept.
+    """
+    samples = language.language_samples(docs)
+    if not samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.classify_language(docs, samples)
     return found.where("not rejected").select(docs.columns)
 
 

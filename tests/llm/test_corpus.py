@@ -8,6 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from epipanel.llm import decontamination, language, near_duplicates, packing, queries, records, repeats, tokens, topk, warc, webtext
 from epipanel.session import ensure_workers_import_package
 
@@ -232,3 +233,9 @@ def test_language_is_learned_on_other_documents(spark, data_root):
     found = language.classify_language(docs.where(language.held_out()).select("text", "lang"), samples).collect()
     assert sum(row.lang == row.lang_pred for row in found) >= 0.95 * len(found)
     assert language.Compressors(samples).classify("12 ..") == ("und", 0.0)
+
+
+def test_documents_without_any_language_label_are_kept(spark):
+    ensure_workers_import_package(spark)
+    docs = spark.createDataFrame([(1, "Some text", None), (2, "12 ..", None), (3, "é", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 3}
