@@ -150,13 +150,14 @@ def _fit_logistic(pdf: pd.DataFrame) -> pd.DataFrame:
     For each (r, t0) on a grid the best K has a closed form; the grid point
     with the smallest squared error is then refined on finer local grids.
     Values are scaled by their maximum so the search is the same at any size.
+    Without five values or a positive one there is no curve, only their number.
     """
-    pdf = pdf.sort_values("_d")
+    location = pdf["location"].iloc[0]
+    pdf = pdf.dropna(subset=["total_cases"]).sort_values("_d")
     t = pdf["_d"].to_numpy(dtype=float)
     y = pdf["total_cases"].to_numpy(dtype=float)
-    location = pdf["location"].iloc[0]
     if len(t) < 5 or not np.isfinite(y).all() or y.max() <= 0:
-        return pd.DataFrame({c: pd.Series([], dtype=object) for c in LOGISTIC_SCHEMA_COLUMNS})
+        return pd.DataFrame([{"location": location, "points": len(t)}], columns=LOGISTIC_SCHEMA_COLUMNS, dtype=object)
     scale = y.max()
     ys = y / scale
     t_lo, t_hi = t.min(), t.max()
@@ -196,9 +197,13 @@ LOGISTIC_SCHEMA_COLUMNS = [c.split()[0] for c in LOGISTIC_SCHEMA.split(", ")]
 
 
 def logistic_wave_fit(landed: DataFrame) -> DataFrame:
-    """Per location, the logistic curve that best fits its cumulative cases."""
+    """Per location, the logistic curve that best fits its cumulative cases.
+
+    Locations with fewer than five values, or without a positive one, have their
+    number of ``points`` and no parameters.
+    """
     ensure_workers_import_package(landed.sparkSession)
-    series = _daily_series(landed, ["total_cases"]).where(F.col("total_cases").isNotNull())
+    series = _daily_series(landed, ["total_cases"])
     return spread_by(series.select("location", "_d", "total_cases"), "location").groupBy("location").applyInPandas(
         _fit_logistic, LOGISTIC_SCHEMA
     )

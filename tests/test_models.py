@@ -70,6 +70,13 @@ def test_logistic_fit_recovers_a_clean_curve(spark):
     assert fit["r2"] > 0.999
 
 
+def test_logistic_fit_lists_locations_without_a_curve(spark):
+    values = {"Short": [5.0, 6.0, 7.0], "Zero": [0.0] * 8, "Empty": [None] * 6}
+    rows = [(name, _text(START + dt.timedelta(days=i)), 1.0, None, v) for name, series in values.items() for i, v in enumerate(series)]
+    found = {row.location: tuple(row)[1:] for row in models.logistic_wave_fit(_landed(spark, rows)).collect()}
+    assert found == {name: (n, None, None, None, None, None) for name, n in (("Short", 3), ("Zero", 8), ("Empty", 0))}
+
+
 def test_curve_clusters_separate_early_and_late_waves(spark):
     rows = []
     for n in range(6):
