@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epipanel.session import new_run_folder
 
-from . import decontamination, language, near_duplicates, packing, records, repeats, tokens, topk, warc, webtext
+from . import decontamination, exact_duplicates, language, lexical, near_duplicates, packing, records, repeats, tokens, topk, warc, webtext
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -94,3 +94,14 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing every repeated string of 200 bytes takes from each document."""
     return repeats.describe_repeats(table(spark, folder, "documents"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents with the same text, and the one of each that stays."""
+    return exact_duplicates.mark_exact_duplicates(table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty best documents for every benchmark item."""
+    target = new_run_folder(spark, "max-sketches")
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), target)
