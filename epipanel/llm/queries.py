@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from epipanel.session import new_run_folder
 
-from . import decontamination, exact_duplicates, language, lexical, near_duplicates, packing, records, repeats, tokens, topk, warc, webtext
+from . import collocations, decontamination, exact_duplicates, language, lexical, near_duplicates, packing, records, repeats, tokens, topk, warc, webtext
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -105,3 +105,8 @@ def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty best documents for every benchmark item."""
     target = new_run_folder(spark, "max-sketches")
     return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), target)
+
+
+def strongest_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations.collocations(table(spark, folder, "documents"))
