@@ -18,19 +18,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipanel.operators.joins import join_small
 from epipanel.plans import charts
-from epipanel.plans.reports import REPORTS
+from epipanel.plans.reports import REPORT_COLUMNS, REPORTS
+from epipanel.sources import store
 from epipanel.sources.extracts import (
     export_csv,
     export_headerless,
     headerless_schema,
+    read_export_lines,
     read_extract,
 )
 
@@ -155,6 +158,55 @@ def export_to_folders(
             future.result()
 
 
+def publish_reports(landed: DataFrame, root: str) -> str:
+    """Export all eleven reports as the current publication at ``root``; return its folder.
+
+    The folder holds one folder per report, named after it, with one headered CSV
+    file.  It becomes current only when every report is written, so readers never
+    see a mixture, and what a stopped run left is never read.  Any process may
+    publish to the same ``root``: earlier publications stop being current, and their
+    files stay until a retention job removes them.
+    """
+    spark = landed.sparkSession
+    version, folder = store.new_version(root)
+    # Independent small jobs; a few threads let Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        for done in [pool.submit(export_csv, fn(landed), f"{folder}/{name}") for name, fn in REPORTS.values()]:
+            done.result()
+    store.make_current(spark, root, version, folder)
+    return folder
+
+
+PUBLISHED_SCHEMA = "report string, line_no bigint, entity string, date date, measure string, value double"
+
+
+def read_publication(spark: SparkSession, root: str) -> DataFrame:
+    """The current publication at ``root``: a row per report, data line and exported number.
+
+    ``entity`` is the first exported column (location, continent or code); ``date`` is
+    NULL for reports without one.  Without a publication there are no rows.
+    """
+    folder = store.published_path(spark, root)
+    if folder is None:
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+    parts = []
+    for name, columns in REPORT_COLUMNS.items():
+        entity, *others = columns
+        measures = [c for c in others if c != "date"]
+        schema = ", ".join(f"`{c}` {'string' if c == entity else 'date' if c == 'date' else 'double'}" for c in columns)
+        lines = read_export_lines(spark, f"{folder}/{name}", schema)
+        parts.append(
+            lines.select(
+                F.lit(name).alias("report"),
+                "line_no",
+                F.col(entity).alias("entity"),
+                (F.col("date") if "date" in columns else F.lit(None).cast("date")).alias("date"),
+                F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in measures])),
+            )
+        )
+    return reduce(DataFrame.union, parts)
+
+
 # Report extracts that charting tools read headerless, with their column types.
 HEADERLESS_EXTRACTS = {
     "location_top_cases": ["string", "date", "double"],

@@ -30,7 +30,7 @@ CURATED_COLUMNS = PANEL_COLUMNS + ["received_at"]
 def refresh_panel(feed_lines: DataFrame, root: str, show_preview: bool = True) -> DataFrame:
     """Reload the panel at ``root`` from all files, fields mapped by position."""
     rows = feed.panel_rows_by_position(feed_lines)
-    path = store.publish(rows, root)
+    path = store.publish(rows, root, feed.delivered_ids(feed_lines))
     panel = rows.sparkSession.read.schema(PANEL_SCHEMA).parquet(path)
     if show_preview:
         panel.select("continent", "location", "total_cases").show(10)
@@ -40,25 +40,25 @@ def refresh_panel(feed_lines: DataFrame, root: str, show_preview: bool = True) -
 def refresh_panel_by_name(feed_lines: DataFrame, root: str) -> DataFrame:
     """Reload the panel at ``root`` mapping fields by header name."""
     rows = feed.panel_rows_by_name(feed_lines)
-    path = store.publish(rows, root)
+    path = store.publish(rows, root, feed.delivered_ids(feed_lines))
     return rows.sparkSession.read.schema(PANEL_SCHEMA).parquet(path)
 
 
 def load_with_quarantine(feed_lines: DataFrame, panel_root: str, quarantine_root: str) -> DataFrame:
-    """Publish the accepted rows as the panel and the rejected lines with reasons."""
-    store.publish(feed.panel_rows_by_position(feed_lines), panel_root)
+    """Publish the lines that pass every check as the panel, and the others with reasons."""
+    store.publish(feed.sound_panel_rows(feed_lines), panel_root, feed.delivered_ids(feed_lines))
     store.publish(feed.bad_lines(feed_lines), quarantine_root)
     return store.read_published(feed_lines.sparkSession, quarantine_root)
 
 
 def pending_names(spark: SparkSession, feed_files: DataFrame, feed_lines: DataFrame, root: str) -> DataFrame:
-    """Delivered file names not yet in the ledger that have lines to load."""
-    with_lines = join_small(
-        feed_files, feed_lines.where(F.col("line_no") == 1).select("file_id"), "file_id", "left_semi",
-        max_rows=2_000_000,
-    )
-    names = with_lines.select("file_name").distinct()
-    ledger = store.loaded_names(spark, root)
+    """Delivered file names that have lines to load and aren't in the stored panel yet."""
+    ids = feed.delivered_ids(feed_lines)
+    held = store.held_file_ids(spark, root)
+    if held is not None:
+        ids = ids.join(held, "file_id", "left_anti")
+    names = join_small(feed_files, ids, "file_id", "left_semi", max_rows=2_000_000).select("file_name").distinct()
+    ledger = store.later_loads(spark, root)
     if ledger is not None:
         names = names.join(ledger.select("file_name"), "file_name", "left_anti")
     return names
@@ -70,7 +70,9 @@ def append_new_files(feed_files: DataFrame, feed_lines: DataFrame, root: str) ->
     The pending names are written first, so the rows loaded and the names
     recorded come from the same set even if deliveries keep arriving.  A
     stop at any point leaves either a complete load with its ledger entry or
-    an unrecorded load that the next run replaces.
+    an unrecorded load that the next run replaces.  Rows that a full reload or
+    anyone else published at ``root`` before stay, and files held by that
+    version aren't loaded again.
     """
     spark = feed_files.sparkSession
     staged = f"{root}/pending/{store.new_id()}"
@@ -80,7 +82,7 @@ def append_new_files(feed_files: DataFrame, feed_lines: DataFrame, root: str) ->
         ids = join_small(feed_files, names, "file_name", "left_semi", max_rows=500_000).select("file_id")
         rows = feed.panel_rows_by_position(join_small(feed_lines, ids, "file_id", "left_semi", max_rows=2_000_000))
         store.append_load(rows, names, root)
-    return store.read_appended(spark, root, PANEL_SCHEMA)
+    return store.read_table(spark, root, PANEL_SCHEMA)
 
 
 def curate_panel(rows: DataFrame) -> DataFrame:

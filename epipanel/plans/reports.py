@@ -25,8 +25,8 @@ from epipanel.operators.ranking import bound_for_top_groups, top_k
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.schema import DEFAULT_EXCLUDED_GROUPS
 
-DEFAULT_LOCATION = "United States"
-DEFAULT_ISO_CODE = "USA"
+DEFAULT_LOCATION = "Renkalo Islands"
+DEFAULT_ISO_CODE = "QAAD"
 DEFAULT_DAY = dt.date(2021, 5, 2)
 DEFAULT_K = 10
 # Sample days of the trend report: 14 December 2020 and the 15th of each month of 2021.
@@ -200,6 +200,21 @@ REPORTS: dict[int, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     11: ("sampled_trend", sampled_trend),
 }
 
+# The columns each report exports.
+REPORT_COLUMNS: dict[str, list[str]] = {
+    "location_top_deaths": ["location", "date", "Deaths"],
+    "location_top_cases": ["location", "date", "Max_Total_Cases"],
+    "location_bottom_cases": ["location", "date", "Min_Total_Cases"],
+    "continent_peak_deaths": ["continent", "Total_Deaths"],
+    "continent_peak_cases": ["continent", "Max_cases"],
+    "continent_peak_vaccinations": ["continent", "Max_Total_vaccination"],
+    "snapshot_top_cases": ["location", "date", "Max_Total_Cases"],
+    "snapshot_bottom_cases": ["location", "date", "Min_Total_Cases"],
+    "global_bottom_cases": ["location", "date", "MinimumTotalCases"],
+    "global_top_cases": ["location", "date", "MaximumTotalCases"],
+    "sampled_trend": ["iso_code", "date", "NewCases", "Vaccinated", "Deaths"],
+}
+
 REPORTS_BY_NAME: dict[str, Callable[[DataFrame], DataFrame]] = {name: fn for name, fn in REPORTS.values()}
 
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from epipanel.plans import audit, batch, charts, ingest, models, rankings, reports, series, snapshots
-from epipanel.session import new_run_folder
-from epipanel.sources import feed, store
+from epipanel.session import new_run_folder, state_root
+from epipanel.sources import catalog, feed, store
 from epipanel.sources.extracts import (
     export_csv,
     export_headerless,
@@ -271,6 +271,10 @@ def approx_top_locations_by_rows(spark: SparkSession, tables: str, **params) ->
 # Loading the panel from delivered files.
 
 
+PANEL_BY_CONTINENT = """SELECT continent, count(*) AS panel_rows, max(total_deaths) AS Total_Deaths
+FROM {table} GROUP BY continent"""
+
+
 def _feed(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_table(spark, tables, name)
 
@@ -294,6 +298,19 @@ def quarantine_bad_lines(spark: SparkSession, tables: str, root: str | None = No
     return stored.select("file_id", "line_no", "reason")
 
 
+def table_sql(
+    spark: SparkSession, tables: str, table: str = "panel", statement: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Load the panel, store it as the SQL table ``table`` and answer ``statement`` over it.
+
+    By default: rows and largest cumulative deaths per continent.
+    """
+    root = root or new_run_folder(spark, "sql-panel")
+    ingest.refresh_panel(_feed(spark, tables, "feed_lines"), root, show_preview=False)
+    catalog.name_stored_panel(spark, table, root)
+    return catalog.query(spark, statement or PANEL_BY_CONTINENT.format(table=table))
+
+
 def csv_scan_inferred(spark: SparkSession, tables: str) -> DataFrame:
     """Per delivered file and header position, the type its values support."""
     return feed.infer_column_types(_feed(spark, tables, "feed_lines"))
@@ -369,6 +386,24 @@ def read_report_extract(spark: SparkSession, tables: str, out_dir: str | None =
     return read_extract(spark, out_dir, headerless_schema([T.StringType(), T.DoubleType()]))
 
 
+def extract_read_headered(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """Export report 11 with its header and read the folder back as named, typed columns."""
+    out_dir = out_dir or new_run_folder(spark, "extract-headered")
+    report = reports.sampled_trend(landed_reports(spark, tables))
+    export_csv(report, out_dir)
+    return read_extract(spark, out_dir, report.schema, header=True)
+
+
+def republish_reports(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Publish all reports in place of the previous publication and read them back.
+
+    Without ``root`` every process uses the same folder under the shared state folder.
+    """
+    root = root or f"{state_root(spark)}/published-reports"
+    batch.publish_reports(landed_reports(spark, tables), root)
+    return batch.read_publication(spark, root)
+
+
 def report_and_chart_run(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Delivered CSV to panel table, all reports exported and read back, then charts."""
     root = root or new_run_folder(spark, "report-and-chart-run")

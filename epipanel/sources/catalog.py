@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from epipanel.functions.csvtext import whole_number
 from epipanel.functions.dates import parse_day
 from epipanel.schema import PANEL_SCHEMA
+from epipanel.sources import store
 
 
 def register_view(df: DataFrame, name: str) -> None:
@@ -81,3 +82,34 @@ def insert_positional(df: DataFrame, name: str) -> None:
 def query(spark: SparkSession, sql: str, **params) -> DataFrame:
     """Run ``sql`` with named parameters (``:name`` markers)."""
     return spark.sql(sql, args=params or None)
+
+
+def _replace_entry(spark: SparkSession, name: str) -> None:
+    """Free ``name`` in the catalog without deleting data.
+
+    An earlier view or table over files elsewhere loses its entry only.  A managed
+    table, whose files would go with it, is renamed to ``<name>_until_<id>``.
+    """
+    spark.catalog.dropTempView(name)
+    if not spark.catalog.tableExists(name):
+        return
+    kind = spark.catalog.getTable(name).tableType
+    if kind == "MANAGED":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_until_{store.new_id().replace('-', '_')}")
+    else:
+        spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+
+def name_stored_panel(spark: SparkSession, name: str, root: str) -> None:
+    """Let SQL read the panel stored at ``root`` as the table ``name``.
+
+    The table has the 21 typed columns and replaces an earlier table or view of that
+    name.  It reads the files of the newest version in place; if loads were appended
+    since, a copy with their rows, as a table has one folder.  Call this after a load
+    to make its rows visible.
+    """
+    path, loads = store.published_path(spark, root), store.later_loads(spark, root)
+    if path is None or (loads is not None and not loads.isEmpty()):
+        path = store.publish(store.read_table(spark, root, PANEL_SCHEMA), f"{root}/for-sql")
+    _replace_entry(spark, name)
+    create_panel_table(spark, name, path)

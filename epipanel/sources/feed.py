@@ -128,14 +128,14 @@ def panel_rows_by_name(feed_lines: DataFrame) -> DataFrame:
     return rows.select(*_panel_columns(lambda _, name: F.try_element_at("fields", F.col(f"_i_{name}"))))
 
 
-def bad_lines(feed_lines: DataFrame) -> DataFrame:
-    """Every rejected line with its first failing check.
+def checked_lines(feed_lines: DataFrame) -> DataFrame:
+    """Every non-blank line with its fields and its first failing check as ``reason``.
 
     ``header``: the file's header does not have 21 fields (every non-blank
     line of that file, header included); ``width``: a data line without 21
     fields; ``date``: a non-empty date that is not a real month/day/year day;
     ``number``: a non-empty numeric field that is not a plain decimal number
-    (population must also be whole).
+    (population must also be whole).  A line that passes has no reason.
     """
     lines = split_lines(feed_lines).where(~F.col("blank"))
     widths = file_headers(lines).select("file_id", "header_width")
@@ -158,8 +158,23 @@ def bad_lines(feed_lines: DataFrame) -> DataFrame:
         .when(bad_date, F.lit("date"))
         .when(bad_number, F.lit("number"))
     )
-    checked = joined.select("file_id", F.col("line_no").cast("int").alias("line_no"), "text", reason.alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    return joined.select("file_id", F.col("line_no").cast("int").alias("line_no"), "text", "fields", reason.alias("reason"))
+
+
+def bad_lines(feed_lines: DataFrame) -> DataFrame:
+    """Every rejected line with its text and reason."""
+    return checked_lines(feed_lines).where(F.col("reason").isNotNull()).drop("fields")
+
+
+def sound_panel_rows(feed_lines: DataFrame) -> DataFrame:
+    """Panel rows of the data lines that pass every check, fields mapped by position."""
+    passed = checked_lines(feed_lines).where(F.col("reason").isNull() & (F.col("line_no") > 1))
+    return passed.select(*_panel_columns(lambda i, _: F.try_element_at("fields", F.lit(i + 1))))
+
+
+def delivered_ids(feed_lines: DataFrame) -> DataFrame:
+    """The ids of all files that have a header line."""
+    return feed_lines.where(F.col("line_no") == 1).select("file_id").distinct()
 
 
 def infer_column_types(feed_lines: DataFrame) -> DataFrame:

@@ -1,19 +1,23 @@
 """Stored tables that survive failed or repeated runs.
 
-Two layouts, both plain Parquet under a root folder on shared storage:
+A table is plain Parquet under a root folder on shared storage and grows in two
+ways, which may be mixed:
 
-* **Published table** (full reloads, upserts).  Each write goes to a new
+* **Published versions** (full reloads, upserts).  Each write goes to a new
   version folder; only after it completes is a row appended to the table's
   small ``_log`` dataset.  Readers take the newest logged version, so a
   reload that fails part-way leaves the previous table in place and a rerun
   simply publishes another complete version.
-* **Appended table** (incremental loads).  Each load writes its rows to its
+* **Appended loads** (incremental loads).  Each load writes its rows to its
   own folder and then appends the names of the files it loaded, with that
   folder, to the ``_ledger`` dataset.  Readers read exactly the folders the
   ledger lists.  A load that stops before its ledger entry is invisible and
   its files are loaded again by the next run, so no file is lost or counted
   twice.
 
+A published version replaces the earlier versions and all loads appended before it;
+``read_table`` reads the newest version with the loads that came after it.
+
 Nothing here deletes: older versions and abandoned load folders stay until
 an operator's retention job removes them.
 """
@@ -38,30 +42,56 @@ def new_id() -> str:
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The dataset at ``path``, None if there is none; any other failure is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
-def publish(df: DataFrame, root: str) -> str:
-    """Write ``df`` as a new complete version of the table at ``root``."""
-    spark = df.sparkSession
+def new_version(root: str) -> tuple[str, str]:
+    """Name and folder of a version that is yet to be written."""
     version = new_id()
-    path = f"{root}/versions/{version}"
-    df.write.mode("errorifexists").parquet(path)
+    return version, f"{root}/versions/{version}"
+
+
+def make_current(spark: SparkSession, root: str, version: str, path: str) -> None:
+    """Log a completely written version, which makes it the newest one."""
     entry = spark.createDataFrame([(version, path, dt.datetime.now(dt.timezone.utc))], LOG_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/_log")
+
+
+def publish(df: DataFrame, root: str, file_ids: DataFrame | None = None) -> str:
+    """Write ``df`` as a new complete version of the table at ``root``.
+
+    ``file_ids`` are the delivered files whose rows the version holds, so that a later
+    incremental load doesn't add them again.
+    """
+    version, path = new_version(root)
+    df.write.mode("errorifexists").parquet(path)
+    if file_ids is not None:
+        file_ids.select(F.col("file_id").cast("long")).write.parquet(f"{root}/held/{version}")
+    make_current(df.sparkSession, root, version, path)
     return path
 
 
+def _newest_version(spark: SparkSession, root: str) -> tuple[str | None, str | None]:
+    log = _read_or_none(spark, f"{root}/_log", LOG_SCHEMA)
+    newest = None if log is None else log.orderBy(F.desc("version")).select("version", "path").first()
+    return (newest["version"], newest["path"]) if newest else (None, None)
+
+
 def published_path(spark: SparkSession, root: str) -> str | None:
     """Folder of the newest published version, or None if none exists."""
-    log = _read_or_none(spark, f"{root}/_log", LOG_SCHEMA)
-    if log is None:
-        return None
-    newest = log.orderBy(F.desc("version")).select("path").first()
-    return newest["path"] if newest else None
+    return _newest_version(spark, root)[1]
+
+
+def held_file_ids(spark: SparkSession, root: str) -> DataFrame | None:
+    """Delivered files that the newest version says it holds."""
+    version, _ = _newest_version(spark, root)
+    return None if version is None else _read_or_none(spark, f"{root}/held/{version}", "file_id bigint")
 
 
 def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
@@ -94,6 +124,21 @@ def append_load(rows: DataFrame, names: DataFrame, root: str) -> str:
     return path
 
 
+def later_loads(spark: SparkSession, root: str) -> DataFrame | None:
+    """Ledger entries of the loads appended since the newest version; ids sort by time."""
+    ledger, (version, _) = loaded_names(spark, root), _newest_version(spark, root)
+    return ledger if ledger is None or version is None else ledger.where(F.col("load_id") > version)
+
+
+def read_table(spark: SparkSession, root: str, schema) -> DataFrame:
+    """The newest version of the table at ``root`` with every load appended since."""
+    loads, path = later_loads(spark, root), published_path(spark, root)
+    paths = [] if path is None else [path]
+    if loads is not None:
+        paths += sorted(row["path"] for row in loads.select("path").distinct().collect())
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
 def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     """All committed loads of the appended table at ``root``."""
     ledger = loaded_names(spark, root)

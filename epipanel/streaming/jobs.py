@@ -55,7 +55,7 @@ def feed_ingest(deliveries: DataFrame, feed_lines: DataFrame, root: str) -> Data
             batch.unpersist()
 
     run_until_caught_up(deliveries, handle, f"{root}/_checkpoint")
-    return store.read_appended(deliveries.sparkSession, f"{root}/panel", PANEL_SCHEMA)
+    return store.read_table(deliveries.sparkSession, f"{root}/panel", PANEL_SCHEMA)
 
 
 def panel_upsert(landed_rows: DataFrame, root: str) -> DataFrame:

@@ -70,7 +70,7 @@ def test_bottom_k_puts_nulls_first(spark):
 
 def test_sampled_trend_text_order(spark):
     # Made-up rows on dates whose text order differs from time order.
-    rows = [("USA", d, 1.0, 2.0, 3.0) for d in ("12/14/2020", "1/15/2021", "10/15/2021", "2/15/2021")]
+    rows = [("QAAD", d, 1.0, 2.0, 3.0) for d in ("12/14/2020", "1/15/2021", "10/15/2021", "2/15/2021")]
     landed = with_day(
         spark.createDataFrame(rows, "iso_code string, date string, new_cases double, people_vaccinated double, new_deaths double")
     )

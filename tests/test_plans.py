@@ -44,7 +44,7 @@ def test_day_filter_reaches_the_scan_as_text(spark, sf001):
 
 def test_location_filter_and_pruning(spark, sf001):
     plan = _plan(queries.location_top_deaths(spark, sf001))
-    assert "EqualTo(location,United States)" in plan
+    assert "EqualTo(location,Renkalo Islands)" in plan
     assert "ReadSchema: struct<location:string,date:string,total_deaths:double>" in plan
 
 

@@ -16,14 +16,14 @@ COLUMNS = (
 # Made-up rows for the test.
 ROWS = [
     # Two identical rows of one location-day.
-    ("USA", "North America", "United States", "5/1/2021", 100.0, 5.0, 10.0, 1.0, 50.0, 40.0),
-    ("USA", "North America", "United States", "5/1/2021", 100.0, 5.0, 10.0, 1.0, 50.0, 40.0),
+    ("QAAD", "North America", "Renkalo Islands", "5/1/2021", 100.0, 5.0, 10.0, 1.0, 50.0, 40.0),
+    ("QAAD", "North America", "Renkalo Islands", "5/1/2021", 100.0, 5.0, 10.0, 1.0, 50.0, 40.0),
     # One location-day with two values (a revision).
-    ("USA", "North America", "United States", "5/2/2021", 110.0, 10.0, 12.0, 2.0, 60.0, 45.0),
-    ("USA", "North America", "United States", "05/02/2021", 105.0, 10.0, 11.0, 2.0, 60.0, 45.0),
+    ("QAAD", "North America", "Renkalo Islands", "5/2/2021", 110.0, 10.0, 12.0, 2.0, 60.0, 45.0),
+    ("QAAD", "North America", "Renkalo Islands", "05/02/2021", 105.0, 10.0, 11.0, 2.0, 60.0, 45.0),
     # A day without cases, and a bad day text.
-    ("USA", "North America", "United States", "4/30/2021", None, 0.0, None, 0.0, None, None),
-    ("USA", "North America", "United States", "2/30/2021", 1.0, 1.0, 1.0, 1.0, None, None),
+    ("QAAD", "North America", "Renkalo Islands", "4/30/2021", None, 0.0, None, 0.0, None, None),
+    ("QAAD", "North America", "Renkalo Islands", "2/30/2021", 1.0, 1.0, 1.0, 1.0, None, None),
     # A second country in the continent, revised downwards later.
     ("CAN", "North America", "Canada", "5/1/2021", 300.0, 3.0, 30.0, 3.0, 70.0, 60.0),
     ("CAN", "North America", "Canada", "5/2/2021", 250.0, -50.0, 25.0, 0.0, 75.0, 61.0),
@@ -56,27 +56,27 @@ def rows(df):
 def test_top_deaths_keeps_copies(landed):
     got = rows(reports.location_top_deaths(landed))
     assert got == [
-        ("United States", MAY2, 12.0),
-        ("United States", MAY2, 11.0),
-        ("United States", MAY1, 10.0),
-        ("United States", MAY1, 10.0),
-        ("United States", None, 1.0),
-        ("United States", APR30, None),
+        ("Renkalo Islands", MAY2, 12.0),
+        ("Renkalo Islands", MAY2, 11.0),
+        ("Renkalo Islands", MAY1, 10.0),
+        ("Renkalo Islands", MAY1, 10.0),
+        ("Renkalo Islands", None, 1.0),
+        ("Renkalo Islands", APR30, None),
     ]
 
 
 def test_top_and_bottom_cases_collapse_days(landed):
     assert rows(reports.location_top_cases(landed)) == [
-        ("United States", MAY2, 110.0),
-        ("United States", MAY1, 100.0),
-        ("United States", None, 1.0),
-        ("United States", APR30, None),
+        ("Renkalo Islands", MAY2, 110.0),
+        ("Renkalo Islands", MAY1, 100.0),
+        ("Renkalo Islands", None, 1.0),
+        ("Renkalo Islands", APR30, None),
     ]
     assert rows(reports.location_bottom_cases(landed)) == [
-        ("United States", APR30, None),
-        ("United States", None, 1.0),
-        ("United States", MAY1, 100.0),
-        ("United States", MAY2, 105.0),
+        ("Renkalo Islands", APR30, None),
+        ("Renkalo Islands", None, 1.0),
+        ("Renkalo Islands", MAY1, 100.0),
+        ("Renkalo Islands", MAY2, 105.0),
     ]
 
 
@@ -98,7 +98,7 @@ def test_snapshot_top_excludes_income_groups_keeps_world(landed):
     names = [r[0] for r in got]
     assert names[:2] == ["World", "Low income"]
     assert "High income" not in names and None not in names
-    assert ("United States", MAY2, 110.0) in got
+    assert ("Renkalo Islands", MAY2, 110.0) in got
 
 
 def test_snapshot_bottom_drops_negative_keeps_zero_and_null_location(landed):
@@ -106,14 +106,14 @@ def test_snapshot_bottom_drops_negative_keeps_zero_and_null_location(landed):
     assert got[0] == ("Zeroland", MAY2, 0.0)
     assert ("Negland", MAY2, -5.0) not in got
     assert (None, MAY2, 7.0) in got
-    assert ("United States", MAY2, 105.0) in got
+    assert ("Renkalo Islands", MAY2, 105.0) in got
 
 
 def test_global_bottom_keeps_both_values_of_a_day(landed):
     got = rows(reports.global_bottom_cases(landed, k=20))
-    assert ("United States", MAY2, 105.0) in got and ("United States", MAY2, 110.0) in got
+    assert ("Renkalo Islands", MAY2, 105.0) in got and ("Renkalo Islands", MAY2, 110.0) in got
     assert got[0] == ("Zeroland", MAY2, 0.0)
-    assert len([r for r in got if r == ("United States", MAY1, 100.0)]) == 1
+    assert len([r for r in got if r == ("Renkalo Islands", MAY1, 100.0)]) == 1
 
 
 def test_global_top_takes_the_larger_value(landed):
@@ -123,7 +123,7 @@ def test_global_top_takes_the_larger_value(landed):
 
 def test_sampled_trend_repeats_once_and_missing_days_give_nothing(landed):
     got = rows(reports.sampled_trend(landed, dates=["2021-05-01", "2021-05-02", "2021-05-03"]))
-    assert got == [("USA", MAY1, 5.0, 40.0, 1.0), ("USA", MAY2, 10.0, 45.0, 2.0)]
+    assert got == [("QAAD", MAY1, 5.0, 40.0, 1.0), ("QAAD", MAY2, 10.0, 45.0, 2.0)]
 
 
 def test_reports_do_not_depend_on_partitioning(landed):

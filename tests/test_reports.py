@@ -38,13 +38,13 @@ def test_location_reports_on_a_real_location(spark, sf001, name, sql):
     loc = _location_with_most_rows(sf001)
     df = getattr(queries, name)(spark, sf001, location=loc)
     assert df.count() == 10
-    assert_matches(df, sf001, sql.replace("'United States'", "'" + loc.replace("'", "''") + "'"), ordered=True)
+    assert_matches(df, sf001, sql.replace("'Renkalo Islands'", "'" + loc.replace("'", "''") + "'"), ordered=True)
 
 
 def test_sampled_trend_on_world_code(spark, sf001):
     df = queries.sampled_trend(spark, sf001, iso_code="AGG_WLD")
     assert df.count() > 0
-    assert_matches(df, sf001, reports.SAMPLED_TREND_SQL.replace("'USA'", "'AGG_WLD'"), ordered=True)
+    assert_matches(df, sf001, reports.SAMPLED_TREND_SQL.replace("'QAAD'", "'AGG_WLD'"), ordered=True)
 
 
 def _landed_rows(spark, rows):
