@@ -74,3 +74,25 @@ def bound_for_top_groups(
         return None
     bound = sorted(first_seen.values(), reverse=descending)[k - 1]
     return F.col(value) >= F.lit(bound) if descending else F.col(value) <= F.lit(bound)
+
+
+def mean_ranks(df: DataFrame, keys: Sequence[str], value: str, name: str = "mean_rank") -> DataFrame:
+    """The rank of every distinct ``value`` within its group, equal values sharing their mean.
+
+    Returns ``keys``, ``value`` and ``name``, one row per distinct value; NULLs and NaNs have no
+    rank.  Rows are counted per value first.  The running count then goes over
+    narrow ranges of values, so a large group is ranked by many tasks.
+    """
+    v = F.col(value)
+    known = df.where(v.isNotNull() & ~F.isnan(v.cast("double")))
+    # Ranges in ascending order, about a hundredth of a value wide.
+    near = F.floor(F.log2(F.abs(v)) * 64).cast("long") + 100_000
+    band = F.when(v > 0, near).when(v < 0, -near).otherwise(0)
+    counts = known.groupBy(*keys, value).agg(F.count("*").alias("_rows")).withColumn("_band", band)
+    before_band = Window.partitionBy(*keys).orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = counts.groupBy(*keys, "_band").agg(F.sum("_rows").alias("_rows"))
+    bands = bands.select(*keys, "_band", F.coalesce(F.sum("_rows").over(before_band), F.lit(0)).alias("_before"))
+    inside = Window.partitionBy(*keys, "_band").orderBy(value)
+    running = counts.withColumn("_upto", F.sum("_rows").over(inside)).join(bands, [*keys, "_band"])
+    mean = F.col("_before") + F.col("_upto") - (F.col("_rows") - 1) / 2
+    return running.select(*keys, value, mean.alias(name))

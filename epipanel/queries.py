@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.plans import audit, batch, charts, ingest, models, rankings, reports, series, snapshots
+from epipanel.plans import audit, batch, charts, ingest, models, places, rankings, relations, reports, series, snapshots
 from epipanel.session import new_run_folder, state_root
 from epipanel.sources import catalog, feed, store
 from epipanel.sources.extracts import (
@@ -411,6 +411,29 @@ def report_and_chart_run(spark: SparkSession, tables: str, root: str | None = No
     return batch.report_and_chart_run(as_landed(panel), f"{root}/out")
 
 
+# Mended names, completed series and how they relate.
+
+
+def mend_location_names(spark: SparkSession, tables: str) -> DataFrame:
+    """The landed rows with every location under one name."""
+    return places.mend_location_names(read_table(spark, tables, "daily_reports"))
+
+
+def complete_daily_series(spark: SparkSession, tables: str) -> DataFrame:
+    """Every day of each location's span, cumulative counts carried over unreported days."""
+    return places.complete_daily_series(read_table(spark, tables, "daily_reports"))
+
+
+def regional_lead_lag(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """The lag that best aligns the case curves of neighbouring continents."""
+    return _landed_analysis(relations.regional_lead_lag, spark, tables, **params)
+
+
+def attribute_outcome_correlation(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank correlation of location attributes with cases, deaths and vaccination per inhabitant."""
+    return relations.attribute_outcome_correlation(read_table(spark, tables, "daily_reports"))
+
+
 # Epidemic models.
 
 
