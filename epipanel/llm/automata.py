@@ -30,9 +30,11 @@ def build(phrases: Iterable[tuple[tuple[bytes, ...], int]]) -> bytes:
         depth = 0
         while last and last[depth] == phrase[depth]:
             depth += 1
-        close(depth + 1)
+        if len(path) > depth + 1:
+            close(depth + 1)
         path[depth].append(phrase[depth])
-        path += [[word] for word in phrase[depth + 1 :]]
+        if len(phrase) > depth + 1:
+            path += [[word] for word in phrase[depth + 1 :]]
         path[-1].append(b"%d" % count)
         last = phrase
     close(1)

@@ -2,9 +2,10 @@
 
 Counting goes by length: single words, then pairs, then longer phrases, each time only
 phrases whose shorter parts are frequent.  Every task counts the phrases of its
-documents and packs them into automata, one per range of their first words' hash; the
-automata of a range then meet in one place and their counts add up.  What is frequent
-travels back to the tasks as a bitmap of fixed size.
+documents and packs them into automata, one per range of their first word's hash; the
+automata of a range then meet in one place and their counts add up.  Very common first
+words are dealt over several ranges by the word that follows.  What is frequent travels
+back to the tasks as a bitmap of fixed size.
 """
 
 from __future__ import annotations
@@ -12,11 +13,12 @@ from __future__ import annotations
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,9 @@ MAP_BITS = 26
 # Text bytes per range of first words, and words a task holds before it packs them.
 RANGE_BYTES = 1 << 22
 WORDS_HELD = 1 << 22
+# A first word with at least this share of all words is dealt out; there can be no
+# more than its inverse of them.
+COMMON_SHARE = 1 / 1000
 UNKNOWN = "und"
 
 # A-Z become lower case and tabs spaces; signs and line ends that part phrases become a byte no text holds.
@@ -74,11 +79,22 @@ def _ranges(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
     return ((hashes ^ (hashes >> np.uint64(31))) * _MIX >> np.uint64(20)).astype(np.int64) % n_ranges
 
 
-def _count(lang: str, vocabulary: list[bytes], codes: np.ndarray, longest: int, frequent: np.ndarray | None, known: int, n_ranges: int) -> Iterator[tuple[int, list[bytes], _Phrases]]:
+@dataclass
+class _Known:
+    """What is known of the phrases of up to ``length`` words before longer ones are counted."""
+
+    n_ranges: int
+    length: int = 0
+    # A bit for the place of every frequent phrase.
+    frequent: np.ndarray | None = None
+    # Over how many ranges the phrases that start with a very common word are dealt.
+    shares: dict[tuple[str, bytes], int] = field(default_factory=dict)
+
+
+def _count(lang: str, vocabulary: list[bytes], codes: np.ndarray, longest: int, known: _Known) -> Iterator[tuple[int, list[bytes], _Phrases]]:
     """Count phrases of 1 to ``longest`` words in a text of word numbers, where 0 is a break.
 
-    ``frequent`` tells which phrases of up to ``known`` words are frequent; longer
-    ones are counted only if they hold no other.
+    Phrases are counted only if all their parts of up to ``known.length`` words are frequent.
     """
     order = sorted(range(1, len(vocabulary)), key=vocabulary.__getitem__)
     words = [vocabulary[i] for i in order]
@@ -86,7 +102,8 @@ def _count(lang: str, vocabulary: list[bytes], codes: np.ndarray, longest: int,
     rank[order] = np.arange(len(order))
     text = rank[codes]
     hashes = _word_hashes(lang, words)
-    found = _Phrases([np.arange(len(words))], np.bincount(text[text >= 0], minlength=len(words)), hashes, _ranges(hashes, n_ranges))
+    found = _Phrases([np.arange(len(words))], np.bincount(text[text >= 0], minlength=len(words)), hashes, _ranges(hashes, known.n_ranges))
+    shares = np.array([known.shares.get((lang, word), 1) for word in words], np.uint64)
     at = text
     for length in range(1, longest + 1):
         if length > 1:
@@ -94,14 +111,17 @@ def _count(lang: str, vocabulary: list[bytes], codes: np.ndarray, longest: int,
             keys, places, counts = np.unique(at[both] * len(words) + text[both + length - 1], return_inverse=True, return_counts=True)
             first, last = np.divmod(keys, max(1, len(words)))
             joined = _joined_hashes(found.hashes[first], hashes[last])
-            ranges = _ranges(joined, n_ranges) if length == 2 else found.ranges[first]
+            if length == 2:
+                ranges = _ranges(hashes[first] + (hashes[last] >> np.uint64(32)) % shares[first], known.n_ranges)
+            else:
+                ranges = found.ranges[first]
             found = _Phrases([*(column[first] for column in found.words), last], counts, joined, ranges)
             at = np.full(len(at), -1, np.int64)
             at[both] = places
         yield length, words, found
-        if length <= known:
+        if length <= known.length:
             slots = _slots(found.hashes)
-            holds = frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
+            holds = known.frequent[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
             at = np.where((at >= 0) & (holds[at] == 1), at, -1) if len(holds) else at
 
 
@@ -115,17 +135,17 @@ def _packed(words: list[bytes], found: _Phrases) -> Iterator[tuple[int, bytes]]:
     edges = [0, *(np.flatnonzero(np.diff(ranges)) + 1).tolist(), len(order)]
     for start, end in zip(edges, edges[1:]) if len(order) else ():
         phrases = zip(*(column[start:end] for column in columns))
-        yield int(ranges[start]), automata.build(zip(phrases, counts[start:end]))
+        yield int(ranges[start]), zstandard.compress(automata.build(zip(phrases, counts[start:end])), 1)
 
 
-def _shard_counts(lengths: range, frequent: np.ndarray | None, n_ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _shard_counts(lengths: range, known: _Known) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Automata of the phrases in a task's documents, and its words per language as length 0."""
 
     def pack(texts: dict[str, list[np.ndarray]], indexes: dict[str, dict[bytes, int]]) -> Iterator[pa.RecordBatch]:
         for lang, parts in texts.items():
             codes = np.concatenate(parts)
             rows = [(0, 0, b"", int(np.count_nonzero(codes)))]
-            for length, words, found in _count(lang, list(indexes[lang]), codes, lengths[-1], frequent, lengths[0] - 1, n_ranges):
+            for length, words, found in _count(lang, list(indexes[lang]), codes, lengths[-1], known):
                 if length in lengths:
                     rows += [(length, part, data, 0) for part, data in _packed(words, found)]
             yield pa.RecordBatch.from_arrays(
@@ -158,7 +178,7 @@ def _add_up(least: int) -> Callable[[pa.Table], pa.Table]:
 
     def run(pieces: pa.Table) -> pa.Table:
         lang, length = pieces["lang"][0].as_py(), pieces["length"][0].as_py()
-        found = list(automata.union(pieces["automaton"].to_pylist(), length, least))
+        found = list(automata.union(map(zstandard.decompress, pieces["automaton"].to_pylist()), length, least))
         hashes = [_word_hashes(lang, [phrase[i] for phrase, _ in found]) for i in range(length)]
         return pa.table(
             {
@@ -183,6 +203,13 @@ def _frequent_map(phrases: DataFrame) -> np.ndarray:
     return found
 
 
+def _common_words(counted: DataFrame, words: DataFrame, n_ranges: int) -> dict[tuple[str, bytes], int]:
+    """Very common words with the number of ranges that their share of all words would fill."""
+    total = words.agg(F.sum("words")).first()[0] or 0
+    common = counted.where(F.col("count") >= max(1, total * COMMON_SHARE)).select("lang", "phrase", "count").collect()
+    return {(row.lang, row.phrase.encode()): 1 + row["count"] * n_ranges // total for row in common}
+
+
 def frequent_phrases(docs: DataFrame, least: int = FREQUENT, *, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
     """All phrases of up to five words that occur ``least`` times or more in a language.
 
@@ -191,15 +218,17 @@ def frequent_phrases(docs: DataFrame, least: int = FREQUENT, *, text: str = "tex
     """
     rows = docs.select(F.coalesce(lang, F.lit(UNKNOWN)).alias("lang"), F.coalesce(text, F.lit("")).alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    frequent, levels, words = None, [], None
+    known, levels, words = _Known(1 + size // RANGE_BYTES), [], None
     for lengths in (range(1, 2), range(2, 3), range(3, LONGEST + 1)):
-        pieces = rows.mapInArrow(_shard_counts(lengths, frequent, 1 + size // RANGE_BYTES), "lang string, length int, range long, automaton binary, words long")
+        pieces = rows.mapInArrow(_shard_counts(lengths, known), "lang string, length int, range long, automaton binary, words long")
         if words is None:
             pieces = pieces.checkpoint()
             words = pieces.where("length = 0").groupBy("lang").agg(F.sum("words").alias("words"))
         found = pieces.where("length > 0").groupBy("lang", "length", "range")
         levels.append(found.applyInArrow(_add_up(least), "lang string, length int, phrase string, count long, slot long").checkpoint())
-        frequent = _frequent_map(reduce(DataFrame.union, levels))
+        known.length, known.frequent = lengths[-1], _frequent_map(reduce(DataFrame.union, levels))
+        if not known.shares:
+            known.shares = _common_words(levels[0], words, known.n_ranges)
     return reduce(DataFrame.union, levels).drop("slot"), words
 
 
