@@ -25,7 +25,6 @@ CARRIER_BYTES = 4096
 MIN_SCORE = 0.001
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _BETWEEN_WORDS = re.compile(r"[\W\d_]+")
 
 
@@ -78,7 +77,7 @@ class Compressors:
         Long texts are compressed in chunks, or their own earlier text would soon
         serve as well as any dictionary.
         """
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         data = _words(text)
         if len(data) <= SHORT_BYTES:

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epipanel.operators.joins import join_small
+from epipanel.session import new_run_folder
 
 from . import bytetext as bt
 
@@ -276,6 +277,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     crowded = variants.where(F.col("n") > VARIANTS).select("gram").checkpoint()
     texts = _texts_of(candidates, docs)
     any_crowded = not crowded.isEmpty()
+    if any_crowded:
+        # Both ways below read the segments; without this, all documents would move twice.
+        folder = new_run_folder(docs.sparkSession, "repeated-segments")
+        texts.write.option("compression", "zstd").parquet(folder)
+        texts = docs.sparkSession.read.parquet(folder)
     sorted_here = join_small(texts, crowded, "gram", "left_anti") if any_crowded else texts
     repeated = sorted_here.repartition("gram").sortWithinPartitions("gram").mapInArrow(_sort_groups, "gram long, content long, spans array<struct<start: int, end: int>>")
     if any_crowded:

@@ -48,6 +48,16 @@ def _clean(value: str | None) -> str | None:
     return None if value is None else " ".join(value.split())
 
 
+def _host_and_path(url: str | None) -> tuple[str, str]:
+    """What a request for ``url`` asks of whom; an address that isn't well formed is split as it stands."""
+    try:
+        parts = urlsplit(url.replace("[", "").replace("]", "") if url else "")
+    except ValueError:
+        host, _, path = url.partition("://")[2].partition("/")
+        return host, f"/{path}"
+    return parts.netloc, (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+
+
 def _capture(page_id: int | None, url: str | None, html: str | None, original: int | None) -> bytes:
     """The three records of a page; ``original`` is the page whose response holds the payload, if another does."""
     payload = (html or "").encode("utf-8", "surrogatepass")
@@ -55,15 +65,14 @@ def _capture(page_id: int | None, url: str | None, html: str | None, original: i
     revisit = original is not None
     digest = digest_text(payload)
     response = f"urn:uuid:{uuid.uuid4()}" if revisit else _response_id(page_id, digest)
-    parts = urlsplit(url.replace("[", "").replace("]", "") if url else "")
-    path = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+    host, path = _host_and_path(url)
     status = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
     named = {"WARC_Target_URI": url, "WARC_Payload_Digest": f"sha1:{digest}"}
     if revisit:
         main = _record("revisit", response, status, **named, WARC_Refers_To=f"<{_response_id(original, digest)}>", WARC_Profile=_REVISIT_PROFILE, Content_Type="application/http;msgtype=response")
     else:
         main = _record("response", response, status + payload, **named, Content_Type="application/http;msgtype=response")
-    ask = f"GET {path} HTTP/1.1\r\nHost: {parts.netloc}\r\n\r\n".encode()
+    ask = f"GET {path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode()
     request = _record("request", f"urn:uuid:{uuid.uuid4()}", ask, WARC_Target_URI=url, WARC_Concurrent_To=f"<{response}>", Content_Type="application/http;msgtype=request")
     about = b"" if page_id is None else f"page-id: {page_id}\r\n".encode()
     metadata = _record("metadata", f"urn:uuid:{uuid.uuid4()}", about, WARC_Target_URI=url, WARC_Concurrent_To=f"<{response}>", Content_Type="application/warc-fields")

@@ -198,6 +198,23 @@ def test_archives_round_trip(spark, tmp_path):
     assert found[3].payload_digest == warc.digest_text("<p>é</p>".encode())
 
 
+def test_addresses_that_are_not_well_formed_are_archived(spark, tmp_path):
+    ensure_workers_import_package(spark)
+    # Made-up addresses that a URL parser refuses or reads in its own way.
+    urls = ["http://a\u2100b/x y", "http://[::1/", "no address", "", None, "http://ok/p?q=1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").selectExpr("*", "concat('<p>', page_id) AS html")
+    files = warc.write_archives(pages, str(tmp_path / "odd-addresses"))
+    found = warc.page_captures(warc.assemble_captures(warc.read_records(files, str(tmp_path / "odd-addresses"), with_payload=False)))
+    assert sorted(row.page_id for row in found.collect()) == list(range(len(urls)))
+
+
+@pytest.mark.parametrize("text", ["12 ½", "²", "Ⅷ", " _ ", "", None])
+def test_texts_without_a_letter_have_no_language(text):
+    known = language.Compressors({"en": b"the cat sat on the mat " * 40, "de": b"die katze sitzt auf der matte " * 40})
+    assert known.classify(text) == ("und", 0.0)
+    assert known.classify("the cat ½")[0] in {"en", "de"}
+
+
 def test_page_text_leaves_furniture_out():
     page = "<nav><a href=x>Home</a></nav><article><h1>Tea &amp; cake</h1><p>A  short\nline.<p>More</article><div class=comments><p>I disagree.</div><footer>c"
     assert webtext.main_text(page, webtext.train_block_tree()) == "Tea & cake\n\nA short line.\n\nMore"
