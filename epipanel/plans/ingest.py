@@ -121,11 +121,13 @@ def upsert_curated(
     """Merge landed ``rows`` into the curated table at ``root``; return it.
 
     Rows without a location or valid day go to ``quarantine_root`` under
-    ``batch_name`` (recorded once, so a retried batch adds nothing twice).
+    ``batch_name``, by default one made of their content.  A name is recorded once,
+    so a repeated batch adds nothing.
     """
     spark = rows.sparkSession
     if quarantine_root is not None:
-        store.append_once(rows_without_key(rows).drop("day"), quarantine_root, batch_name or store.new_id())
+        rejected = rows_without_key(rows).drop("day")
+        store.append_once(rejected, quarantine_root, batch_name or store.content_name(rejected))
     # Landed rows in the curated shape, merged with the stored rows in one
     # curation: the stored row of a key is just one more arrival of it.
     incoming = rows.select(

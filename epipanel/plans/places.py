@@ -117,3 +117,41 @@ SELECT a.location, a.date, d.day IS NOT NULL AS reported, {", ".join(DAILY_MEASU
        {", ".join(f"last_value({m} IGNORE NULLS) OVER w AS {m}" for m in CUMULATIVE_MEASURES)}
 FROM a LEFT JOIN d ON a.location = d.location AND a.date = d.day
 WINDOW w AS (PARTITION BY a.location ORDER BY a.date)"""
+
+
+CONSISTENT_MEASURES = ["total_cases", "total_deaths", "total_vaccinations"]
+
+
+def consistent_daily_counts(landed: DataFrame) -> DataFrame:
+    """Daily counts that are never negative, leave no day out and add up to the newest total.
+
+    One row per location, measure and day from its first to its last value.  A later,
+    lower total corrects the earlier ones; over days without a value the total rises
+    by equal steps.  ``landed`` are landed rows; their names are mended first.
+    """
+    days = collapse_days(with_day(mend_location_names(landed)), CONSISTENT_MEASURES)
+    measures = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in CONSISTENT_MEASURES]))
+    values = days.select("location", "day", measures).where("value IS NOT NULL")
+    by_day = Window.partitionBy("location", "measure").orderBy("day")
+    onwards = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    totals = values.select("location", "measure", "day", F.min("value").over(onwards).alias("total"))
+    # A value also covers the days since the one before it.
+    before, day_before = F.lag("total").over(by_day), F.lag("day").over(by_day)
+    steps = totals.select("*", F.coalesce(before, F.lit(0.0)).alias("_before"), F.coalesce(day_before, F.date_sub("day", 1)).alias("_since"))
+    step = (F.col("total") - F.col("_before")) / F.date_diff("day", "_since")
+    every = steps.select("*", step.alias("daily"), F.explode(F.sequence(F.date_add("_since", 1), F.col("day"))).alias("date"))
+    cumulative = F.when(F.col("date") == F.col("day"), F.col("total")).otherwise(F.col("_before") + F.col("daily") * F.date_diff("date", "_since"))
+    return every.select("location", "measure", "date", cumulative.alias("cumulative"), "daily")
+
+
+CONSISTENT_DAILY_COUNTS_SQL = f"""{MENDED_CTE},
+vals AS (SELECT location, day, measure, max(value) AS value FROM (SELECT *, {DAY_SQL} AS day FROM m)
+      UNPIVOT (value FOR measure IN ({", ".join(CONSISTENT_MEASURES)}))
+      WHERE location IS NOT NULL AND day IS NOT NULL GROUP BY ALL),
+totals AS (SELECT location, measure, day, min(value) OVER (PARTITION BY location, measure ORDER BY day DESC) AS total FROM vals),
+alldays AS (SELECT location, measure, unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))::DATE AS date FROM totals GROUP BY location, measure),
+between_values AS (SELECT a.*, coalesce(l.total, 0) AS low, coalesce(l.day, a.date - 1) AS since, h.total AS high, h.day AS until
+      FROM alldays a ASOF LEFT JOIN totals l ON a.location = l.location AND a.measure = l.measure AND a.date > l.day
+      ASOF JOIN totals h ON a.location = h.location AND a.measure = h.measure AND a.date <= h.day)
+SELECT location, measure, date, CASE WHEN date = until THEN high ELSE low + (high - low) / (until - since) * (date - since) END AS cumulative,
+       (high - low) / (until - since) AS daily FROM between_values"""

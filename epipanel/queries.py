@@ -15,9 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from epipanel.plans import audit, batch, charts, ingest, models, places, rankings, relations, reports, series, snapshots
+from epipanel.plans import (
+    audit,
+    batch,
+    briefing,
+    charts,
+    history,
+    hospitals,
+    ingest,
+    models,
+    places,
+    rankings,
+    relations,
+    reports,
+    series,
+    snapshots,
+)
 from epipanel.session import new_run_folder, state_root
-from epipanel.sources import catalog, feed, store
+from epipanel.sources import catalog, feed
 from epipanel.sources.extracts import (
     export_csv,
     export_headerless,
@@ -342,12 +357,11 @@ def curate_panel_upsert(spark: SparkSession, tables: str, root: str | None = Non
     root = root or new_run_folder(spark, "curated-panel")
     landed = landed_reports(spark, tables)
     arrival_year = F.year(audit.utc_date("received_at"))
-    run = store.new_id()
     years = sorted(r[0] for r in landed.select(arrival_year).distinct().collect())
     curated = None
     for year in years:
         batch = landed.where(arrival_year == year)
-        curated = ingest.upsert_curated(batch, f"{root}/curated", f"{root}/quarantine", batch_name=f"{run}-year-{year}")
+        curated = ingest.upsert_curated(batch, f"{root}/curated", f"{root}/quarantine")
     if curated is None:
         return ingest.curate_panel(landed)
     return curated
@@ -434,6 +448,35 @@ def attribute_outcome_correlation(spark: SparkSession, tables: str) -> DataFrame
     return relations.attribute_outcome_correlation(read_table(spark, tables, "daily_reports"))
 
 
+def consistent_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Daily counts that are never negative and add up to the newest cumulative count."""
+    return places.consistent_daily_counts(read_table(spark, tables, "daily_reports"))
+
+
+def hospital_capacity_pressure(spark: SparkSession, tables: str, **params) -> DataFrame:
+    """Bed and intensive-care occupancy per location and day."""
+    return hospitals.hospital_capacity_pressure(read_table(spark, tables, "hospital_reports"), **params)
+
+
+def situation_report(spark: SparkSession, tables: str, out_dir: str | None = None, **params) -> DataFrame:
+    """Each location's cases, deaths, fatality, vaccination and hospital pressure as of one day."""
+    landed, beds = read_table(spark, tables, "daily_reports"), read_table(spark, tables, "hospital_reports")
+    result = briefing.situation_report(landed, beds, **params)
+    if out_dir is not None:
+        export_csv(result.orderBy("location"), out_dir)
+    return result
+
+
+def panel_history(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
+    """Every published version of each location-day with the time it was valid.
+
+    With a ``root`` of its own, each run adds the rows that landed since the last one.
+    """
+    root = root or new_run_folder(spark, "panel-history")
+    history.record_arrivals(landed_reports(spark, tables), root)
+    return history.panel_history(spark, root)
+
+
 # Epidemic models.
 
 

@@ -148,6 +148,13 @@ def read_appended(spark: SparkSession, root: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*sorted(paths))
 
 
+def content_name(rows: DataFrame) -> str:
+    """A batch name that the same rows always get, in whatever order they come."""
+    hashed = F.xxhash64(*rows.columns).cast("decimal(20, 0)")
+    found = rows.agg(F.count("*").alias("n"), F.sum(hashed).alias("sum")).first()
+    return f"rows-{found.n}-{found['sum'] or 0}"
+
+
 def append_once(rows: DataFrame, root: str, batch_name: str) -> bool:
     """Append ``rows`` as the load named ``batch_name`` unless it is already recorded.
 
