@@ -140,7 +140,7 @@ def daily_top_cases(
     lateness_days: int,
     k: int = DEFAULT_K,
     exclude: Sequence[str] = DEFAULT_EXCLUDED_GROUPS,
-    close_open_days_at_end: bool = True,
+    with_open_days: bool = True,
 ) -> DataFrame:
     """Per day, the k locations with most cumulative cases among rows landed in time.
 
@@ -148,9 +148,9 @@ def daily_top_cases(
     excluded, and it landed before the end of its day's window.  Each batch
     merges per-(day, location) maxima into the state table, advances the
     arrival clock, and emits (once, by day ledger) the rankings of days
-    whose window has closed.  With ``close_open_days_at_end`` the days still
-    open when the input is exhausted are ranked too, since a finished input
-    cannot deliver more rows.
+    whose window has closed.  With ``with_open_days`` the result also ranks the
+    days that are still open, by the rows so far.  Those rankings aren't stored:
+    rows that a later run finds still count.
     """
     spark = landed_rows.sparkSession
     state_root = f"{root}/state"
@@ -166,19 +166,20 @@ def daily_top_cases(
             & (F.col("received_at") < window_end(F.col("day"), lateness_days))
         )
 
-    def emit(days_to_rank: DataFrame) -> None:
-        state = store.read_published(spark, state_root)
-        if state is None:
-            return
+    def not_emitted(days: DataFrame) -> DataFrame:
         emitted = store.loaded_names(spark, emitted_root)
-        todo = days_to_rank
-        if emitted is not None:
-            done = emitted.select(F.col("file_name").alias("_name"))
-            todo = todo.join(done, F.date_format("date", "yyyy-MM-dd") == F.col("_name"), "left_anti")
-        ranked = top_k_per_group(
-            state.join(todo, "date", "left_semi"), ["date"], [F.desc_nulls_last("Max_Total_Cases"), F.asc("location")], k
-        ).select("date", "rank", "location", "Max_Total_Cases")
-        ranked = ranked.persist()
+        if emitted is None:
+            return days
+        done = emitted.select(F.col("file_name").alias("_name"))
+        return days.join(done, F.date_format("date", "yyyy-MM-dd") == F.col("_name"), "left_anti")
+
+    def ranking(state: DataFrame) -> DataFrame:
+        order = [F.desc_nulls_last("Max_Total_Cases"), F.asc("location")]
+        return top_k_per_group(state, ["date"], order, k).select("date", "rank", "location", "Max_Total_Cases")
+
+    def emit(state: DataFrame, days_to_rank: DataFrame) -> None:
+        todo = not_emitted(days_to_rank)
+        ranked = ranking(state.join(todo, "date", "left_semi")).persist()
         try:
             names = todo.select(F.date_format("date", "yyyy-MM-dd").alias("file_name")).distinct()
             if not names.isEmpty():
@@ -207,7 +208,7 @@ def daily_top_cases(
             now = store.read_published(spark, clock_root).first()["t"]
             is_closed = window_end(F.col("date"), lateness_days) <= F.lit(now)
             current = store.read_published(spark, state_root)
-            emit(current.select("date").distinct().where(is_closed))
+            emit(current, current.select("date").distinct().where(is_closed))
             # Closed days are ranked and can take no more rows: keep only open days.
             if not current.where(is_closed).isEmpty():
                 store.publish(current.where(~is_closed), state_root)
@@ -215,11 +216,9 @@ def daily_top_cases(
             batch.unpersist()
 
     run_until_caught_up(landed_rows, handle, f"{root}/_checkpoint")
-    if close_open_days_at_end:
-        state = store.read_published(spark, state_root)
-        if state is not None:
-            emit(state.select("date").distinct())
-    return store.read_appended(spark, emitted_root, RANKING_SCHEMA)
+    closed = store.read_appended(spark, emitted_root, RANKING_SCHEMA)
+    state = store.read_published(spark, state_root) if with_open_days else None
+    return closed if state is None else closed.unionByName(ranking(not_emitted(state)))
 
 
 def report_requests(requests: DataFrame, landed: DataFrame, root: str, out_root: str, show: bool = False) -> DataFrame:

@@ -168,3 +168,33 @@ def test_request_stream_rerun_changes_nothing(spark, odd, scratch):
     again = queries.stream_report_requests(spark, odd, root=root)
     _same(first, again)
     _same(again, batch.request_status(read_table(spark, odd, "report_requests")))
+
+
+def test_daily_top_stream_counts_rows_that_a_later_run_finds(spark, scratch, odd):
+    from pyspark.sql import functions as F
+
+    from epipanel.plans import rankings
+
+    schema = pq.read_schema(f"{odd}/daily_reports.parquet")
+    landing, root = scratch / "landing-top-resumed", str(scratch / "s-top-resumed")
+    landing.mkdir()
+    # Made-up deliveries: the leader of 1 May lands two days later, within the window of three days.
+    runs = [[("A", "5/1/2021", 10.0, _ts(1, 9)), ("B", "5/1/2021", 5.0, _ts(1, 9))], [("C", "5/1/2021", 90.0, _ts(3)), ("A", "5/3/2021", 12.0, _ts(3))]]
+    runs.append([("A", "5/9/2021", 15.0, _ts(9)), ("D", "5/1/2021", 999.0, _ts(9))])
+    for n, rows in enumerate(runs):
+        _write(landing, f"part-{n}.parquet", rows, schema)
+        got = jobs.daily_top_cases(stream_table(spark, str(landing)), root, lateness_days=3, k=2)
+        landed = with_day(spark.read.parquet(str(landing)))
+        _same(got, rankings.daily_top_locations(landed.where(F.col("received_at") < jobs.window_end(F.col("day"), 3)), k=2))
+    assert got.where("rank = 1 AND date = '2021-05-01'").first().location == "C"
+
+
+def test_curating_the_same_rows_again_changes_nothing(spark, odd, scratch):
+    from epipanel.sources import store
+
+    root = str(scratch / "curated-again")
+    first = sorted(map(str, queries.curate_panel_upsert(spark, odd, root).collect()))
+    rejected = store.read_appended(spark, f"{root}/quarantine", read_table(spark, odd, "daily_reports").schema).count()
+    assert rejected == with_day(read_table(spark, odd, "daily_reports")).where("location IS NULL OR day IS NULL").count() > 0
+    assert sorted(map(str, queries.curate_panel_upsert(spark, odd, root).collect())) == first
+    assert store.read_appended(spark, f"{root}/quarantine", read_table(spark, odd, "daily_reports").schema).count() == rejected
