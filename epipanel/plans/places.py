@@ -48,7 +48,8 @@ def mend_location_names(landed: DataFrame) -> DataFrame:
     NULL.  No row is lost or added, and mending the result again changes nothing.
     """
     text = _trimmed(F.col("location"))
-    counted = landed.groupBy("iso_code", "location").agg(F.count("*").alias("rows"))
+    # A row per landed text and code; kept, as both votes and their size checks read it.
+    counted = landed.groupBy("iso_code", "location").agg(F.count("*").alias("rows")).persist()
     counted = counted.withColumn("_clean", text).where("_clean <> ''").withColumn("_name", F.lower("_clean"))
 
     written_clean = counted.where(F.col("location") == F.col("_clean"))

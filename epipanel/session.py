@@ -33,18 +33,13 @@ def build_session(app_name: str = "epipanel", master: str | None = None, **conf:
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared folder for stored state.
+    """The shared folder for stored state: ``spark.checkpoint.dir`` or the context's checkpoint folder.
 
-    ``spark.checkpoint.dir`` (or the context's checkpoint folder) when the
-    session names one; otherwise a folder under ``spark.sql.warehouse.dir``,
-    where Spark itself keeps managed tables.
+    Any other folder might be on the driver's own disk, so without one this fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = f"{warehouse.rstrip('/')}/epipanel-state"
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
