@@ -28,6 +28,11 @@ SKETCH = 32
 # with a probability below one in a million.
 LEAST_SHARED = 14
 PARITY_WORDS = 8
+# Pairs seldom share a list without sharing one of the lists just before it, so this
+# many tell nearly always that a pair has come out already.
+LISTS_BEFORE = 3
+# Members of a list from which on it is split by the size of the sets.
+LONG_LIST = 64
 
 _WORD = np.ones(256, bool)
 _WORD[9:14] = _WORD[32] = False
@@ -108,7 +113,7 @@ def full_sets(docs: DataFrame, *, words: int = WORDS) -> DataFrame:
 
 
 def inverted_lists(classes: DataFrame) -> DataFrame:
-    """``id``, its ``keys`` that other classes have too, its ``weight`` and what the comparisons need.
+    """``id``, its ``keys`` that other classes have too in the order of the sketch, its ``weight`` and what the comparisons need.
 
     A key stands for two neighbouring values of a sketch.  Unlike documents often
     share a frequent shingle but seldom two in a row, so the lists of keys stay short
@@ -119,9 +124,10 @@ def inverted_lists(classes: DataFrame) -> DataFrame:
     widely a class's keys are shared.
     """
     neighbours = F.transform(F.slice("sketch", F.lit(1), F.size("sketch") - 1), lambda v, i: F.xxhash64(v, F.get("sketch", i + 1)))
-    keys = classes.where(F.size("sketch") > 1).select("id", F.explode(neighbours).alias("value"))
+    keys = classes.where(F.size("sketch") > 1).select("id", F.posexplode(neighbours).alias("place", "value"))
     frequent = keys.groupBy("value").agg(F.count("*").alias("classes")).where("classes > 1")
-    found = keys.join(frequent, "value").groupBy("id").agg(F.collect_list("value").alias("keys"), F.sum("classes").alias("weight"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "value")))["value"]
+    found = keys.join(frequent, "value").groupBy("id").agg(in_order.alias("keys"), F.sum("classes").alias("weight"))
     # For comparing, the upper halves of the hashes are enough: they keep the order and take half the room.
     halves = F.transform("sketch", lambda v: F.shiftright(v, 32).cast("int"))
     return found.join(classes.select("id", "n_shingles", halves.alias("sketch"), "parity"), "id")
@@ -193,11 +199,11 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, p
 
 
 def _open_lists(lists: DataFrame, labels: DataFrame) -> DataFrame:
-    """Members of the lists with several components: ``id``, ``value``, ``component`` and whether it is ``outside`` the list's largest."""
-    placed = lists.select("id", F.explode("keys").alias("value")).join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    """Members of the lists with several components: ``id``, ``value``, ``component``, whether it is ``outside`` the list's largest and the number of ``members``."""
+    placed = lists.select("id", "keys").join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"), F.explode("keys").alias("value"))
     counts = placed.groupBy("value", "component").agg(F.count("*").alias("n"))
-    largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components")).where("components > 1")
-    return placed.join(largest.select("value", "largest"), "value").select("id", "value", "component", (F.col("component") != F.col("largest")).alias("outside"))
+    largest = counts.groupBy("value").agg(F.max_by("component", F.struct("n", "component")).alias("largest"), F.count("*").alias("components"), F.sum("n").alias("members")).where("components > 1")
+    return placed.join(largest, "value").select("id", "value", "component", (F.col("component") != F.col("largest")).alias("outside"), "members")
 
 
 def _toward_largest(lists: DataFrame, labels: DataFrame, size: int, least_shared: int, percent: int) -> DataFrame:
@@ -217,14 +223,25 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
     """Candidate pairs of classes that share a list but are not connected yet.
 
     In every list the members outside its largest component meet all the others,
-    which covers each pair of different components.  Only classes of about the
-    same size meet, which also splits the long lists.  A pair comes out only if the
-    sketch of the union allows a link.
+    which covers each pair of different components.  In long lists only classes of
+    about the same size meet.  A pair with many common lists doesn't come out of
+    each: a list is passed over if both classes also share one of the
+    ``LISTS_BEFORE`` lists before it.  The first list that they share is never
+    passed over, so no pair is lost.
     """
     # Linked sets are in the same or in neighbouring steps of size; steps are a little wider than needed, for rounding.
     step = F.floor(F.log("n_shingles") / (1.001 * math.log(100 / percent)))
-    described = _open_lists(lists, labels).join(lists.select("id", "n_shingles", "parity", step.alias("step")), "id")
-    x = _side(described.where("outside").withColumn("step", F.explode(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1))), "x")
+    # No set has this step: short lists aren't split.
+    unsplit = F.lit(-2).cast("long")
+    place = F.array_position("keys", F.col("value")).cast("int")
+    before = F.slice("keys", F.greatest(place - LISTS_BEFORE, F.lit(1)), F.least(place - 1, F.lit(LISTS_BEFORE)))
+    described = (
+        _open_lists(lists, labels)
+        .join(lists.select("id", "keys", "n_shingles", "parity"), "id")
+        .select("id", "value", "component", "outside", "n_shingles", "parity", before.alias("before"), F.when(F.col("members") >= LONG_LIST, step).otherwise(unsplit).alias("step"))
+    )
+    steps = F.when(F.col("step") == unsplit, F.array("step")).otherwise(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1))
+    x = _side(described.where("outside").withColumn("step", F.explode(steps)), "x")
     y = _side(described, "y")
     meets = (
         (F.col("value_x") == F.col("value_y"))
@@ -233,8 +250,9 @@ def _between_components(lists: DataFrame, labels: DataFrame, size: int, least_sh
         # Of two outside the largest component, one order is enough.
         & (~F.col("outside_y") | (F.col("x") < F.col("y")))
         & _sizes_allow("x", "y", percent)
+        & ~F.arrays_overlap("before_x", "before_y")
     )
-    pairs = x.join(y, meets).select("x", "y").distinct()
+    pairs = _ordered(x.join(y, meets).select("x", "y")).select(F.col("a").alias("x"), F.col("b").alias("y"))
     return _ordered(_hopeful(pairs, lists, size, least_shared, percent))
 
 
