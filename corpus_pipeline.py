@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epipanel.llm import decontamination, language, near_duplicates, packing, queries, repeats
+from epipanel.llm.columns import number_others
 from epipanel.session import new_run_folder
 
 
@@ -24,8 +25,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     samples = language.language_samples(docs)
     if not samples:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = language.classify_language(docs, samples)
-    return found.where("not rejected").select(docs.columns)
+    plain = number_others(docs, "doc_id", "text")
+    found = language.classify_language(plain, samples)
+    return found.where("not rejected").select(plain.columns).toDF(*docs.columns)
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

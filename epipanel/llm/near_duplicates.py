@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from epipanel.operators.joins import join_small
 
 from . import bytetext as bt
+from .columns import number_others
 from .components import connected_components
 
 WORDS = 5
@@ -304,13 +305,14 @@ def _grouped_rows(docs: DataFrame, words: int, percent: int, size: int = SKETCH,
 
 
 def keep_one_of_each_group(docs: DataFrame, *, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document of every near-duplicate group; the columns stay as they are."""
+    """``docs`` with one document of every near-duplicate group; the columns stay as they are and can have any name."""
     groups = _grouped_rows(docs, words, percent).select(F.col("row").alias("_row"), "kept").checkpoint()
     dropped = groups.where("not kept").select("_row").distinct()
-    rest = docs.withColumn("_row", _row_name()).join(dropped, "_row", "left_anti")
+    plain = number_others(docs, "doc_id", "text")
+    rest = plain.withColumn("_row", _row_name()).join(dropped, "_row", "left_anti")
     repeated = groups.where("kept").groupBy("_row").count().where("count > 1").select("_row").checkpoint()
     if repeated.isEmpty():
-        return rest.select(docs.columns)
+        return rest.select(plain.columns).toDF(*docs.columns)
     # Of rows that repeat a kept id and text one is enough; only they are gathered.
     once = rest.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
-    return rest.join(repeated, "_row", "left_anti").union(once).select(docs.columns)
+    return rest.join(repeated, "_row", "left_anti").union(once).select(plain.columns).toDF(*docs.columns)

@@ -24,6 +24,7 @@ from epipanel.operators.joins import join_small
 from epipanel.session import new_run_folder
 
 from . import bytetext as bt
+from .columns import number_others
 
 LENGTH = 200
 GRAM = 80
@@ -348,9 +349,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated string cut out of ``text``; the other columns stay as they are.
 
     Characters that a cut would split go with it.  Rows whose whole text was
-    repeated are dropped; null and empty texts stay.
+    repeated are dropped; null and empty texts stay.  The other columns can have any name.
     """
-    names = docs.columns
+    plain = number_others(docs, "doc_id", "text")
+    names = plain.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -360,4 +362,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                 columns = [pa.array(texts, pa.string()) if name == "text" else run.column(name) for name in names]
                 yield pa.RecordBatch.from_arrays(columns, names).filter(left)
 
-    return _with_spans(docs).select(*names, "_spans").mapInArrow(cut, docs.schema)
+    return _with_spans(plain).select(*names, "_spans").mapInArrow(cut, plain.schema).toDF(*docs.columns)

@@ -256,3 +256,16 @@ def test_documents_without_any_language_label_are_kept(spark):
     ensure_workers_import_package(spark)
     docs = spark.createDataFrame([(1, "Some text", None), (2, "12 ..", None), (3, "é", None), (4, None, None)], "doc_id long, text string, lang string")
     assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 3}
+
+
+def test_steps_keep_columns_whose_names_they_use_themselves(spark):
+    ensure_workers_import_package(spark)
+    passage = "the quiet river bends past the old mill and the long stone wall before it meets the wide grey sea " * 3
+    rows = [(i, f"{start} {passage}{end}", "en", i, i + 10, i + 20, i + 30) for i, (start, end) in enumerate([("one morning", "at noon"), ("some say that", "in winter")])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _row int, _spans int, score int, rejected int")
+    others = [(row[0], *row[2:]) for row in rows]
+    for step in (near_duplicates.keep_one_of_each_group, repeats.remove_repeats, lambda docs: corpus_pipeline.known_language(spark, docs, "")):
+        found = step(docs)
+        assert found.columns == docs.columns
+        left = by_id(tuple(row) for row in found.drop("text").collect())
+        assert left and set(left) <= set(others)
