@@ -20,7 +20,7 @@ from epipanel.operators.joins import join_small
 
 from . import bytetext as bt
 from .columns import number_others
-from .components import connected_components
+from .components import connected_components, in_few_parts
 
 WORDS = 5
 PERCENT = 80
@@ -34,6 +34,7 @@ PARITY_WORDS = 8
 LISTS_BEFORE = 3
 # Members of a list from which on it is split by the size of the sets.
 LONG_LIST = 64
+SETS_IN_PART = 1_000
 
 _WORD = np.ones(256, bool)
 _WORD[9:14] = _WORD[32] = False
@@ -190,10 +191,10 @@ def _linked(pairs: DataFrame, docs: DataFrame, classes: DataFrame, words: int, p
     Few classes are in a pair that is still open.  Only their sets are made, again
     from the text, of one document each.
     """
-    pairs = pairs.checkpoint()
+    pairs = in_few_parts(pairs.checkpoint())
     ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
     examples = classes.select("id", "first.row").join(ids, "id", "left_semi").checkpoint()
-    sets = full_sets(join_small(docs.select(_row_name().alias("row"), "text"), examples, "row"), words=words).checkpoint()
+    sets = in_few_parts(full_sets(join_small(docs.select(_row_name().alias("row"), "text"), examples, "row"), words=words).checkpoint(), SETS_IN_PART)
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     joined = pairs.join(_side(sets, "a"), "a").join(_side(sets, "b"), "b")
     return joined.where(_enough(common, F.size("shingles_a"), F.size("shingles_b"), percent)).select("a", "b").distinct()
