@@ -30,11 +30,13 @@ from epipanel.plans import charts
 from epipanel.plans.reports import REPORT_COLUMNS, REPORTS
 from epipanel.sources import store
 from epipanel.sources.extracts import (
+    copy_exports,
     export_csv,
     export_headerless,
     headerless_schema,
     read_export_lines,
     read_extract,
+    remove_staged,
 )
 
 log = logging.getLogger(__name__)
@@ -91,18 +93,40 @@ def run_reports(
     runs = statuses.where(F.col("status") == "run").join(
         requests.select("request_id", "out_dir"), "request_id"
     )
+    run_and_export(runs, landed, out_root, show, on_result)
+    return statuses.select(*STATUS_COLUMNS)
+
+
+def run_and_export(
+    runs: DataFrame,
+    landed: DataFrame,
+    out_root: str | None,
+    show: bool,
+    on_result: Callable[[str, DataFrame], None] | None = None,
+    keep_existing: bool = False,
+) -> None:
+    """Compute each ``report`` of ``runs`` once; show it and export it to every ``out_dir``.
+
+    A report is written once, and one job then writes the copies for all folders,
+    so the number of jobs doesn't grow with the requests.  With ``keep_existing`` a
+    folder that an earlier attempt exported is kept as it is.
+    """
+    spark = landed.sparkSession
     work: dict[str, set[str | None]] = {}
     for row in runs.select("report", "out_dir").distinct().collect():
         work.setdefault(row["report"], set()).add(row["out_dir"])
     by_name = {name: fn for name, fn in REPORTS.values()}
-    if out_root is None and any(d is not None for dirs in work.values() for d in dirs):
+    copies = sorted({(name, export_folder(out_root or "", d, name)) for name in work for d in work[name] if d is not None})
+    if out_root is None and copies:
         raise ValueError("requests ask for exports; give out_root")
+    exported = {name for name, _ in copies}
+    staged = f"{(out_root or '').rstrip('/')}/_staged-{store.new_id()}"
 
     def run_one(name: str) -> DataFrame:
-        folders = sorted(d for d in work[name] if d is not None)
         result = by_name[name](landed).persist()
         try:
-            export_to_folders(result, [export_folder(out_root, d, name) for d in folders])
+            if name in exported:
+                export_csv(result, f"{staged}/name={name}")
             if show or on_result is not None:
                 # Shown and handed over from the cache, in report order below.
                 return result
@@ -112,9 +136,15 @@ def run_reports(
         result.unpersist()
         return None
 
-    # Reports are independent jobs; a few threads let Spark run them side by side.
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        done = dict(zip(sorted(work), pool.map(run_one, sorted(work))))
+    try:
+        # Reports are independent jobs; a few threads let Spark run them side by side.
+        with ThreadPoolExecutor(max_workers=4) as pool:
+            done = dict(zip(sorted(work), pool.map(run_one, sorted(work))))
+        if copies:
+            copy_exports(spark, staged, copies, keep_existing)
+    finally:
+        if copies:
+            remove_staged(spark, staged)
     for name in sorted(done):
         result = done[name]
         if result is None:
@@ -127,7 +157,6 @@ def run_reports(
                 on_result(name, result)
         finally:
             result.unpersist()
-    return statuses.select(*STATUS_COLUMNS)
 
 
 def export_to_folders(

@@ -6,6 +6,7 @@ import pytest
 from epipanel import queries
 from epipanel.plans import batch, ingest
 from epipanel.plans.reports import REPORTS
+from epipanel.sources import extracts
 from epipanel.sources.extracts import (
     export_csv,
     export_headerless,
@@ -182,3 +183,36 @@ def test_curated_upsert_in_batches_equals_latest_arrival(spark, data_root, scrat
         want[key] = (vals[0], vals[1], t)
     got_rows = {(r["location"], r["date"]): (r["iso_code"], r["total_cases"], r["received_at"]) for r in got.collect()}
     assert got_rows == want
+
+
+def test_a_report_for_many_folders_is_exported_once(spark, sf001, scratch, monkeypatch):
+    # Made-up requests: 60 folders ask for the same two reports.
+    rows = [(2 * n + i, n, choice, f"many/{n}") for n in range(60) for i, choice in enumerate(("4", "6"))]
+    requests = spark.createDataFrame(rows, "request_id bigint, batch_id bigint, choice string, out_dir string")
+    out_root = str(scratch / "many-folders")
+    exported = []
+    monkeypatch.setattr(batch, "export_csv", lambda df, folder: (exported.append(folder), export_csv(df, folder)))
+    batch.run_reports(requests, landed_reports(spark, sf001), out_root, show=False)
+    assert len(exported) == 2
+    for name, report in (("continent_peak_deaths", 4), ("continent_peak_vaccinations", 6)):
+        single = str(scratch / f"single-{report}")
+        export_csv(REPORTS[report][1](landed_reports(spark, sf001)), single)
+        want = (scratch / f"single-{report}" / _data_files(single)[0]).read_bytes()
+        for n in range(60):
+            folder = scratch / "many-folders" / "many" / str(n) / name
+            assert [(folder / f).read_bytes() for f in _data_files(str(folder))] == [want]
+    assert os.listdir(out_root) == ["many"]
+
+
+def test_copies_are_moved_into_place_on_other_file_systems(spark, scratch):
+    staged = str(scratch / "staged")
+    export_csv(spark.createDataFrame(ROWS, SCHEMA), f"{staged}/name=a")
+    export_csv(spark.createDataFrame([], SCHEMA), f"{staged}/name=b")
+    texts = {r["name"]: r["value"] for r in spark.read.text(staged, wholetext=True).collect()}
+    folders = [str(scratch / "moved" / str(n)) for n in range(4)]
+    rows = spark.createDataFrame([(n, texts["ab"[n % 2]]) for n in range(4)], "copy int, value string")
+    extracts._write_and_move(rows, f"{staged}/_copies", folders)
+    for n, folder in enumerate(folders):
+        assert _data_files(folder) == ["part-00000.csv"]
+        with open(f"{folder}/part-00000.csv", encoding="utf-8", newline="") as file:
+            assert file.read() == texts["ab"[n % 2]]
