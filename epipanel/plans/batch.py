@@ -20,7 +20,6 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,34 +158,6 @@ def run_and_export(
             result.unpersist()
 
 
-def export_to_folders(
-    result: DataFrame, folders: list[str], parallel: int = 8, keep_existing: bool = False
-) -> None:
-    """Export one (cached) report to several folders, as concurrent Spark jobs.
-
-    Each export is a small job; submitting them from a few threads lets the
-    scheduler run them side by side instead of one after another.  With
-    ``keep_existing`` a folder that already exists (written by an earlier
-    attempt of the same job) is kept as it is instead of failing.
-    """
-
-    def one(folder: str) -> None:
-        try:
-            export_csv(result, folder)
-        except AnalysisException as err:
-            if not (keep_existing and err.getCondition() == "PATH_ALREADY_EXISTS"):
-                raise
-            log.info("keeping existing export %s", folder)
-
-    if len(folders) <= 1:
-        for folder in folders:
-            one(folder)
-        return
-    with ThreadPoolExecutor(max_workers=min(parallel, len(folders))) as pool:
-        for future in [pool.submit(one, folder) for folder in folders]:
-            future.result()
-
-
 def publish_reports(landed: DataFrame, root: str) -> str:
     """Export all eleven reports as the current publication at ``root``; return its folder.
 

@@ -88,7 +88,7 @@ def copy_exports(
 
     Meant for report-sized exports that many folders ask for; ``staged`` must be
     on the file system of the folders.  Tasks write the copies, in one job for all
-    of them.  A folder gets its complete file without a ``_SUCCESS`` marker.
+    of them.  A folder appears with its complete file and has no ``_SUCCESS`` marker.
     Replacement follows ``export_csv``; with ``keep_existing`` a folder that exists
     is left as it is.
     """
@@ -131,12 +131,17 @@ def _write_to_shared_folders(rows: DataFrame) -> None:
 
         for row in part:
             folder = row.folder.removeprefix("file://").removeprefix("file:")
-            os.makedirs(folder, exist_ok=True)
-            # Hidden until complete; a repeated task replaces the file by an equal one.
-            unfinished = f"{folder}/.{uuid.uuid4().hex}"
-            with open(unfinished, "w", encoding="utf-8", newline="") as file:
+            # A hidden folder becomes the export when its file is complete.
+            unfinished = f"{os.path.dirname(folder)}/.{uuid.uuid4().hex}"
+            os.makedirs(unfinished)
+            with open(f"{unfinished}/part-00000.csv", "w", encoding="utf-8", newline="") as file:
                 file.write(row.value)
-            os.replace(unfinished, f"{folder}/part-00000.csv")
+            try:
+                os.rename(unfinished, folder)
+            except OSError:
+                # The folder is there: from another attempt of this task, or as parent of another export.
+                os.replace(f"{unfinished}/part-00000.csv", f"{folder}/part-00000.csv")
+                os.rmdir(unfinished)
 
     rows.select("folder", "value").foreachPartition(write)
 
@@ -151,10 +156,12 @@ def _write_and_move(rows: DataFrame, written: str, folders: Sequence[str]) -> No
     rows.select("copy", text).write.partitionBy("copy").text(written)
 
     def move(number: int, folder: str) -> None:
-        files.mkdirs(path(folder))
-        for file in files.listStatus(path(f"{written}/copy={number}")):
-            if not files.rename(file.getPath(), path(f"{folder}/part-00000.csv")):
-                raise OSError(f"cannot move an export to {folder}")
+        copy = path(f"{written}/copy={number}")
+        for file in files.listStatus(copy):
+            files.rename(file.getPath(), path(copy, "part-00000.csv"))
+        files.mkdirs(path(folder).getParent())
+        if not files.rename(copy, path(folder)):
+            raise OSError(f"cannot move an export to {folder}")
 
     with ThreadPoolExecutor(max_workers=16) as pool:
         for _ in pool.map(move, range(len(folders)), folders):

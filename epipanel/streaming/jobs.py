@@ -31,7 +31,7 @@ from epipanel.operators.joins import join_small
 from epipanel.operators.ranking import top_k_per_group
 from epipanel.plans import batch as batch_plans
 from epipanel.plans import ingest
-from epipanel.plans.reports import DEFAULT_K, REPORTS, _sql_in
+from epipanel.plans.reports import DEFAULT_K, _sql_in
 from epipanel.plans.sql import LANDED_CTE
 from epipanel.schema import DEFAULT_EXCLUDED_GROUPS, PANEL_SCHEMA
 from epipanel.sources import feed, store
@@ -244,21 +244,7 @@ def report_requests(requests: DataFrame, landed: DataFrame, root: str, out_root:
             everything = seen.unionByName(batch)
             statuses = batch_plans.request_status(everything).join(batch.select("request_id"), "request_id", "left_semi")
             runs = statuses.where(F.col("status") == "run").join(batch.select("request_id", "out_dir"), "request_id")
-            work: dict[str, set] = {}
-            for row in runs.select("report", "out_dir").distinct().collect():
-                work.setdefault(row["report"], set()).add(row["out_dir"])
-            by_name = {name: fn for name, fn in REPORTS.values()}
-            for name in sorted(work):
-                result = by_name[name](landed).persist()
-                try:
-                    if show:
-                        result.show(truncate=False)
-                    folders = sorted(d for d in work[name] if d is not None)
-                    batch_plans.export_to_folders(
-                        result, [batch_plans.export_folder(out_root, d, name) for d in folders], keep_existing=True
-                    )
-                finally:
-                    result.unpersist()
+            batch_plans.run_and_export(runs, landed, out_root, show, keep_existing=True)
             store.append_once(batch, seen_root, f"epoch-{epoch}")
         finally:
             batch.unpersist()

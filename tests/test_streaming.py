@@ -198,3 +198,26 @@ def test_curating_the_same_rows_again_changes_nothing(spark, odd, scratch):
     assert rejected == with_day(read_table(spark, odd, "daily_reports")).where("location IS NULL OR day IS NULL").count() > 0
     assert sorted(map(str, queries.curate_panel_upsert(spark, odd, root).collect())) == first
     assert store.read_appended(spark, f"{root}/quarantine", read_table(spark, odd, "daily_reports").schema).count() == rejected
+
+
+def test_request_stream_exports_a_report_for_many_folders_once(spark, sf001, scratch, monkeypatch):
+    from epipanel.plans import batch as plans
+    from epipanel.sources.extracts import export_csv
+    from epipanel.sources.landing import landed_reports
+
+    # Made-up requests: 30 folders ask for one report; the first has an export of an earlier attempt.
+    landing, out_root = scratch / "landing-many", scratch / "s-many-exports"
+    schema = read_table(spark, sf001, "report_requests").schema
+    spark.createDataFrame([(n, n, _ts(1), "4", f"out/{n}") for n in range(30)], schema).write.parquet(str(landing))
+    kept = out_root / "out" / "0" / "continent_peak_deaths"
+    kept.mkdir(parents=True)
+    (kept / "part-0.csv").write_text("earlier", encoding="utf-8")
+    exported = []
+    monkeypatch.setattr(plans, "export_csv", lambda df, folder: (exported.append(folder), export_csv(df, folder)))
+    jobs.report_requests(
+        stream_table(spark, str(landing)), landed_reports(spark, sf001), str(scratch / "s-many"), str(out_root)
+    )
+    assert len(exported) == 1
+    assert [f.name for f in kept.iterdir()] == ["part-0.csv"]
+    texts = {next((out_root / f"out/{n}/continent_peak_deaths").glob("*.csv")).read_text("utf-8") for n in range(1, 30)}
+    assert len(texts) == 1 and texts.pop().startswith("continent,Total_Deaths\n")
