@@ -85,6 +85,12 @@ def append_new_files(feed_files: DataFrame, feed_lines: DataFrame, root: str) ->
     return store.read_table(spark, root, PANEL_SCHEMA)
 
 
+def _arrivals(rows: DataFrame, day: str) -> DataFrame:
+    """One row per location, ``day`` and arrival time, each column its largest non-NULL value."""
+    values = [c for c in PANEL_COLUMNS if c not in ("location", "date")]
+    return rows.groupBy("location", day, "received_at").agg(*[F.max(c).alias(c) for c in values])
+
+
 def curate_panel(rows: DataFrame) -> DataFrame:
     """One row per (location, day): the latest arrival's values.
 
@@ -102,8 +108,7 @@ def curate_panel(rows: DataFrame) -> DataFrame:
     """
     day = F.col("day") if "day" in rows.columns else F.col("date")
     keyed = rows.where(F.col("location").isNotNull() & day.isNotNull()).withColumn("_day", day)
-    values = [c for c in PANEL_COLUMNS if c not in ("location", "date")]
-    arrivals = keyed.groupBy("location", "_day", "received_at").agg(*[F.max(c).alias(c) for c in values])
+    arrivals = _arrivals(keyed, "_day")
     newest = F.max("received_at").over(Window.partitionBy("location", "_day"))
     latest = arrivals.withColumn("_latest", newest).where(F.col("received_at") == F.col("_latest"))
     out = [F.col("_day").alias("date") if c == "date" else F.col(c) for c in PANEL_COLUMNS]
@@ -120,6 +125,9 @@ def upsert_curated(
 ) -> DataFrame:
     """Merge landed ``rows`` into the curated table at ``root``; return it.
 
+    The table is stored by month of the report day.  Only months that ``rows`` have days
+    of are read, merged and written again.
+
     Rows without a location or valid day go to ``quarantine_root`` under
     ``batch_name``, by default one made of their content.  A name is recorded once,
     so a repeated batch adds nothing.
@@ -132,11 +140,31 @@ def upsert_curated(
     # curation: the stored row of a key is just one more arrival of it.
     incoming = rows.select(
         *[F.col("day").alias("date") if c == "date" else F.col(c) for c in PANEL_COLUMNS], "received_at"
-    )
-    current = store.read_published(spark, root)
-    merged = curate_panel(incoming if current is None else current.select(*CURATED_COLUMNS).unionByName(incoming))
-    path = store.publish(merged, root)
-    return spark.read.parquet(path)
+    ).where(F.col("location").isNotNull() & F.col("date").isNotNull())
+    month = F.date_format("date", "yyyy-MM")
+    months = sorted(row[0] for row in incoming.select(month).distinct().collect())
+    stored = read_curated(spark, root)
+    if not months:
+        return curate_panel(incoming) if stored is None else stored
+    if stored is not None and store.read_parts(spark, root) is None:
+        # A table stored whole is taken over with all its months.
+        months = sorted({*months, *(row[0] for row in stored.select(month).distinct().collect())})
+    else:
+        stored = store.read_parts(spark, root, months)
+    arrivals = _arrivals(incoming, "date")
+    if stored is not None:
+        arrivals = stored.select(*CURATED_COLUMNS).unionByName(arrivals.select(*CURATED_COLUMNS))
+    # Neighbouring days share a task, so a month is written as few files, and the
+    # curation needs no further shuffle.
+    merged = curate_panel(arrivals.repartitionByRange("date", "location"))
+    store.publish_parts(merged.withColumn("month", month), root, "month", months)
+    return read_curated(spark, root)
+
+
+def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
+    """The curated table at ``root``, None if there is none."""
+    parts = store.read_parts(spark, root)
+    return store.read_published(spark, root) if parts is None else parts
 
 
 # DuckDB SQL stating the result: the latest arrival per location-day, ties resolved

@@ -1,7 +1,7 @@
 """Stored tables that survive failed or repeated runs.
 
-A table is plain Parquet under a root folder on shared storage and grows in two
-ways, which may be mixed:
+A table is plain Parquet under a root folder on shared storage and grows in these
+ways, of which the first two may be mixed:
 
 * **Published versions** (full reloads, upserts).  Each write goes to a new
   version folder; only after it completes is a row appended to the table's
@@ -15,6 +15,10 @@ ways, which may be mixed:
   its files are loaded again by the next run, so no file is lost or counted
   twice.
 
+* **Published parts** (upserts into large tables).  A write replaces whole parts of
+  the table, such as months; the ``_parts`` dataset lists each part's folders, and
+  readers take the newest one of every part.
+
 A published version replaces the earlier versions and all loads appended before it;
 ``read_table`` reads the newest version with the loads that came after it.
 
@@ -27,12 +31,14 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG_SCHEMA = "version string, path string, published_at timestamp"
+PARTS_SCHEMA = "part string, version string, path string"
 LEDGER_SCHEMA = "file_name string, load_id string, path string, loaded_at timestamp"
 
 
@@ -103,6 +109,27 @@ def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | N
     return reader.parquet(path)
 
 
+def publish_parts(df: DataFrame, root: str, column: str, parts: Sequence[str]) -> None:
+    """Replace the ``parts`` (values of ``column``) of the table at ``root`` by the rows of ``df``.
+
+    ``df`` has rows of each of these parts and of no other.
+    """
+    version, path = new_version(root)
+    df.write.mode("errorifexists").partitionBy(column).parquet(path)
+    entries = [(part, version, f"{path}/{column}={part}") for part in parts]
+    df.sparkSession.createDataFrame(entries, PARTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_parts")
+
+
+def read_parts(spark: SparkSession, root: str, parts: Sequence[str] | None = None) -> DataFrame | None:
+    """The table published in parts at ``root``, or some of its ``parts``; None if they hold nothing."""
+    log = _read_or_none(spark, f"{root}/_parts", PARTS_SCHEMA)
+    if log is None:
+        return None
+    newest = log.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()
+    paths = sorted(row["path"] for row in newest if parts is None or row["part"] in set(parts))
+    return spark.read.parquet(*paths) if paths else None
+
+
 def loaded_names(spark: SparkSession, root: str) -> DataFrame | None:
     """File names recorded in the ledger of the appended table at ``root``."""
     return _read_or_none(spark, f"{root}/_ledger", LEDGER_SCHEMA)

@@ -72,7 +72,7 @@ def panel_upsert(landed_rows: DataFrame, root: str) -> DataFrame:
             batch.unpersist()
 
     run_until_caught_up(landed_rows, handle, f"{root}/_checkpoint")
-    current = store.read_published(landed_rows.sparkSession, f"{root}/curated")
+    current = ingest.read_curated(landed_rows.sparkSession, f"{root}/curated")
     if current is None:
         return ingest.curate_panel(with_day(landed_rows.sparkSession.createDataFrame([], landed_rows.schema)))
     return current

@@ -216,3 +216,28 @@ def test_copies_are_moved_into_place_on_other_file_systems(spark, scratch):
         assert _data_files(folder) == ["part-00000.csv"]
         with open(f"{folder}/part-00000.csv", encoding="utf-8", newline="") as file:
             assert file.read() == texts["ab"[n % 2]]
+
+
+def test_upsert_rewrites_only_months_with_new_rows(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from epipanel.sources import store
+
+    root = str(scratch / "curated-months")
+    landed = landed_reports(spark, sf001)
+    old = F.year("received_at") == 2020
+    ingest.upsert_curated(landed.where(old), root)
+    first = {r["part"]: r["path"] for r in spark.read.parquet(f"{root}/_parts").collect()}
+    # Only rows of May 2021 and late rows of December 2020 are new.
+    new = ~old & F.date_format("day", "yyyy-MM").isin("2020-12", "2021-05")
+    got = ingest.upsert_curated(landed.where(new), root)
+    want = ingest.curate_panel(landed.where(old | new))
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+    again = [r["part"] for r in spark.read.parquet(f"{root}/_parts").collect() if r["path"] not in first.values()]
+    assert sorted(again) == ["2020-12", "2021-05"]
+
+    # A table that was stored whole is taken over.
+    whole = str(scratch / "curated-whole")
+    store.publish(ingest.curate_panel(landed.where(old)), whole)
+    got = ingest.upsert_curated(landed.where(new), whole)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
