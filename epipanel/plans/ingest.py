@@ -143,28 +143,32 @@ def upsert_curated(
     ).where(F.col("location").isNotNull() & F.col("date").isNotNull())
     month = F.date_format("date", "yyyy-MM")
     months = sorted(row[0] for row in incoming.select(month).distinct().collect())
-    stored = read_curated(spark, root)
     if not months:
+        stored = read_curated(spark, root)
         return curate_panel(incoming) if stored is None else stored
-    if stored is not None and store.read_parts(spark, root) is None:
-        # A table stored whole is taken over with all its months.
-        months = sorted({*months, *(row[0] for row in stored.select(month).distinct().collect())})
+    folders = store.part_folders(spark, root)
+    if folders:
+        touched = [folders[m] for m in months if m in folders]
+        stored = spark.read.parquet(*touched) if touched else None
     else:
-        stored = store.read_parts(spark, root, months)
+        stored = store.read_published(spark, root)
+        if stored is not None:
+            # A table stored whole is taken over with all its months.
+            months = sorted({*months, *(row[0] for row in stored.select(month).distinct().collect())})
     arrivals = _arrivals(incoming, "date")
     if stored is not None:
         arrivals = stored.select(*CURATED_COLUMNS).unionByName(arrivals.select(*CURATED_COLUMNS))
     # Neighbouring days share a task, so a month is written as few files, and the
     # curation needs no further shuffle.
     merged = curate_panel(arrivals.repartitionByRange("date", "location"))
-    store.publish_parts(merged.withColumn("month", month), root, "month", months)
-    return read_curated(spark, root)
+    folders |= store.publish_parts(merged.withColumn("month", month), root, "month", months)
+    return spark.read.parquet(*folders.values())
 
 
 def read_curated(spark: SparkSession, root: str) -> DataFrame | None:
     """The curated table at ``root``, None if there is none."""
-    parts = store.read_parts(spark, root)
-    return store.read_published(spark, root) if parts is None else parts
+    folders = store.part_folders(spark, root)
+    return spark.read.parquet(*folders.values()) if folders else store.read_published(spark, root)
 
 
 # DuckDB SQL stating the result: the latest arrival per location-day, ties resolved

@@ -109,25 +109,25 @@ def read_published(spark: SparkSession, root: str, schema=None) -> DataFrame | N
     return reader.parquet(path)
 
 
-def publish_parts(df: DataFrame, root: str, column: str, parts: Sequence[str]) -> None:
+def publish_parts(df: DataFrame, root: str, column: str, parts: Sequence[str]) -> dict[str, str]:
     """Replace the ``parts`` (values of ``column``) of the table at ``root`` by the rows of ``df``.
 
-    ``df`` has rows of each of these parts and of no other.
+    ``df`` has rows of each of these parts and of no other.  Returns their new folders.
     """
     version, path = new_version(root)
     df.write.mode("errorifexists").partitionBy(column).parquet(path)
-    entries = [(part, version, f"{path}/{column}={part}") for part in parts]
+    folders = {part: f"{path}/{column}={part}" for part in parts}
+    entries = [(part, version, folder) for part, folder in folders.items()]
     df.sparkSession.createDataFrame(entries, PARTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{root}/_parts")
+    return folders
 
 
-def read_parts(spark: SparkSession, root: str, parts: Sequence[str] | None = None) -> DataFrame | None:
-    """The table published in parts at ``root``, or some of its ``parts``; None if they hold nothing."""
+def part_folders(spark: SparkSession, root: str) -> dict[str, str]:
+    """The newest folder of each part of the table at ``root``."""
     log = _read_or_none(spark, f"{root}/_parts", PARTS_SCHEMA)
     if log is None:
-        return None
-    newest = log.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()
-    paths = sorted(row["path"] for row in newest if parts is None or row["part"] in set(parts))
-    return spark.read.parquet(*paths) if paths else None
+        return {}
+    return {r["part"]: r["path"] for r in log.groupBy("part").agg(F.max_by("path", "version").alias("path")).collect()}
 
 
 def loaded_names(spark: SparkSession, root: str) -> DataFrame | None:
